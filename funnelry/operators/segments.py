@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from funnelry.functions.dates import month_text
 from funnelry.functions.numbers import money_ratio, pct, pct_or_zero
 from funnelry.functions.text import blank_to_empty_stripped
+from funnelry.operators.marts import ROLLUP_SQL_CTE, sql_pct
+from funnelry.operators.staging import STAGED_FEEDS_SQL
 
 BASE_COLUMNS = [
     "user_id", "first_seen_date", "signup_date", "activation_date", "cohort_month",
@@ -325,3 +327,129 @@ USER_DETAIL_COLUMNS = [
 def segment_user_detail(seg: DataFrame) -> DataFrame:
     """User-level extract, by cohort month then user id; every row kept."""
     return seg.select(*USER_DETAIL_COLUMNS).orderBy("cohort_month", "user_id")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the segment operators (default selection: every user),
+# continuing the WITH list of the staging SQL.
+
+_SQL_WS = (
+    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace(coalesce({expr}, ''), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_money_ratio(pence: str, n: str) -> str:
+    return (
+        f"(CASE WHEN ({n}) <> 0 THEN sign({pence}) * ((2 * abs({pence}) + ({n})) // (2 * ({n})))"
+        f" / CAST(100 AS DOUBLE) END)"
+    )
+
+
+USER_FUNNEL_BASE_SQL_CTE = ROLLUP_SQL_CTE + f""",
+base AS (
+  SELECT {_sql_strip('d.user_id')} AS user_id, d.first_seen_date, d.signup_date,
+         d.activation_date,
+         {_sql_strip("strftime(d.first_seen_date, '%Y-%m')")} AS cohort_month,
+         {_sql_strip('d.acquisition_channel')} AS acquisition_channel,
+         {_sql_strip('d.country')} AS country,
+         {_sql_strip('d.device_type')} AS device_type,
+         CAST(d.signup_date IS NOT NULL AS INTEGER) AS did_signup,
+         CAST(d.activation_date IS NOT NULL AS INTEGER) AS did_activate,
+         CAST(coalesce(r.conversion_count, 0) > 0 AS INTEGER) AS did_convert,
+         CAST(coalesce(r.conversion_count, 0) AS BIGINT) AS conversion_count,
+         coalesce(r.total_revenue, 0.0) AS total_revenue,
+         CASE WHEN r.plan_name IS NULL THEN 'No Conversion'
+              ELSE {_sql_strip('r.plan_name')} END AS plan_name,
+         CAST(CAST(coalesce(r.total_revenue, 0.0) AS DECIMAL(20,2)) * 100 AS BIGINT) AS pence
+  FROM (SELECT DISTINCT * FROM stg_users) d LEFT JOIN rollup r ON d.user_id = r.user_id)
+"""
+
+_BASE = STAGED_FEEDS_SQL + USER_FUNNEL_BASE_SQL_CTE
+
+USER_FUNNEL_BASE_SQL = _BASE + "SELECT * EXCLUDE (pence) FROM base"
+
+SEGMENT_OPTIONS_SQL = _BASE + """,
+o AS (SELECT DISTINCT 'acquisition_channel' AS dimension, acquisition_channel AS value FROM base
+      UNION SELECT DISTINCT 'country', country FROM base
+      UNION SELECT DISTINCT 'device_type', device_type FROM base
+      UNION SELECT DISTINCT 'cohort_month', cohort_month FROM base)
+SELECT dimension, value,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM o
+"""
+
+
+def _sql_group(key: str) -> str:
+    return f""",
+g AS (
+  SELECT {key} AS k, CAST(count(DISTINCT user_id) AS BIGINT) AS u,
+         CAST(sum(did_signup) AS BIGINT) AS s, CAST(sum(did_activate) AS BIGINT) AS a,
+         CAST(sum(did_convert) AS BIGINT) AS c, CAST(sum(pence) AS BIGINT) AS p
+  FROM base GROUP BY {key})
+"""
+
+
+SEGMENT_MONTHLY_FUNNEL_SQL = _BASE + _sql_group("cohort_month") + f"""
+SELECT k AS cohort_month, u AS total_visitors, s AS total_signups, a AS total_activations,
+       c AS total_conversions, p / CAST(100 AS DOUBLE) AS total_revenue,
+       {sql_pct('s', 'u')} AS signup_rate_pct,
+       {sql_pct('a', 'u')} AS activation_rate_pct,
+       {sql_pct('c', 'u')} AS visitor_to_conversion_rate_pct,
+       {sql_pct('c', 's')} AS signup_to_conversion_rate_pct,
+       {sql_pct('c', 'a')} AS activation_to_conversion_rate_pct
+FROM g ORDER BY k
+"""
+
+
+def _sql_funnel_by(key: str) -> str:
+    return _BASE + _sql_group(key) + f"""
+SELECT k AS {key}, u AS total_users, s AS total_signups, a AS total_activations,
+       c AS total_converted_users, p / CAST(100 AS DOUBLE) AS total_revenue,
+       {sql_pct('s', 'u')} AS signup_rate_pct,
+       {sql_pct('a', 'u')} AS activation_rate_pct,
+       {sql_pct('c', 'u')} AS conversion_rate_pct
+FROM g ORDER BY p DESC, k
+"""
+
+
+SEGMENT_CHANNEL_SUMMARY_SQL = _sql_funnel_by("acquisition_channel")
+DEVICE_FUNNEL_SUMMARY_SQL = _sql_funnel_by("device_type")
+
+SEGMENT_COUNTRY_SUMMARY_SQL = _BASE + _sql_group("country") + f"""
+SELECT k AS country, u AS total_users, s AS total_signups, a AS total_activations,
+       c AS total_converted_users, p / CAST(100 AS DOUBLE) AS total_revenue,
+       {sql_pct('c', 'u')} AS conversion_rate_pct
+FROM g ORDER BY p DESC, k
+"""
+
+SEGMENT_PLAN_SUMMARY_SQL = _BASE + f""",
+g AS (SELECT plan_name, CAST(count(DISTINCT user_id) AS BIGINT) AS n,
+             CAST(sum(pence) AS BIGINT) AS p
+      FROM base WHERE did_convert = 1 GROUP BY plan_name)
+SELECT plan_name, n AS converted_users, p / CAST(100 AS DOUBLE) AS total_revenue,
+       {_sql_money_ratio('p', 'n')} AS avg_revenue_per_converted_user
+FROM g ORDER BY p DESC, plan_name
+"""
+
+SEGMENT_HEADLINE_KPIS_SQL = _BASE + f""",
+t AS (SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS v,
+             CAST(coalesce(sum(did_signup), 0) AS BIGINT) AS s,
+             CAST(coalesce(sum(did_activate), 0) AS BIGINT) AS a,
+             CAST(coalesce(sum(did_convert), 0) AS BIGINT) AS c,
+             CAST(coalesce(sum(pence), 0) AS BIGINT) AS p FROM base)
+SELECT v AS total_visitors, s AS total_signups, a AS total_activations,
+       c AS total_converted_users, p / CAST(100 AS DOUBLE) AS total_revenue,
+       coalesce({sql_pct('c', 'v')}, 0.0) AS visitor_to_conversion_rate,
+       coalesce({_sql_money_ratio('p', 'c')}, 0.0) AS avg_revenue_per_converted_user
+FROM t
+"""
+
+SEGMENT_USER_DETAIL_SQL = _BASE + """
+SELECT cohort_month, user_id, acquisition_channel, country, device_type, did_signup,
+       did_activate, did_convert, plan_name, conversion_count, total_revenue
+FROM base ORDER BY cohort_month, user_id
+"""

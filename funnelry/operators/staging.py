@@ -109,14 +109,14 @@ _SQL_ISO = (
 )
 
 
-def _sql_date(col: str) -> str:
+def sql_date(col: str) -> str:
     return (
         f"CAST(CASE WHEN regexp_full_match({col}, {_SQL_ISO}) "
         f"THEN timezone('UTC', try_cast({col} AS TIMESTAMPTZ)) END AS DATE)"
     )
 
 
-def _sql_ts(col: str) -> str:
+def sql_timestamp(col: str) -> str:
     return (
         f"date_trunc('second', CASE WHEN regexp_full_match({col}, {_SQL_ISO}) "
         f"THEN timezone('UTC', try_cast({col} AS TIMESTAMPTZ)) END)"
@@ -140,9 +140,9 @@ loaded_signups AS ({_sql_latest('raw_signups', 'signup_id')}),
 loaded_conversions AS ({_sql_latest('raw_conversions', 'conversion_id')}),
 stg_users AS (
   SELECT {_sql_trim('user_id')} AS user_id,
-         {_sql_date('first_seen_date')} AS first_seen_date,
-         {_sql_date('signup_date')} AS signup_date,
-         {_sql_date('activation_date')} AS activation_date,
+         {sql_date('first_seen_date')} AS first_seen_date,
+         {sql_date('signup_date')} AS signup_date,
+         {sql_date('activation_date')} AS activation_date,
          {_sql_trim('acquisition_channel')} AS acquisition_channel,
          {_sql_trim('country')} AS country,
          {_sql_lower('device_type')} AS device_type
@@ -150,8 +150,8 @@ stg_users AS (
 stg_sessions AS (
   SELECT {_sql_trim('session_id')} AS session_id,
          {_sql_trim('user_id')} AS user_id,
-         {_sql_ts('session_start')} AS session_start,
-         {_sql_ts('session_end')} AS session_end,
+         {sql_timestamp('session_start')} AS session_start,
+         {sql_timestamp('session_end')} AS session_end,
          {_sql_trim('traffic_source')} AS traffic_source,
          {_sql_trim('landing_page')} AS landing_page,
          {_sql_lower('device_type')} AS device_type
@@ -160,21 +160,21 @@ stg_events AS (
   SELECT {_sql_trim('event_id')} AS event_id,
          {_sql_trim('session_id')} AS session_id,
          {_sql_trim('user_id')} AS user_id,
-         {_sql_ts('event_time')} AS event_time,
+         {sql_timestamp('event_time')} AS event_time,
          {_sql_lower('event_name')} AS event_name,
          {_sql_trim('page_name')} AS page_name
   FROM loaded_events),
 stg_signups AS (
   SELECT {_sql_trim('signup_id')} AS signup_id,
          {_sql_trim('user_id')} AS user_id,
-         {_sql_date('signup_date')} AS signup_date,
+         {sql_date('signup_date')} AS signup_date,
          {_sql_lower('signup_method')} AS signup_method,
          {_sql_lower('signup_status')} AS signup_status
   FROM loaded_signups),
 stg_conversions AS (
   SELECT {_sql_trim('conversion_id')} AS conversion_id,
          {_sql_trim('user_id')} AS user_id,
-         {_sql_date('conversion_date')} AS conversion_date,
+         {sql_date('conversion_date')} AS conversion_date,
          {_sql_lower('conversion_type')} AS conversion_type,
          CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) AS revenue,
          {_sql_trim('plan_name')} AS plan_name

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelry.operators import kpis, reports, segments
+from funnelry.operators import events, kpis, reports, segments
 from funnelry.plans.layers import Layers
+from funnelry.session import use_utc
+from funnelry.sources import feeds
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -178,3 +180,55 @@ def report_insights(spark: SparkSession, source_dir: str) -> DataFrame:
         segments.largest_dropoff(headline),
         segments.best_country(countries),
     )
+
+
+# -- events and sessions ------------------------------------------------------
+def _delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return feeds.read_feed(spark, source_dir, name)
+
+
+def dedupe_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.dedupe_events(_delivered(spark, source_dir, "raw_events"))
+
+
+def sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.sessionize_events(_layers(spark, source_dir).stg_events)
+
+
+def session_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return events.session_activity_summary(lay.stg_sessions, lay.stg_events)
+
+
+def landing_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return events.landing_page_performance(lay.stg_sessions, lay.stg_events, lay.stg_users)
+
+
+def traffic_source_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.traffic_source_monthly(_layers(spark, source_dir).stg_sessions)
+
+
+def event_sequence_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.event_sequence_funnel(_layers(spark, source_dir).stg_events)
+
+
+def top_session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.top_session_paths(_layers(spark, source_dir).stg_events)
+
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.daily_active_users(_layers(spark, source_dir).stg_events)
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.approx_daily_active_users(_layers(spark, source_dir).stg_events)
+
+
+def event_name_daily_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.event_name_daily_pivot(_layers(spark, source_dir).stg_events)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.late_arrival_report(_delivered(spark, source_dir, "raw_events"))
