@@ -519,3 +519,28 @@ SELECT CAST(t AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM d GROUP BY 1
 """
+
+
+def approx_session_duration_quantiles(stg_sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50/p90/p99 session length per traffic source (Greenwald-Khanna sketch).
+
+    ``accuracy`` 10000 keeps the rank error within 0.01% of the group size;
+    every returned value is an observed duration.
+    """
+    d = stg_sessions.where(
+        F.col("session_start").isNotNull()
+        & F.col("session_end").isNotNull()
+        & (F.col("session_end") >= F.col("session_start"))
+    ).select(
+        "traffic_source",
+        (F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("d"),
+    )
+    q = F.percentile_approx("d", [0.5, 0.9, 0.99], accuracy)
+    return d.groupBy("traffic_source").agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"), q.alias("q")
+    ).select(
+        "traffic_source", "sessions",
+        F.col("q")[0].cast("long").alias("p50_seconds"),
+        F.col("q")[1].cast("long").alias("p90_seconds"),
+        F.col("q")[2].cast("long").alias("p99_seconds"),
+    )

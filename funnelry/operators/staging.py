@@ -18,8 +18,13 @@ from funnelry.functions.text import lower_trimmed, trim_spaces
 
 
 def stg_users(raw_users: DataFrame) -> DataFrame:
+    return raw_users.select(*staged_user_columns())
+
+
+def staged_user_columns() -> list:
+    """The stg_users projection as columns, for reuse next to other columns."""
     c = F.col
-    return raw_users.select(
+    return [
         trim_spaces(c("user_id")).alias("user_id"),
         parse_date(c("first_seen_date")).alias("first_seen_date"),
         parse_date(c("signup_date")).alias("signup_date"),
@@ -27,7 +32,7 @@ def stg_users(raw_users: DataFrame) -> DataFrame:
         trim_spaces(c("acquisition_channel")).alias("acquisition_channel"),
         trim_spaces(c("country")).alias("country"),
         lower_trimmed(c("device_type")).alias("device_type"),
-    )
+    ]
 
 
 def stg_sessions(raw_sessions: DataFrame) -> DataFrame:

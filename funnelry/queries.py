@@ -12,8 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelry.operators import events, kpis, reports, segments
-from funnelry.plans.layers import Layers
+from funnelry.operators import (
+    attribution,
+    cohorts,
+    events,
+    history,
+    kpis,
+    propensity,
+    purchases,
+    quality,
+    reports,
+    segments,
+)
+from funnelry.plans.layers import STAGING_TABLES, Layers
 from funnelry.session import use_utc
 from funnelry.sources import feeds
 
@@ -232,3 +243,134 @@ def event_name_daily_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.late_arrival_report(_delivered(spark, source_dir, "raw_events"))
+
+
+# -- purchases -----------------------------------------------------------------
+def repeat_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.repeat_purchase_summary(_layers(spark, source_dir).rollup)
+
+
+def plan_switch_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.plan_switch_transitions(_layers(spark, source_dir).stg_conversions)
+
+
+def monthly_revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.monthly_revenue_by_plan(_layers(spark, source_dir).stg_conversions)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return purchases.revenue_reconciliation([
+        ("stg_conversions", lay.stg_conversions, "revenue"),
+        ("kpi_revenue_by_plan", kpis.kpi_revenue_by_plan(lay.stg_conversions), "total_revenue"),
+        ("fct_funnel_monthly", lay.fct_funnel_monthly, "total_revenue"),
+        ("fct_channel_performance", lay.fct_channel_performance, "total_revenue"),
+        ("fct_conversion_cohorts", lay.fct_conversion_cohorts, "total_revenue"),
+        ("segment_headline_kpis",
+         segments.segment_headline_kpis(segments.segment_filter(lay.user_funnel_base)),
+         "total_revenue"),
+    ])
+
+
+# -- cohorts, timing and monitoring ------------------------------------------------
+def conversion_window_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.conversion_window_funnel(lay.stg_users, lay.stg_conversions)
+
+
+def stage_lag_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.stage_lag_by_channel(lay.user_funnel_base, lay.stg_conversions)
+
+
+def retention_after_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.retention_after_conversion(lay.stg_conversions, lay.stg_sessions)
+
+
+def cohort_activity_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.cohort_activity_retention(lay.stg_users, lay.stg_sessions)
+
+
+def signup_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.signup_attempt_summary(_layers(spark, source_dir).stg_signups)
+
+
+def daily_signup_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.daily_signup_anomalies(_layers(spark, source_dir).stg_signups)
+
+
+def funnel_cube_channel_country_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.funnel_cube_channel_country_device(user_funnel_base(spark, source_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.approx_session_duration_quantiles(_layers(spark, source_dir).stg_sessions)
+
+
+# -- data quality ------------------------------------------------------------------
+def _delivered_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    use_utc(spark)
+    return feeds.read_feeds(spark, source_dir)
+
+
+def _staged_all(lay: Layers) -> dict[str, DataFrame]:
+    return {n: lay.staged(n) for n in STAGING_TABLES}
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return quality.check_primary_keys(_delivered_all(spark, source_dir), _staged_all(lay))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_staged_all(_layers(spark, source_dir)))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_null_profile(_delivered_all(spark, source_dir))
+
+
+def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_freshness(_delivered_all(spark, source_dir))
+
+
+# -- user record history -------------------------------------------------------------
+def latest_user_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.latest_user_records(_delivered(spark, source_dir, "raw_users"))
+
+
+def user_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.user_record_history(_delivered(spark, source_dir, "raw_users"))
+
+
+# -- attribution -----------------------------------------------------------------------
+def attribution_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return attribution.attribution_first_touch(lay.stg_conversions, lay.stg_sessions)
+
+
+def attribution_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return attribution.attribution_last_touch(lay.stg_conversions, lay.stg_sessions)
+
+
+def attribution_linear(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return attribution.attribution_linear(lay.stg_conversions, lay.stg_sessions)
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return attribution.markov_channel_attribution(lay.stg_conversions, lay.stg_sessions)
+
+
+# -- propensity -------------------------------------------------------------------------
+def conversion_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return propensity.conversion_propensity_model(user_funnel_base(spark, source_dir))
+
+
+def lead_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = user_funnel_base(spark, source_dir)
+    return propensity.lead_scoring(base, propensity.conversion_propensity_model(base))
