@@ -24,9 +24,11 @@ from funnelry.operators import (
     reports,
     segments,
 )
+from funnelry.plans import incremental, jobs
 from funnelry.plans.layers import STAGING_TABLES, Layers
 from funnelry.session import use_utc
 from funnelry.sources import feeds
+from funnelry.sources.warehouse import Warehouse
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -374,3 +376,68 @@ def conversion_propensity_model(spark: SparkSession, source_dir: str) -> DataFra
 def lead_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     base = user_funnel_base(spark, source_dir)
     return propensity.lead_scoring(base, propensity.conversion_propensity_model(base))
+
+
+# -- stored warehouse jobs ------------------------------------------------------------
+# These write to the warehouse of the source folder (see funnelry.sources.warehouse)
+# and return the job's report.
+def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    use_utc(spark)
+    return Warehouse.for_source(spark, source_dir)
+
+
+def _built(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The source's warehouse, built from its feeds when not built yet."""
+    wh = _warehouse(spark, source_dir)
+    if not jobs.is_built(wh):
+        jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh)
+    return wh
+
+
+def reload_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    return jobs.reload_raw_feeds(spark, _delivered_all(spark, source_dir), wh)
+
+
+def materialize_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    jobs.reload_raw_feeds(spark, _delivered_all(spark, source_dir), wh)
+    return jobs.materialize_staging(wh)
+
+
+def materialize_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    jobs.reload_raw_feeds(spark, _delivered_all(spark, source_dir), wh)
+    jobs.materialize_staging(wh)
+    return jobs.materialize_marts(wh)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    return jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh)
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.table_row_counts(_built(spark, source_dir))
+
+
+def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.kpi_report(_built(spark, source_dir))
+
+
+def validate_and_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.validate_and_quarantine(_built(spark, source_dir))
+
+
+def segment_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.segment_dashboard_refresh(_built(spark, source_dir))
+
+
+def merge_feed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    return incremental.merge_feed_deliveries(spark, _delivered_all(spark, source_dir), wh)
+
+
+def incremental_funnel_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    return incremental.incremental_funnel_refresh(spark, _delivered_all(spark, source_dir), wh)
