@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelry.session import checkpoint_dir
+from funnelry.session import ensure_checkpoint_dir
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: 1-based position of each row under ``order`` (ties must be broken)."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = checkpoint_dir(spark)
-        if not folder:
-            raise RuntimeError("rank_rows needs spark.checkpoint.dir (a shared folder)")
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(spark)
     tagged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from funnelry.functions.dates import month_text
 from funnelry.operators import marts, staging
 from funnelry.session import use_utc
 from funnelry.sources import feeds as feedmod
+from funnelry.sources.versioned import VersionedTable
 from funnelry.sources.warehouse import Warehouse
 
 INCREMENTAL_RAW = "incremental/raw"
@@ -33,55 +33,6 @@ INCREMENTAL_STATE = "incremental/state"
 FUNNEL_FEEDS = ("raw_users", "raw_signups", "raw_conversions")
 
 
-class VersionedTable:
-    """A table stored as immutable, numbered versions under one folder.
-
-    Version ``n`` lives in ``data/v=n``; it counts as committed once a
-    one-row marker has been written to ``commits/v=n`` after the data.
-    """
-
-    def __init__(self, wh: Warehouse, layer: str, name: str):
-        self.spark = wh.spark
-        self.base = wh.path(layer, name)
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending (one marker row per version)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.base}/commits").select("v").collect()
-        except AnalysisException:
-            return []
-        return sorted({int(r.v) for r in rows})
-
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/data/v={version}")
-
-    def write_new(self, df: DataFrame) -> int:
-        """Write ``df`` as a new committed version above every existing one."""
-        version = max([0, *self._all_folders()]) + 1
-        df.write.mode("errorifexists").parquet(f"{self.base}/data/v={version}")
-        self.spark.createDataFrame([(version,)], "committed int").write.mode(
-            "errorifexists"
-        ).parquet(f"{self.base}/commits/v={version}")
-        return version
-
-    def _all_folders(self) -> list[int]:
-        """Version numbers of every data folder, committed or not (never reused)."""
-        try:
-            files = self.spark.read.format("binaryFile").option(
-                "recursiveFileLookup", "true"
-            ).load(f"{self.base}/data")
-            rows = files.select(
-                F.regexp_extract("path", r"/v=([0-9]+)/", 1).alias("v")
-            ).distinct().collect()
-        except AnalysisException:
-            return []
-        return [int(r.v) for r in rows if r.v]
-
-
 def _raw_table(wh: Warehouse, name: str) -> VersionedTable:
     return VersionedTable(wh, INCREMENTAL_RAW, name)
 

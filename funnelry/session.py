@@ -42,3 +42,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the SparkContext at the session's ``spark.checkpoint.dir`` if it has none yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
