@@ -45,12 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the session's ``spark.checkpoint.dir`` if it has none yet."""
+    """Point the SparkContext at the session's checkpoint folder if it has none yet.
+
+    The folder is ``spark.checkpoint.dir``; only where that is unset, a
+    ``_checkpoints`` folder inside the session's warehouse folder (shared
+    storage, like every stored table) is used.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
