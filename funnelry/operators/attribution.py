@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelry.operators.purchases import not_refund
 from funnelry.operators.sequences import consecutive_pairs, latest_before
+from funnelry.operators.staging import STAGED_FEEDS_SQL
 
 NO_TOUCH = "(none)"
 LINEAR_WINDOW_DAYS = 30
@@ -229,3 +230,58 @@ def markov_channel_attribution(stg_conversions: DataFrame, stg_sessions: DataFra
         (src, eff, conversions * eff / total if total else None) for src, eff in effects.items()
     ]
     return spark.createDataFrame(out, schema)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the delivered feeds.
+
+_TOUCH_INPUTS_SQL = STAGED_FEEDS_SQL + """,
+p AS (SELECT user_id, revenue, CAST(conversion_date + 1 AS TIMESTAMP) AS day_end
+      FROM stg_conversions
+      WHERE user_id IS NOT NULL AND conversion_date IS NOT NULL AND revenue IS NOT NULL),
+s AS (SELECT user_id, session_id, session_start, traffic_source FROM stg_sessions
+      WHERE user_id IS NOT NULL AND session_start IS NOT NULL)
+"""
+
+_SUMMARY_SQL = """
+SELECT traffic_source, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS buyers,
+       CAST(sum(revenue) AS DOUBLE) AS attributed_revenue
+FROM c GROUP BY traffic_source
+"""
+
+ATTRIBUTION_FIRST_TOUCH_SQL = _TOUCH_INPUTS_SQL + f""",
+f AS (SELECT user_id, session_start, traffic_source FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start, session_id) rn
+        FROM s) WHERE rn = 1),
+c AS (SELECT p.user_id, p.revenue,
+             CASE WHEN f.session_start < p.day_end THEN f.traffic_source ELSE '{NO_TOUCH}' END
+               AS traffic_source
+      FROM p LEFT JOIN f ON p.user_id = f.user_id)
+""" + _SUMMARY_SQL
+
+ATTRIBUTION_LAST_TOUCH_SQL = _TOUCH_INPUTS_SQL + f""",
+pi AS (SELECT row_number() OVER () AS pid, * FROM p),
+m AS (SELECT pi.pid, s.traffic_source,
+             row_number() OVER (PARTITION BY pi.pid
+                                ORDER BY s.session_start DESC, s.session_id DESC) AS rn
+      FROM pi JOIN s ON pi.user_id = s.user_id AND s.session_start < pi.day_end),
+c AS (SELECT pi.user_id, pi.revenue,
+             CASE WHEN m.pid IS NULL THEN '{NO_TOUCH}' ELSE m.traffic_source END AS traffic_source
+      FROM pi LEFT JOIN m ON pi.pid = m.pid AND m.rn = 1)
+""" + _SUMMARY_SQL
+
+ATTRIBUTION_LINEAR_SQL = _TOUCH_INPUTS_SQL + f""",
+pi AS (SELECT row_number() OVER () AS pid, * FROM p),
+t AS (SELECT DISTINCT pi.pid, s.session_id, s.traffic_source
+      FROM pi JOIN s ON pi.user_id = s.user_id
+       AND s.session_start >= pi.day_end - INTERVAL {LINEAR_WINDOW_DAYS} DAY
+       AND s.session_start < pi.day_end),
+n AS (SELECT pid, count(*) AS n FROM t GROUP BY pid),
+c AS (SELECT t.traffic_source, CAST(pi.revenue AS DOUBLE) / n.n AS share
+      FROM t JOIN n USING (pid) JOIN pi USING (pid)
+      UNION ALL
+      SELECT '{NO_TOUCH}', CAST(pi.revenue AS DOUBLE) FROM pi WHERE pid NOT IN (SELECT pid FROM n))
+SELECT traffic_source, CAST(count(*) AS BIGINT) AS touches, sum(share) AS attributed_revenue
+FROM c GROUP BY traffic_source
+"""

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from funnelry.functions.dates import month_text
 from funnelry.functions.numbers import pct, to_pence
+from funnelry.operators.marts import sql_pct
 from funnelry.operators.purchases import not_refund
+from funnelry.operators.segments import USER_FUNNEL_BASE_SQL_CTE
+from funnelry.operators.staging import STAGED_FEEDS_SQL
 
 SIGNUP_WINDOW_DAYS = 7
 ACTIVATION_WINDOW_DAYS = 14
@@ -289,3 +292,130 @@ def funnel_cube_channel_country_device(base: DataFrame) -> DataFrame:
         level.cast("int").alias("grouping_level"), *dims, "users", "signups", "activations",
         "converted", "revenue",
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the delivered feeds.
+
+_FIRST_PURCHASE_SQL = """,
+fp AS (SELECT user_id, min(conversion_date) AS first_purchase FROM stg_conversions
+       WHERE user_id IS NOT NULL AND conversion_date IS NOT NULL
+         AND (conversion_type IS NULL OR conversion_type <> 'refund')
+       GROUP BY user_id)
+"""
+
+
+def _sql_within(later: str, earlier: str, days: int) -> str:
+    return f"({later} IS NOT NULL AND {later} - {earlier} BETWEEN 0 AND {days})"
+
+
+CONVERSION_WINDOW_FUNNEL_SQL = STAGED_FEEDS_SQL + _FIRST_PURCHASE_SQL + f""",
+u AS (SELECT user_id, min(first_seen_date) AS fs, min(signup_date) AS su,
+             min(activation_date) AS ac
+      FROM stg_users WHERE user_id IS NOT NULL AND first_seen_date IS NOT NULL GROUP BY 1),
+g AS (SELECT strftime(fs, '%Y-%m') AS cohort_month, count(*) AS n,
+             count(*) FILTER (WHERE {_sql_within('su', 'fs', SIGNUP_WINDOW_DAYS)}) AS s,
+             count(*) FILTER (WHERE {_sql_within('ac', 'fs', ACTIVATION_WINDOW_DAYS)}) AS a,
+             count(*) FILTER (WHERE {_sql_within('fp.first_purchase', 'fs', PURCHASE_WINDOW_DAYS)})
+               AS c
+      FROM u LEFT JOIN fp USING (user_id) GROUP BY 1)
+SELECT cohort_month, CAST(n AS BIGINT) AS users, CAST(s AS BIGINT) AS signed_up_7d,
+       CAST(a AS BIGINT) AS activated_14d, CAST(c AS BIGINT) AS converted_30d,
+       {sql_pct('c', 'n')} AS converted_30d_pct
+FROM g
+"""
+
+STAGE_LAG_BY_CHANNEL_SQL = STAGED_FEEDS_SQL + USER_FUNNEL_BASE_SQL_CTE + _FIRST_PURCHASE_SQL + """,
+l AS (SELECT acquisition_channel, 'signup' AS stage, signup_date - first_seen_date AS lag
+      FROM base
+      UNION ALL SELECT acquisition_channel, 'activation', activation_date - signup_date FROM base
+      UNION ALL SELECT b.acquisition_channel, 'purchase', fp.first_purchase - b.activation_date
+      FROM base b LEFT JOIN fp ON b.user_id = fp.user_id),
+r AS (SELECT acquisition_channel, stage, lag,
+             row_number() OVER (PARTITION BY acquisition_channel, stage ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY acquisition_channel, stage) AS n
+      FROM l WHERE lag IS NOT NULL)
+SELECT acquisition_channel, stage, CAST(max(n) AS BIGINT) AS users,
+       CAST(min(lag) FILTER (WHERE rn * 2 >= n) AS BIGINT) AS median_days,
+       CAST(min(lag) FILTER (WHERE rn * 10 >= n * 9) AS BIGINT) AS p90_days
+FROM r GROUP BY 1, 2
+"""
+
+RETENTION_AFTER_CONVERSION_SQL = STAGED_FEEDS_SQL + _FIRST_PURCHASE_SQL + f""",
+b AS (SELECT user_id, year(first_purchase) * 12 + month(first_purchase) - 1 AS cm FROM fp),
+sm AS (SELECT DISTINCT user_id, year(session_start) * 12 + month(session_start) - 1 AS m
+       FROM stg_sessions WHERE user_id IS NOT NULL AND session_start IS NOT NULL),
+lastm AS (SELECT max(m) AS last FROM sm),
+c AS (SELECT cm, count(*) AS buyers FROM b GROUP BY cm),
+grid AS (SELECT c.cm, c.buyers, k.k FROM c, lastm,
+         LATERAL (SELECT unnest(range(0, lastm.last - c.cm + 1)) AS k) k),
+a AS (SELECT b.cm, sm.m - b.cm AS k, count(*) AS retained FROM b JOIN sm USING (user_id)
+      WHERE sm.m >= b.cm GROUP BY 1, 2)
+SELECT printf('%04d-%02d', grid.cm // 12, grid.cm % 12 + 1) AS conversion_month,
+       CAST(grid.k AS INTEGER) AS month_offset, CAST(grid.buyers AS BIGINT) AS buyers,
+       CAST(coalesce(a.retained, 0) AS BIGINT) AS retained,
+       {sql_pct('coalesce(a.retained, 0)', 'grid.buyers')} AS retention_pct
+FROM grid LEFT JOIN a ON grid.cm = a.cm AND grid.k = a.k
+"""
+
+COHORT_ACTIVITY_RETENTION_SQL = STAGED_FEEDS_SQL + f""",
+u AS (SELECT user_id, min(first_seen_date) AS fs FROM stg_users
+      WHERE user_id IS NOT NULL AND first_seen_date IS NOT NULL GROUP BY 1),
+uc AS (SELECT user_id, fs, year(fs) * 12 + month(fs) - 1 AS cm FROM u),
+s AS (SELECT user_id, CAST(session_start AS DATE) AS sd FROM stg_sessions
+      WHERE user_id IS NOT NULL AND session_start IS NOT NULL),
+act AS (SELECT DISTINCT uc.user_id, uc.cm, year(s.sd) * 12 + month(s.sd) - 1 - uc.cm AS k
+        FROM s JOIN uc USING (user_id) WHERE s.sd >= uc.fs),
+a AS (SELECT cm, k, count(*) AS n FROM act WHERE k <= {RETENTION_MONTHS} GROUP BY 1, 2),
+grid AS (SELECT cm, count(*) AS cu, unnest(range(0, {RETENTION_MONTHS} + 1)) AS k
+         FROM uc GROUP BY cm)
+SELECT printf('%04d-%02d', grid.cm // 12, grid.cm % 12 + 1) AS cohort_month,
+       CAST(grid.k AS INTEGER) AS month_offset, CAST(grid.cu AS BIGINT) AS cohort_users,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS active_users,
+       {sql_pct('coalesce(a.n, 0)', 'grid.cu')} AS active_pct
+FROM grid LEFT JOIN a ON grid.cm = a.cm AND grid.k = a.k
+"""
+
+SIGNUP_ATTEMPT_SUMMARY_SQL = STAGED_FEEDS_SQL + """,
+t AS (SELECT user_id, count(*) AS tries FROM stg_signups WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT s.signup_method, s.signup_status, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(DISTINCT s.user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT CASE WHEN t.tries >= 2 THEN s.user_id END) AS BIGINT)
+         AS users_with_retry
+FROM stg_signups s LEFT JOIN t ON s.user_id = t.user_id
+GROUP BY 1, 2
+"""
+
+DAILY_SIGNUP_ANOMALIES_SQL = STAGED_FEEDS_SQL + f""",
+d AS (SELECT signup_date, count(DISTINCT user_id) AS n FROM stg_signups
+      WHERE signup_status = 'completed' AND user_id IS NOT NULL AND signup_date IS NOT NULL
+      GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(signup_date), max(signup_date),
+                                            INTERVAL 1 DAY)) AS DATE) AS signup_date FROM d),
+x AS (SELECT days.signup_date, CAST(coalesce(d.n, 0) AS BIGINT) AS signups FROM days
+      LEFT JOIN d USING (signup_date)),
+w AS (SELECT signup_date, signups,
+             count(signups) OVER p AS k, avg(signups) OVER p AS m, stddev_pop(signups) OVER p AS sd
+      FROM x WINDOW p AS (ORDER BY signup_date ROWS BETWEEN {ANOMALY_LOOKBACK_DAYS} PRECEDING
+                                                   AND 1 PRECEDING)),
+y AS (SELECT signup_date, signups,
+             CASE WHEN k >= {ANOMALY_LOOKBACK_DAYS} THEN m END AS trailing_mean,
+             CASE WHEN k >= {ANOMALY_LOOKBACK_DAYS} THEN sd END AS trailing_std FROM w)
+SELECT *, CASE WHEN trailing_std IS NOT NULL AND trailing_std <> 0
+               THEN (signups - trailing_mean) / trailing_std END AS z_score,
+       coalesce(abs(CASE WHEN trailing_std IS NOT NULL AND trailing_std <> 0
+               THEN (signups - trailing_mean) / trailing_std END) > {ANOMALY_Z}, false) AS is_anomaly
+FROM y
+"""
+
+FUNNEL_CUBE_CHANNEL_COUNTRY_DEVICE_SQL = STAGED_FEEDS_SQL + USER_FUNNEL_BASE_SQL_CTE + """
+SELECT CAST((CASE WHEN GROUPING(acquisition_channel) = 0 THEN 1 ELSE 0 END)
+          + (CASE WHEN GROUPING(country) = 0 THEN 1 ELSE 0 END)
+          + (CASE WHEN GROUPING(device_type) = 0 THEN 1 ELSE 0 END) AS INTEGER) AS grouping_level,
+       acquisition_channel, country, device_type,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(sum(did_signup) AS BIGINT) AS signups, CAST(sum(did_activate) AS BIGINT) AS activations,
+       CAST(sum(did_convert) AS BIGINT) AS converted,
+       CAST(sum(pence) AS BIGINT) / CAST(100 AS DOUBLE) AS revenue
+FROM base GROUP BY CUBE (acquisition_channel, country, device_type)
+"""

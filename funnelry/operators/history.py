@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelry.operators.sequences import with_neighbours
-from funnelry.operators.staging import staged_user_columns
+from funnelry.operators.staging import (
+    sql_date,
+    sql_lower,
+    sql_trim,
+    staged_user_columns,
+)
 
 VALUE_COLUMNS = [
     "first_seen_date", "signup_date", "activation_date", "acquisition_channel", "country",
@@ -71,3 +76,40 @@ def user_record_history(raw_users: DataFrame) -> DataFrame:
         F.when(F.col("_has_next"), F.col("_next")).alias("valid_to"),
         (~F.col("_has_next")).alias("is_current"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the delivered feed.
+
+_STAGED_DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT {sql_trim('user_id')} AS user_id, user_id AS raw_id, received_at,
+         {sql_date('first_seen_date')} AS first_seen_date,
+         {sql_date('signup_date')} AS signup_date,
+         {sql_date('activation_date')} AS activation_date,
+         {sql_trim('acquisition_channel')} AS acquisition_channel,
+         {sql_trim('country')} AS country,
+         {sql_lower('device_type')} AS device_type
+  FROM raw_users WHERE user_id IS NOT NULL)
+"""
+
+_VALUE_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in VALUE_COLUMNS)
+
+LATEST_USER_RECORDS_SQL = _STAGED_DELIVERIES_SQL + f"""
+SELECT user_id, {", ".join(VALUE_COLUMNS)}, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY received_at DESC, raw_id, {_VALUE_ORDER_SQL}) AS rn
+  FROM d) WHERE rn = 1
+"""
+
+USER_RECORD_HISTORY_SQL = _STAGED_DELIVERIES_SQL + f""",
+o AS (SELECT user_id, {", ".join(VALUE_COLUMNS)}, received_at,
+             lag(struct_pack({", ".join(VALUE_COLUMNS)})) OVER w AS prev,
+             lag(1) OVER w AS has_prev
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY received_at, {_VALUE_ORDER_SQL})),
+s AS (SELECT user_id, {", ".join(VALUE_COLUMNS)}, received_at AS valid_from FROM o
+      WHERE has_prev IS NULL OR prev IS DISTINCT FROM struct_pack({", ".join(VALUE_COLUMNS)}))
+SELECT user_id, {", ".join(VALUE_COLUMNS)}, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY user_id ORDER BY valid_from, {_VALUE_ORDER_SQL})
+"""

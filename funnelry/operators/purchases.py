@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from funnelry.functions.dates import month_text
 from funnelry.functions.numbers import pct, sum_money, to_pence
+from funnelry.operators.kpis import KPI_REVENUE_BY_PLAN_SQL
+from funnelry.operators.marts import (
+    FCT_CHANNEL_PERFORMANCE_SQL,
+    FCT_CONVERSION_COHORTS_SQL,
+    FCT_FUNNEL_MONTHLY_SQL,
+    ROLLUP_SQL_CTE,
+    sql_pct,
+)
+from funnelry.operators.segments import SEGMENT_HEADLINE_KPIS_SQL
 from funnelry.operators.sequences import consecutive_pairs
+from funnelry.operators.staging import STAGED_FEEDS_SQL
 
 
 def not_refund(col: Column) -> Column:
@@ -93,3 +103,66 @@ def revenue_reconciliation(sources: list[tuple[str, DataFrame, str]]) -> DataFra
         (F.col("pence") / 100.0).alias("total_revenue"),
         ((F.col("pence") - base) / 100.0).alias("difference"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the delivered feeds.
+
+_NOT_REFUND = "(conversion_type IS NULL OR conversion_type <> 'refund')"
+
+REPEAT_PURCHASE_SUMMARY_SQL = STAGED_FEEDS_SQL + ROLLUP_SQL_CTE + f""",
+b AS (SELECT * FROM rollup WHERE user_id IS NOT NULL AND conversion_count > 0),
+g AS (SELECT conversion_count AS purchases, count(*) AS users,
+             coalesce(sum(CAST(total_revenue AS DECIMAL(20,2))), 0) AS r
+      FROM b GROUP BY 1)
+SELECT CAST(purchases AS BIGINT) AS purchases, CAST(users AS BIGINT) AS users,
+       CAST(r AS DOUBLE) AS total_revenue,
+       {sql_pct('users', '(SELECT count(*) FROM b)')} AS share_of_buyers_pct
+FROM g
+"""
+
+PLAN_SWITCH_TRANSITIONS_SQL = STAGED_FEEDS_SQL + f""",
+p AS (SELECT user_id, plan_name,
+             lead(plan_name) OVER (PARTITION BY user_id
+                                   ORDER BY conversion_date, conversion_id NULLS LAST,
+                                            plan_name) AS nxt,
+             lead(1) OVER (PARTITION BY user_id
+                           ORDER BY conversion_date, conversion_id NULLS LAST, plan_name) AS has
+      FROM stg_conversions
+      WHERE user_id IS NOT NULL AND conversion_date IS NOT NULL AND plan_name IS NOT NULL
+        AND {_NOT_REFUND})
+SELECT plan_name AS from_plan, nxt AS to_plan, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM p WHERE has IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_REVENUE_BY_PLAN_SQL = STAGED_FEEDS_SQL + """
+SELECT strftime(conversion_date, '%Y-%m') AS revenue_month, plan_name, conversion_type,
+       CAST(count(*) AS BIGINT) AS purchases, CAST(count(DISTINCT user_id) AS BIGINT) AS buyers,
+       CAST(sum(revenue) AS DOUBLE) AS revenue
+FROM stg_conversions GROUP BY 1, 2, 3
+"""
+
+
+def _sql_total(statement: str, col: str) -> str:
+    return (f"(SELECT coalesce(sum(CAST({col} AS DECIMAL(20,2))), 0) FROM ({statement}))")
+
+
+_RECONCILED_SQL = [
+    ("stg_conversions", _sql_total(STAGED_FEEDS_SQL + "SELECT revenue FROM stg_conversions",
+                                   "revenue")),
+    ("kpi_revenue_by_plan", _sql_total(KPI_REVENUE_BY_PLAN_SQL, "total_revenue")),
+    ("fct_funnel_monthly", _sql_total(FCT_FUNNEL_MONTHLY_SQL, "total_revenue")),
+    ("fct_channel_performance", _sql_total(FCT_CHANNEL_PERFORMANCE_SQL, "total_revenue")),
+    ("fct_conversion_cohorts", _sql_total(FCT_CONVERSION_COHORTS_SQL, "total_revenue")),
+    ("segment_headline_kpis", _sql_total(SEGMENT_HEADLINE_KPIS_SQL, "total_revenue")),
+]
+
+REVENUE_RECONCILIATION_SQL = "WITH t AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS pos, '{name}' AS source, {expr} AS total" for i, (name, expr)
+    in enumerate(_RECONCILED_SQL)
+) + """)
+SELECT source, CAST(total AS DOUBLE) AS total_revenue,
+       CAST(total - (SELECT total FROM t WHERE pos = 0) AS DOUBLE) AS difference
+FROM t
+"""

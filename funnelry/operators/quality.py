@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from funnelry.functions.dates import parse_date, parse_timestamp
 from funnelry.functions.text import is_blank
 from funnelry.operators.events import JOURNEY_EVENTS
+from funnelry.operators.staging import STAGED_FEEDS_SQL, sql_date, sql_latest, sql_timestamp
 from funnelry.sources.feeds import FEEDS
 
 #: Entity key of each feed and of its staged table.
@@ -253,3 +254,110 @@ def feed_freshness(delivered: Mapping[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the delivered feeds.
+
+
+def _sql_key_audit(layer: str, table: str, source: str, key: str) -> str:
+    return f"""SELECT '{layer}' AS layer, '{table}' AS table_name, '{key}' AS key_column,
+       CAST((SELECT count(*) FROM (SELECT {key} FROM {source} WHERE {key} IS NOT NULL
+                                   GROUP BY {key} HAVING count(*) >= 2)) AS BIGINT)
+         AS duplicate_keys,
+       CAST((SELECT count(*) FROM {source} WHERE {key} IS NULL) AS BIGINT) AS null_keys"""
+
+
+CHECK_PRIMARY_KEYS_SQL = STAGED_FEEDS_SQL + "\n" + "\nUNION ALL\n".join(
+    [_sql_key_audit("feed", feed, feed, key) for feed, (_stg, key) in KEYS.items()]
+    + [_sql_key_audit("staging", stg, stg, key) for _feed, (stg, key) in KEYS.items()]
+)
+
+CHECK_FOREIGN_KEYS_SQL = STAGED_FEEDS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{key}' AS key_column, '{parent}' AS parent_table,
+       CAST((SELECT count(*) FROM {child} c WHERE c.{key} IS NOT NULL AND NOT EXISTS
+             (SELECT 1 FROM {parent} p WHERE p.{pkey} = c.{key})) AS BIGINT) AS orphan_rows"""
+    for child, key, parent, pkey in REFERENCES
+)
+
+_SQL_WS = (
+    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+_FEED_COLUMNS_SQL = {
+    name: [(f.name, f.dataType.simpleString()) for f in feed.schema.fields]
+    for name, feed in FEEDS.items()
+}
+
+
+def _sql_profile(feed: str, col: str, typ: str) -> str:
+    blank = (
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND "
+        f"regexp_replace({col}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') = '')"
+        if typ == "string" else "0"
+    )
+    value = f"{col} + 0.0" if typ == "double" else col
+    return f"""SELECT '{feed}' AS table_name, '{col}' AS column_name,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({col}) AS BIGINT) AS null_count,
+       CAST({blank} AS BIGINT) AS blank_count,
+       CAST(count(DISTINCT {value}) AS BIGINT) AS distinct_count
+FROM {feed}"""
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _sql_profile(feed, col, typ)
+    for feed, cols in _FEED_COLUMNS_SQL.items()
+    for col, typ in cols
+)
+
+_BUSINESS_SQL = {
+    "raw_users": sql_date("first_seen_date"),
+    "raw_sessions": sql_timestamp("session_start"),
+    "raw_events": sql_timestamp("event_time"),
+    "raw_signups": sql_date("signup_date"),
+    "raw_conversions": sql_date("conversion_date"),
+}
+
+FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       min(received_at) AS min_received_at, max(received_at) AS max_received_at,
+       CAST(max({expr}) AS TIMESTAMP) AS max_business_time,
+       CAST(floor((epoch_us(max(received_at)) - epoch_us(CAST(max({expr}) AS TIMESTAMP)))
+                  / 1000000) AS BIGINT) AS lag_seconds
+FROM {feed}"""
+    for feed, expr in _BUSINESS_SQL.items()
+)
+
+_RULES_SQL = f"""
+WITH
+loaded_users AS ({sql_latest('raw_users', 'user_id')}),
+loaded_sessions AS ({sql_latest('raw_sessions', 'session_id')}),
+loaded_events AS ({sql_latest('raw_events', 'event_id')}),
+loaded_conversions AS ({sql_latest('raw_conversions', 'conversion_id')}),
+v AS (
+  SELECT 'users_bad_date' AS rule FROM loaded_users
+  WHERE (coalesce(first_seen_date, '') <> '' AND {sql_date('first_seen_date')} IS NULL)
+     OR (coalesce(signup_date, '') <> '' AND {sql_date('signup_date')} IS NULL)
+     OR (coalesce(activation_date, '') <> '' AND {sql_date('activation_date')} IS NULL)
+  UNION ALL SELECT 'users_signup_before_first_seen' FROM loaded_users
+  WHERE {sql_date('signup_date')} < {sql_date('first_seen_date')}
+  UNION ALL SELECT 'sessions_bad_time' FROM loaded_sessions
+  WHERE (coalesce(session_start, '') <> '' AND {sql_timestamp('session_start')} IS NULL)
+     OR (coalesce(session_end, '') <> '' AND {sql_timestamp('session_end')} IS NULL)
+  UNION ALL SELECT 'sessions_end_before_start' FROM loaded_sessions
+  WHERE {sql_timestamp('session_end')} < {sql_timestamp('session_start')}
+  UNION ALL SELECT 'events_unknown_name' FROM loaded_events
+  WHERE lower(trim(event_name, ' ')) IS NULL OR lower(trim(event_name, ' ')) NOT IN
+        ({", ".join(f"'{n}'" for n in JOURNEY_EVENTS)})
+  UNION ALL SELECT 'conversions_bad_revenue' FROM loaded_conversions
+  WHERE revenue IS NULL OR (CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) < 0
+        AND (lower(trim(conversion_type, ' ')) IS NULL
+             OR lower(trim(conversion_type, ' ')) <> 'refund'))
+  UNION ALL SELECT 'conversions_null_id' FROM loaded_conversions WHERE conversion_id IS NULL),
+r(rule, table_name) AS (VALUES {", ".join(f"('{r}', '{t}')" for r, t in QUALITY_RULES)})
+"""
+
+VALIDATE_AND_QUARANTINE_SQL = _RULES_SQL + """
+SELECT r.rule, r.table_name, CAST(count(v.rule) AS BIGINT) AS failing_rows
+FROM r LEFT JOIN v ON r.rule = v.rule GROUP BY 1, 2
+"""

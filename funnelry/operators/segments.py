@@ -453,3 +453,32 @@ SELECT cohort_month, user_id, acquisition_channel, country, device_type, did_sig
        did_activate, did_convert, plan_name, conversion_count, total_revenue
 FROM base ORDER BY cohort_month, user_id
 """
+
+
+def _sql_leader(summary_sql: str, order: str, cols: str) -> str:
+    return f"SELECT {cols} FROM ({summary_sql}) t ORDER BY {order} LIMIT 1"
+
+
+TOP_CHANNEL_SQL = _sql_leader(
+    SEGMENT_CHANNEL_SUMMARY_SQL, "total_revenue DESC, acquisition_channel",
+    "acquisition_channel, total_revenue, total_converted_users",
+)
+BEST_COHORT_MONTH_SQL = _sql_leader(
+    SEGMENT_MONTHLY_FUNNEL_SQL, "visitor_to_conversion_rate_pct DESC NULLS LAST, cohort_month",
+    "cohort_month, visitor_to_conversion_rate_pct",
+)
+TOP_PLAN_SQL = _sql_leader(
+    SEGMENT_PLAN_SUMMARY_SQL, "total_revenue DESC, plan_name", "plan_name, total_revenue"
+)
+BEST_COUNTRY_SQL = _sql_leader(
+    SEGMENT_COUNTRY_SUMMARY_SQL, "conversion_rate_pct DESC NULLS LAST, country",
+    "country, conversion_rate_pct",
+)
+LARGEST_DROPOFF_SQL = f"""
+WITH h AS ({SEGMENT_HEADLINE_KPIS_SQL}),
+l AS (SELECT 1 AS pos, 'visitor_to_signup' AS stage, total_visitors - total_signups AS lost FROM h
+      UNION ALL SELECT 2, 'signup_to_activation', total_signups - total_activations FROM h
+      UNION ALL SELECT 3, 'activation_to_conversion', total_activations - total_converted_users
+      FROM h)
+SELECT stage, CAST(lost AS BIGINT) AS users_lost FROM l ORDER BY lost DESC, pos LIMIT 1
+"""

@@ -100,7 +100,7 @@ STAGING = {
 # elsewhere in the package continues this WITH list.
 
 
-def _sql_latest(table: str, key: str) -> str:
+def sql_latest(table: str, key: str) -> str:
     return (
         f"(SELECT DISTINCT ON ({key}) * FROM {table} WHERE {key} IS NOT NULL "
         f"ORDER BY {key}, received_at DESC) "
@@ -128,61 +128,61 @@ def sql_timestamp(col: str) -> str:
     )
 
 
-def _sql_trim(col: str) -> str:
+def sql_trim(col: str) -> str:
     return f"trim({col}, ' ')"
 
 
-def _sql_lower(col: str) -> str:
+def sql_lower(col: str) -> str:
     return f"lower(trim({col}, ' '))"
 
 
 STAGED_FEEDS_SQL = f"""
 WITH
-loaded_users AS ({_sql_latest('raw_users', 'user_id')}),
-loaded_sessions AS ({_sql_latest('raw_sessions', 'session_id')}),
-loaded_events AS ({_sql_latest('raw_events', 'event_id')}),
-loaded_signups AS ({_sql_latest('raw_signups', 'signup_id')}),
-loaded_conversions AS ({_sql_latest('raw_conversions', 'conversion_id')}),
+loaded_users AS ({sql_latest('raw_users', 'user_id')}),
+loaded_sessions AS ({sql_latest('raw_sessions', 'session_id')}),
+loaded_events AS ({sql_latest('raw_events', 'event_id')}),
+loaded_signups AS ({sql_latest('raw_signups', 'signup_id')}),
+loaded_conversions AS ({sql_latest('raw_conversions', 'conversion_id')}),
 stg_users AS (
-  SELECT {_sql_trim('user_id')} AS user_id,
+  SELECT {sql_trim('user_id')} AS user_id,
          {sql_date('first_seen_date')} AS first_seen_date,
          {sql_date('signup_date')} AS signup_date,
          {sql_date('activation_date')} AS activation_date,
-         {_sql_trim('acquisition_channel')} AS acquisition_channel,
-         {_sql_trim('country')} AS country,
-         {_sql_lower('device_type')} AS device_type
+         {sql_trim('acquisition_channel')} AS acquisition_channel,
+         {sql_trim('country')} AS country,
+         {sql_lower('device_type')} AS device_type
   FROM loaded_users),
 stg_sessions AS (
-  SELECT {_sql_trim('session_id')} AS session_id,
-         {_sql_trim('user_id')} AS user_id,
+  SELECT {sql_trim('session_id')} AS session_id,
+         {sql_trim('user_id')} AS user_id,
          {sql_timestamp('session_start')} AS session_start,
          {sql_timestamp('session_end')} AS session_end,
-         {_sql_trim('traffic_source')} AS traffic_source,
-         {_sql_trim('landing_page')} AS landing_page,
-         {_sql_lower('device_type')} AS device_type
+         {sql_trim('traffic_source')} AS traffic_source,
+         {sql_trim('landing_page')} AS landing_page,
+         {sql_lower('device_type')} AS device_type
   FROM loaded_sessions),
 stg_events AS (
-  SELECT {_sql_trim('event_id')} AS event_id,
-         {_sql_trim('session_id')} AS session_id,
-         {_sql_trim('user_id')} AS user_id,
+  SELECT {sql_trim('event_id')} AS event_id,
+         {sql_trim('session_id')} AS session_id,
+         {sql_trim('user_id')} AS user_id,
          {sql_timestamp('event_time')} AS event_time,
-         {_sql_lower('event_name')} AS event_name,
-         {_sql_trim('page_name')} AS page_name
+         {sql_lower('event_name')} AS event_name,
+         {sql_trim('page_name')} AS page_name
   FROM loaded_events),
 stg_signups AS (
-  SELECT {_sql_trim('signup_id')} AS signup_id,
-         {_sql_trim('user_id')} AS user_id,
+  SELECT {sql_trim('signup_id')} AS signup_id,
+         {sql_trim('user_id')} AS user_id,
          {sql_date('signup_date')} AS signup_date,
-         {_sql_lower('signup_method')} AS signup_method,
-         {_sql_lower('signup_status')} AS signup_status
+         {sql_lower('signup_method')} AS signup_method,
+         {sql_lower('signup_status')} AS signup_status
   FROM loaded_signups),
 stg_conversions AS (
-  SELECT {_sql_trim('conversion_id')} AS conversion_id,
-         {_sql_trim('user_id')} AS user_id,
+  SELECT {sql_trim('conversion_id')} AS conversion_id,
+         {sql_trim('user_id')} AS user_id,
          {sql_date('conversion_date')} AS conversion_date,
-         {_sql_lower('conversion_type')} AS conversion_type,
+         {sql_lower('conversion_type')} AS conversion_type,
          CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) AS revenue,
-         {_sql_trim('plan_name')} AS plan_name
+         {sql_trim('plan_name')} AS plan_name
   FROM loaded_conversions)
 """
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelry.operators import kpis, marts, quality, reports, segments, staging
+from funnelry.operators.staging import STAGED_FEEDS_SQL
 from funnelry.plans.layers import MART_TABLES, STAGING_TABLES, Layers, StoredLayers
 from funnelry.session import use_utc
 from funnelry.sources import feeds as feedmod
@@ -234,3 +235,69 @@ def write_user_detail(seg: DataFrame, wh: Warehouse) -> str:
 
 def layers_for(wh: Warehouse) -> Layers:
     return StoredLayers(wh)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the job reports over the delivered feeds.
+
+
+def _sql_counts(pairs) -> str:
+    return STAGED_FEEDS_SQL + "\n" + "\nUNION ALL\n".join(
+        f"SELECT {labels}, CAST((SELECT count(*) FROM {src}) AS BIGINT) AS row_count"
+        for labels, src in pairs
+    )
+
+
+_RAW_LOADED = [(n, n.replace("raw_", "loaded_")) for n in feedmod.FEED_NAMES]
+
+RELOAD_RAW_FEEDS_SQL = STAGED_FEEDS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{raw}' AS table_name, CAST((SELECT count(*) FROM {raw}) AS BIGINT) AS rows_read,
+       CAST((SELECT count(*) FROM {loaded}) AS BIGINT) AS rows_loaded,
+       CAST((SELECT count(*) FROM {loaded} WHERE {feedmod.FEEDS[raw].key} IS NULL) AS BIGINT)
+         AS null_key_rows"""
+    for raw, loaded in _RAW_LOADED
+)
+
+MATERIALIZE_STAGING_SQL = _sql_counts(
+    [(f"'{n}' AS table_name", n) for n in STAGING_TABLES])
+
+_MART_SOURCES = {
+    "dim_user": "(SELECT DISTINCT * FROM stg_users)",
+    "dim_channel": "(SELECT DISTINCT acquisition_channel FROM stg_users)",
+    "fct_funnel_monthly": "(SELECT DISTINCT strftime(first_seen_date, '%Y-%m') FROM stg_users)",
+    "fct_channel_performance": "(SELECT DISTINCT acquisition_channel FROM stg_users)",
+    "fct_conversion_cohorts":
+        "(SELECT DISTINCT strftime(first_seen_date, '%Y-%m'), acquisition_channel FROM stg_users)",
+}
+
+MATERIALIZE_MARTS_SQL = _sql_counts(
+    [(f"'{n}' AS table_name", _MART_SOURCES[n]) for n in MART_TABLES])
+
+TABLE_ROW_COUNTS_SQL = _sql_counts(
+    [(f"'raw' AS layer, '{raw}' AS table_name", loaded) for raw, loaded in _RAW_LOADED]
+    + [(f"'staging' AS layer, '{n}' AS table_name", n) for n in STAGING_TABLES]
+    + [(f"'mart' AS layer, '{n}' AS table_name", _MART_SOURCES[n]) for n in MART_TABLES]
+)
+
+BUILD_WAREHOUSE_SQL = TABLE_ROW_COUNTS_SQL
+
+KPI_REPORT_SQL = STAGED_FEEDS_SQL + """
+SELECT 'kpi_monthly_funnel' AS query_name,
+       CAST((SELECT count(DISTINCT strftime(first_seen_date, '%Y-%m'))
+                    + max(CASE WHEN first_seen_date IS NULL THEN 1 ELSE 0 END)
+             FROM stg_users) AS BIGINT) AS row_count
+UNION ALL SELECT 'kpi_business_summary', CAST(1 AS BIGINT)
+UNION ALL SELECT 'kpi_channel_performance',
+       CAST((SELECT count(*) FROM (SELECT DISTINCT acquisition_channel FROM stg_users)) AS BIGINT)
+UNION ALL SELECT 'kpi_revenue_by_plan',
+       CAST((SELECT count(*) FROM (SELECT DISTINCT plan_name FROM stg_conversions)) AS BIGINT)
+UNION ALL SELECT 'kpi_cohort_performance',
+       CAST((SELECT count(*) FROM (SELECT DISTINCT strftime(first_seen_date, '%Y-%m'),
+                                          acquisition_channel FROM stg_users)) AS BIGINT)
+"""
+
+MERGE_FEED_DELIVERIES_SQL = STAGED_FEEDS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{raw}' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       max(received_at) AS max_received_at FROM {loaded}"""
+    for raw, loaded in _RAW_LOADED
+)

@@ -17,6 +17,7 @@ from funnelry.functions.dates import parse_date, parse_timestamp
 from funnelry.functions.numbers import sum_money, to_money
 from funnelry.functions.text import lower_trimmed, trim_spaces
 from funnelry.operators.events import SESSION_GAP_SECONDS, assign_sessions
+from funnelry.operators.staging import sql_date, sql_lower, sql_timestamp, sql_trim
 from funnelry.session import ensure_checkpoint_dir
 
 WATERMARK_DELAY_SECONDS = 2 * 3600
@@ -190,3 +191,73 @@ def daily_revenue(raw_conversions: DataFrame) -> DataFrame:
     return counted.groupBy("conversion_date").agg(
         F.count(F.lit(1)).cast("long").alias("purchases"), sum_money(F.col("revenue")).alias("revenue")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the final stream results over the delivered feeds.
+
+_STAGED_EVENT_ROWS_SQL = f"""
+WITH e AS (
+  SELECT received_at, {sql_trim('event_id')} AS event_id, {sql_trim('user_id')} AS user_id,
+         {sql_timestamp('event_time')} AS event_time, {sql_lower('event_name')} AS event_name
+  FROM raw_events),
+r AS (SELECT received_at, max(event_time) AS mt FROM e WHERE event_time IS NOT NULL GROUP BY 1),
+m AS (SELECT received_at,
+             max(mt) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL {WATERMARK_DELAY_SECONDS} SECOND AS wm
+      FROM r),
+x AS (SELECT e.*, m.wm, (m.wm IS NOT NULL AND e.event_time < m.wm) AS late
+      FROM e JOIN m USING (received_at) WHERE e.event_time IS NOT NULL)
+"""
+
+STREAM_EVENT_COUNTS_HOURLY_SQL = _STAGED_EVENT_ROWS_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS accepted_rows,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows
+FROM x GROUP BY 1, 2
+"""
+
+STREAM_SESSIONIZE_SQL = _STAGED_EVENT_ROWS_SQL + f""",
+k AS (SELECT user_id, coalesce(event_id, '') AS event_id, event_time,
+             lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, coalesce(event_id, ''))
+               AS prev
+      FROM x WHERE NOT late AND user_id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch(event_time) - epoch(prev) > {SESSION_GAP_SECONDS}
+                         THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_time, event_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq
+      FROM k)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(count(*) AS BIGINT) AS event_count
+FROM s GROUP BY user_id, seq
+"""
+
+STREAM_USER_STAGE_PROGRESS_SQL = f"""
+WITH e AS (
+  SELECT {sql_trim('user_id')} AS user_id, {sql_timestamp('event_time')} AS event_time,
+         CASE {sql_lower('event_name')} {" ".join(f"WHEN '{n}' THEN {lvl}" for n, lvl in STAGE_LEVELS.items())}
+              ELSE 0 END AS level
+  FROM raw_events),
+l AS (SELECT user_id, level, min(event_time) AS first_at, count(*) AS n FROM e
+      WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT user_id, max(level) AS top, sum(n) AS events FROM l GROUP BY 1)
+SELECT u.user_id,
+       [{", ".join(f"'{n}'" for n in STAGE_NAMES)}][u.top + 1] AS stage,
+       CAST(u.top AS INTEGER) AS stage_level, l.first_at AS reached_at,
+       CAST(u.events AS BIGINT) AS events
+FROM u JOIN l ON u.user_id = l.user_id AND u.top = l.level
+"""
+
+STREAM_DAILY_REVENUE_SQL = f"""
+WITH c AS (
+  SELECT {sql_trim('conversion_id')} AS cid, {sql_date('conversion_date')} AS conversion_date,
+         CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) AS rev,
+         row_number() OVER (PARTITION BY {sql_trim('conversion_id')}
+                            ORDER BY received_at, conversion_id, user_id NULLS FIRST,
+                                     conversion_date NULLS FIRST, conversion_type NULLS FIRST,
+                                     revenue NULLS FIRST, plan_name NULLS FIRST) AS rn
+  FROM raw_conversions WHERE {sql_date('conversion_date')} IS NOT NULL)
+SELECT conversion_date, CAST(count(*) AS BIGINT) AS purchases, CAST(sum(rev) AS DOUBLE) AS revenue
+FROM c WHERE cid IS NULL OR rn = 1 GROUP BY 1
+"""
