@@ -17,6 +17,7 @@ from funnelry.functions.numbers import pct
 from funnelry.functions.text import trim_spaces
 from funnelry.operators.marts import sql_pct
 from funnelry.operators.staging import STAGED_FEEDS_SQL, sql_timestamp
+from funnelry.session import materialize
 
 #: The product events of the funnel journey, in journey order.
 JOURNEY_EVENTS = (
@@ -65,40 +66,52 @@ def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     """Add ``session_seq`` to events (user_id, event_id, event_time, ...) by inactivity gap.
 
     Per user, events ordered by (event_time, event_id) start a new session when
-    more than ``gap_seconds`` pass since the previous event. Ordering happens
-    within (user, UTC day) partitions; each day learns the previous active
-    day's last event time and the number of sessions started before it from a
-    per-(user, day) summary, so no task ever holds all events of one user.
+    more than ``gap_seconds`` pass since the previous event. One window pass
+    orders events within (user, UTC day) partitions and marks starts after the
+    day's first event; a per-(user, day) summary then decides, from the
+    previous active day's last event, whether each day's first event starts a
+    session and how many sessions began on earlier days. The window output is
+    checkpointed because the summary and the join back both read it; no task
+    ever holds all events of one user.
     """
-    ev = events.withColumn("_day", F.to_date("event_time"))
     w = Window.partitionBy("user_id", "_day").orderBy("event_time", "event_id")
-    days_w = Window.partitionBy("user_id").orderBy("_day")
-
-    day_last = ev.groupBy("user_id", "_day").agg(F.max("event_time").alias("_day_max"))
-    day_last = day_last.withColumn("_prev_day_max", F.lag("_day_max").over(days_w)).drop(
-        "_day_max"
-    )
-    ev = ev.join(day_last, ["user_id", "_day"])
-    prev = F.coalesce(F.lag("event_time").over(w), F.col("_prev_day_max"))
-    ev = ev.withColumn(
-        "_start",
-        F.when(prev.isNull() | ((_seconds(F.col("event_time")) - _seconds(prev)) > gap_seconds), 1)
-        .otherwise(0),
-    )
-    ev = ev.drop("_prev_day_max").withColumn(
-        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev = F.lag("event_time").over(w)
+    gap = (_seconds(F.col("event_time")) - _seconds(prev)) > gap_seconds
+    passed = (
+        events.withColumn("_day", F.to_date("event_time"))
+        .withColumn("_in_start", F.when(prev.isNotNull() & gap, 1).otherwise(0))
+        .withColumn(
+            "_run",
+            F.sum("_in_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
     )
-    day_starts = ev.groupBy("user_id", "_day").agg(F.sum("_start").alias("_n"))
-    day_starts = day_starts.withColumn(
+    passed = materialize(passed)
+    days = passed.groupBy("user_id", "_day").agg(
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+        F.sum("_in_start").alias("_n_in"),
+    )
+    # One row per (user, active day): small next to the events themselves.
+    dw = Window.partitionBy("user_id").orderBy("_day")
+    prev_last = F.lag("_last").over(dw)
+    first_starts = F.when(
+        prev_last.isNull() | ((_seconds(F.col("_first")) - _seconds(prev_last)) > gap_seconds), 1
+    ).otherwise(0)
+    days = days.withColumn("_first_start", first_starts).withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_n").over(days_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum(F.col("_n_in") + F.col("_first_start")).over(
+                dw.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
         ),
-    ).drop("_n")
+    ).select("user_id", "_day", "_first_start", "_offset")
     return (
-        ev.join(day_starts, ["user_id", "_day"])
-        .withColumn("session_seq", (F.col("_offset") + F.col("_run")).cast("int"))
-        .drop("_day", "_start", "_run", "_offset")
+        passed.join(days, ["user_id", "_day"])
+        .withColumn(
+            "session_seq", (F.col("_offset") + F.col("_first_start") + F.col("_run")).cast("int")
+        )
+        .drop("_day", "_in_start", "_run", "_first_start", "_offset")
     )
 
 

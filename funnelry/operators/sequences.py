@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelry.session import materialize
+
 
 def consecutive_pairs(
     df: DataFrame, key: str, slice_col: Column, order: list[str], value: str
@@ -20,27 +22,33 @@ def consecutive_pairs(
 
     Rows are ordered by ``order`` (ascending, NULLs first, fully deterministic
     order columns expected) within a key; ``slice_col`` must be non-decreasing
-    in that order (e.g. the month of the first order column).
+    in that order (e.g. the month of the first order column). One window pass
+    over (key, slice) pairs rows inside a slice and marks each slice's first
+    and last row; it is checkpointed because the slice stitching reads it again.
     """
-    d = df.withColumn("_slice", slice_col)
     w = Window.partitionBy(key, "_slice").orderBy(*order)
-    inside = (
-        d.withColumn("_next", F.lead(value).over(w))
+    passed = materialize(
+        df.withColumn("_slice", slice_col)
+        .withColumn("_next", F.lead(value).over(w))
         .withColumn("_has_next", F.lead(F.lit(True)).over(w))
-        .where(F.col("_has_next"))
-        .select(key, F.col(value).alias("from_value"), F.col("_next").alias("to_value"))
+        .withColumn("_is_first", F.row_number().over(w) == 1)
+    )
+    inside = passed.where(F.col("_has_next")).select(
+        key, F.col(value).alias("from_value"), F.col("_next").alias("to_value")
     )
-    order_struct = F.struct(*[F.col(c) for c in order])
-    ends = d.groupBy(key, "_slice").agg(
-        F.min_by(value, order_struct).alias("_first"),
-        F.max_by(value, order_struct).alias("_last"),
+    ends = passed.where(F.col("_is_first") | F.col("_has_next").isNull()).groupBy(key, "_slice").agg(
+        F.max(F.when(F.col("_is_first"), F.struct(F.col(value).alias("v")))).alias("_first"),
+        F.max(F.when(F.col("_has_next").isNull(), F.struct(F.col(value).alias("v")))).alias(
+            "_last"),
     )
+    # One row per (key, active slice).
     sw = Window.partitionBy(key).orderBy("_slice")
     across = (
         ends.withColumn("_prev_last", F.lag("_last").over(sw))
         .withColumn("_has_prev", F.lag(F.lit(True)).over(sw))
         .where(F.col("_has_prev"))
-        .select(key, F.col("_prev_last").alias("from_value"), F.col("_first").alias("to_value"))
+        .select(key, F.col("_prev_last.v").alias("from_value"),
+                F.col("_first.v").alias("to_value"))
     )
     return inside.unionByName(across)
 
@@ -89,7 +97,8 @@ def latest_before(
         .orderBy(F.col("_t"), F.col("_kind").desc(), F.col("_tb"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_slice = u.withColumn("_in_slice", F.max("_m").over(w)).where(F.col("_kind") == 0)
+    u = materialize(u.withColumn("_in_slice", F.max("_m").over(w)))
+    in_slice = u.where(F.col("_kind") == 0)
 
     # One row per (key, slice): the slice's last mark and whether it holds probes.
     summary = u.groupBy("_k", "_slice").agg(
@@ -122,21 +131,22 @@ def with_neighbours(
     d = df.withColumn("_slice", slice_col).withColumn("_val", value)
     d = d.withColumn("_ord", F.struct(*order))
     w = Window.partitionBy(key, "_slice").orderBy("_ord")
-    d = (
+    d = materialize(
         d.withColumn("_p", F.lag("_val").over(w))
         .withColumn("_hp", F.lag(F.lit(True)).over(w))
         .withColumn("_n", F.lead("_val").over(w))
         .withColumn("_hn", F.lead(F.lit(True)).over(w))
     )
-    ends = d.groupBy(key, "_slice").agg(
-        F.min_by("_val", "_ord").alias("_first"), F.max_by("_val", "_ord").alias("_last")
+    ends = d.where(F.col("_hp").isNull() | F.col("_hn").isNull()).groupBy(key, "_slice").agg(
+        F.max(F.when(F.col("_hp").isNull(), F.struct(F.col("_val").alias("v")))).alias("_first"),
+        F.max(F.when(F.col("_hn").isNull(), F.struct(F.col("_val").alias("v")))).alias("_last"),
     )
     sw = Window.partitionBy(key).orderBy("_slice")
     ends = ends.select(
         key, "_slice",
-        F.lag("_last").over(sw).alias("_slice_prev"),
+        F.lag("_last").over(sw)["v"].alias("_slice_prev"),
         F.lag(F.lit(True)).over(sw).alias("_slice_hp"),
-        F.lead("_first").over(sw).alias("_slice_next"),
+        F.lead("_first").over(sw)["v"].alias("_slice_next"),
         F.lead(F.lit(True)).over(sw).alias("_slice_hn"),
     )
     d = d.join(ends, [key, "_slice"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from funnelry.functions.dates import parse_date, parse_timestamp
 from funnelry.functions.numbers import to_money
 from funnelry.functions.text import lower_trimmed, trim_spaces
+from funnelry.sources.feeds import FEEDS
 
 
 def stg_users(raw_users: DataFrame) -> DataFrame:
@@ -101,9 +102,13 @@ STAGING = {
 
 
 def sql_latest(table: str, key: str) -> str:
+    feed = FEEDS[table]
+    ties = "".join(
+        f", {c} DESC NULLS LAST" for c in feed.value_columns if c != "received_at"
+    )
     return (
         f"(SELECT DISTINCT ON ({key}) * FROM {table} WHERE {key} IS NOT NULL "
-        f"ORDER BY {key}, received_at DESC) "
+        f"ORDER BY {key}, received_at DESC{ties}) "
         f"UNION ALL (SELECT * FROM {table} WHERE {key} IS NULL)"
     )
 

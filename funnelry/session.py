@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+
+    Used where a plan reads one intermediate result several times (a window
+    pass, then a per-slice summary of it, then a join back): the upstream work
+    runs once, later branches scan the checkpoint, and lineage is cut, so a
+    lost executor costs a re-read instead of a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,10 +27,15 @@ TS_NTZ = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Feed:
-    """A delivered feed: its name, ordered columns and key column."""
+    """A delivered feed: its name, ordered columns and key column.
+
+    ``delivery_identified`` says the feed guarantees that rows with the same
+    key and ``received_at`` are copies of one delivery.
+    """
 
     name: str
     schema: T.StructType
+    delivery_identified: bool = True
 
     @property
     def key(self) -> str:
@@ -87,6 +92,9 @@ CONVERSIONS = Feed(
         ("conversion_type", S), ("revenue", T.DoubleType()), ("plan_name", S),
         ("received_at", TS_NTZ),
     ),
+    # Purchase ids may be missing or re-used, so a key and delivery time do not
+    # identify one delivered row.
+    delivery_identified=False,
 )
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (USERS, SESSIONS, EVENTS, SIGNUPS, CONVERSIONS)}
@@ -154,22 +162,33 @@ def read_feeds(spark: SparkSession, source_dir: str, names=FEED_NAMES) -> dict[s
     return {n: read_feed(spark, source_dir, n) for n in names}
 
 
-def _row_struct(feed: Feed) -> Column:
-    """``(received_at, other columns...)``: ordering by it picks the latest row."""
-    return F.struct(
-        F.col("received_at"), *[F.col(c) for c in feed.columns if c != "received_at"]
-    )
-
-
 def load_latest(df: DataFrame, feed: Feed) -> DataFrame:
-    """Apply the load rule: one row per non-NULL key (latest delivery), NULL-key rows kept."""
-    row = _row_struct(feed)
-    keyed = (
-        df.where(F.col(feed.key).isNotNull())
-        .groupBy(feed.key)
-        .agg(F.max(row).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in feed.columns])
-    )
+    """Apply the load rule: one row per non-NULL key (latest delivery), NULL-key rows kept.
+
+    Where the feed guarantees that a key and ``received_at`` identify one
+    delivery, each column is taken with its own ``max_by(column,
+    received_at)``: rows tied at the latest time are copies, so the columns
+    agree, and separate aggregates let Catalyst drop the columns a query never
+    reads, so the Parquet scan reads only what is used. Otherwise the whole
+    row is picked at once, the largest at the latest time, so a key clash
+    (which :func:`key_clashes` finds and the reload refuses) still yields one
+    real, deterministic row. Either way the aggregation combines map-side, so
+    a key holding a third of the rows is reduced before the shuffle.
+    """
+    rows = df.where(F.col(feed.key).isNotNull()).groupBy(feed.key)
+    if feed.delivery_identified:
+        keyed = rows.agg(
+            *[F.max_by(c, "received_at").alias(c) for c in feed.value_columns
+              if c != "received_at"],
+            F.max("received_at").alias("received_at"),
+        ).select(*feed.columns)
+    else:
+        whole = F.struct(
+            F.col("received_at"), *[F.col(c) for c in feed.value_columns if c != "received_at"]
+        )
+        keyed = rows.agg(F.max(whole).alias("_r")).select(
+            feed.key, *[F.col(f"_r.{c}").alias(c) for c in feed.value_columns]
+        ).select(*feed.columns)
     unkeyed = df.where(F.col(feed.key).isNull()).select(*feed.columns)
     return keyed.unionByName(unkeyed)
 
