@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelry.operators.purchases import not_refund
 from funnelry.operators.sequences import consecutive_pairs, latest_before
 from funnelry.operators.staging import STAGED_FEEDS_SQL
+from funnelry.session import materialize
 
 NO_TOUCH = "(none)"
 LINEAR_WINDOW_DAYS = 30
@@ -86,7 +87,7 @@ def attribution_linear(stg_conversions: DataFrame, stg_sessions: DataFrame) -> D
     purchases are first reduced to one probe per (user, day) carrying their
     revenue and count; only probes take part in the range join.
     """
-    probes = (
+    probes = materialize(
         attributable_purchases(stg_conversions)
         .groupBy("user_id", "_day_end")
         .agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_c"))
@@ -103,7 +104,7 @@ def attribution_linear(stg_conversions: DataFrame, stg_sessions: DataFrame) -> D
         F.to_date("session_start").alias("_d"),
     )
     lo = F.col("_day_end") - F.expr(f"INTERVAL {LINEAR_WINDOW_DAYS} DAYS")
-    touches = (
+    touches = materialize(
         buckets.join(s, ["user_id", "_d"])
         .where((F.col("session_start") >= lo) & (F.col("session_start") < F.col("_day_end")))
         .select("user_id", "_day_end", "session_id", "traffic_source")

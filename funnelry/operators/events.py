@@ -175,8 +175,9 @@ def landing_page_performance(
     stg_sessions: DataFrame, stg_events: DataFrame, stg_users: DataFrame
 ) -> DataFrame:
     """Sessions, users, bounces and signed-up users per landing page path."""
-    s = stg_sessions.select(landing_page_path(F.col("landing_page")).alias("page"), "session_id",
-                            "user_id")
+    # Read three times below (per session, per user, page list): checkpointed once.
+    s = materialize(stg_sessions.select(
+        landing_page_path(F.col("landing_page")).alias("page"), "session_id", "user_id"))
     events_per_session = (
         stg_events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
@@ -257,12 +258,17 @@ def event_sequence_funnel(stg_events: DataFrame) -> DataFrame:
 
     Step k is reached at the earliest step-k event at or after the time step
     k-1 was reached. Each step is one join and one per-user aggregation over
-    that step's events only.
+    that step's events only. The funnel events and each step's per-user
+    result are checkpointed, so every step runs once instead of being
+    re-derived inside each later step.
     """
-    ev = stg_events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id", "event_name", "event_time"
+    ev = materialize(
+        stg_events.where(
+            F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+            & F.col("event_name").isin(*FUNNEL_STEPS)
+        ).select("user_id", "event_name", "event_time")
     )
-    reached = (
+    reached = materialize(
         ev.where(F.col("event_name") == FUNNEL_STEPS[0])
         .groupBy("user_id")
         .agg(F.min("event_time").alias("t"))
@@ -272,7 +278,7 @@ def event_sequence_funnel(stg_events: DataFrame) -> DataFrame:
         step_events = ev.where(F.col("event_name") == name).select(
             "user_id", F.col("event_time").alias("et")
         )
-        reached = (
+        reached = materialize(
             step_events.join(reached, "user_id")
             .where(F.col("et") >= F.col("t"))
             .groupBy("user_id")

@@ -9,6 +9,7 @@ outputs of one job share the same plan fragments.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,51 @@ from funnelry.sources import feeds as feedmod
 from funnelry.sources.warehouse import MART, RAW, STAGING, Warehouse
 
 
+class LazyTables(Mapping):
+    """Feed name -> raw table, each opened on first access by ``open(name)``.
+
+    Opening a Parquet table infers its schema with a small Spark job, so a
+    query that reads three feeds should not pay for five.
+    """
+
+    def __init__(self, open_table):
+        self._open = open_table
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in feedmod.FEEDS:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
+
+    def __iter__(self):
+        return iter(feedmod.FEED_NAMES)
+
+    def __len__(self) -> int:
+        return len(feedmod.FEED_NAMES)
+
+
 class Layers:
     """Raw, staging and mart DataFrames derived from five loaded raw tables."""
 
-    def __init__(self, raw: dict[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
 
     # -- constructors -------------------------------------------------
     @classmethod
     def from_feeds(cls, spark: SparkSession, source_dir: str) -> Layers:
-        """Raw tables as the reload job would load them from ``source_dir``."""
+        """Raw tables as the reload job would load them from ``source_dir``.
+
+        Feeds are opened on first use, so a query touches only the feeds it reads.
+        """
         use_utc(spark)
-        delivered = feedmod.read_feeds(spark, source_dir)
-        return cls(feedmod.load_all(delivered))
+
+        def load(name: str) -> DataFrame:
+            delivered = feedmod.read_feed(spark, source_dir, name)
+            return feedmod.load_latest(delivered, feedmod.FEEDS[name])
+
+        return cls(LazyTables(load))
 
     @classmethod
     def from_warehouse(cls, wh: Warehouse) -> Layers:
@@ -110,7 +143,7 @@ class StoredLayers(Layers):
     """Layers read from a warehouse: stored tables where they exist, else derived."""
 
     def __init__(self, wh: Warehouse):
-        super().__init__({n: wh.read(RAW, n) for n in feedmod.FEED_NAMES})
+        super().__init__(LazyTables(lambda n: wh.read(RAW, n)))
         self.wh = wh
 
     def _stored(self, layer: str, name: str, build):
