@@ -36,14 +36,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the session's checkpoint folder if it has none yet.
 

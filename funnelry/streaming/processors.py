@@ -38,6 +38,7 @@ from funnelry.streaming.exact import (
     WATERMARK_DELAY_SECONDS,
     stage_level,
     staged_event_rows,
+    with_watermark,
     user_stage_progress_from_levels,
 )
 
@@ -66,18 +67,18 @@ def run_to_end(stream: DataFrame, processor, checkpoint: str) -> StreamingQuery:
     return q
 
 
-def _watermarked(rows: DataFrame, prior_max, delay_seconds: int) -> DataFrame:
-    """Rows with ``_wm``, their exact watermark, inside one micro-batch."""
-    per_r = rows.groupBy("received_at").agg(F.max("event_time").alias("_mt"))
-    # Distinct delivery times of one micro-batch: bounded by the trigger size.
-    w = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_mt").over(w)
-    if prior_max is not None:
-        prior = F.greatest(prior, F.lit(prior_max).cast("timestamp"))
-    marks = per_r.select(
-        "received_at", (prior - F.make_interval(secs=F.lit(delay_seconds))).alias("_wm")
-    )
-    return rows.join(marks, "received_at")
+def _watermarked(rows: DataFrame, prior_max: str | None, delay_seconds: int) -> DataFrame:
+    """Rows with ``_wm``, their exact watermark, inside one micro-batch.
+
+    Earlier deliveries of the same batch count through the day-sliced
+    summary of :func:`funnelry.streaming.exact.with_watermark`; earlier
+    batches count through the stored high-water mark ``prior_max``.
+    """
+    marked = with_watermark(rows, "event_time", delay_seconds)
+    if prior_max is None:
+        return marked
+    carried = F.lit(prior_max).cast("timestamp") - F.make_interval(secs=F.lit(delay_seconds))
+    return marked.withColumn("_wm", F.greatest(F.col("_wm"), carried))
 
 
 def _batch_max(rows: DataFrame, col: str, prior_max: str | None) -> str | None:
