@@ -119,18 +119,25 @@ _SQL_ISO = (
 )
 
 
-def sql_date(col: str) -> str:
+def _sql_utc(col: str) -> str:
+    """ISO text -> naive UTC timestamp, read as UTC whatever DuckDB's TimeZone setting."""
+    zoned = (
+        f"CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {col} "
+        f"WHEN length({col}) = 10 THEN {col} || ' 00:00:00+00:00' "
+        f"ELSE {col} || '+00:00' END"
+    )
     return (
-        f"CAST(CASE WHEN regexp_full_match({col}, {_SQL_ISO}) "
-        f"THEN timezone('UTC', try_cast({col} AS TIMESTAMPTZ)) END AS DATE)"
+        f"CASE WHEN regexp_full_match({col}, {_SQL_ISO}) "
+        f"THEN timezone('UTC', try_cast({zoned} AS TIMESTAMPTZ)) END"
     )
 
 
+def sql_date(col: str) -> str:
+    return f"CAST({_sql_utc(col)} AS DATE)"
+
+
 def sql_timestamp(col: str) -> str:
-    return (
-        f"date_trunc('second', CASE WHEN regexp_full_match({col}, {_SQL_ISO}) "
-        f"THEN timezone('UTC', try_cast({col} AS TIMESTAMPTZ)) END)"
-    )
+    return f"date_trunc('second', {_sql_utc(col)})"
 
 
 def sql_trim(col: str) -> str:
