@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelry.functions.dates import month_text
-from funnelry.functions.numbers import pct, to_pence
+from funnelry.functions.numbers import money_ratio, pct, to_pence
 from funnelry.operators.marts import sql_pct
 from funnelry.operators.purchases import not_refund
 from funnelry.operators.segments import USER_FUNNEL_BASE_SQL_CTE
@@ -419,3 +419,98 @@ SELECT CAST((CASE WHEN GROUPING(acquisition_channel) = 0 THEN 1 ELSE 0 END)
        CAST(sum(pence) AS BIGINT) / CAST(100 AS DOUBLE) AS revenue
 FROM base GROUP BY CUBE (acquisition_channel, country, device_type)
 """
+
+
+LTV_MONTHS = 12
+
+
+def channel_cohort_ltv(stg_users: DataFrame, stg_conversions: DataFrame) -> DataFrame:
+    """Cumulative revenue per user of each first-seen cohort and channel, by months since.
+
+    A user (non-NULL id and first-seen date) belongs to the month of their
+    earliest first-seen date and to the channel of that row (the smallest
+    channel on a tie). Purchases (refunds included, negative) count in the
+    calendar month offset from the cohort month; purchases before it are
+    ignored. One row per (cohort_month, acquisition_channel, month_offset)
+    for offsets 0..12: cohort_users, cumulative_revenue up to that offset and
+    revenue_per_user (cumulative revenue over cohort users, half-up to pence).
+    Purchases are summed per (user, offset) before they meet the cohort rows.
+    """
+    users = (
+        stg_users.where(F.col("user_id").isNotNull() & F.col("first_seen_date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.struct("first_seen_date", "acquisition_channel")).alias("f"))
+        .select("user_id", _month_index(F.col("f.first_seen_date")).alias("cm"),
+                F.col("f.acquisition_channel").alias("acquisition_channel"))
+    )
+    spend = (
+        stg_conversions.where(
+            F.col("user_id").isNotNull() & F.col("conversion_date").isNotNull()
+            & F.col("revenue").isNotNull()
+        )
+        .groupBy("user_id", _month_index(F.col("conversion_date")).alias("pm"))
+        .agg(F.sum(to_pence(F.col("revenue"))).alias("p"))
+    )
+    keys = ["cm", "acquisition_channel"]
+    per_offset = (
+        spend.join(users, "user_id")
+        .where((F.col("pm") >= F.col("cm")) & (F.col("pm") - F.col("cm") <= LTV_MONTHS))
+        .groupBy(*keys, (F.col("pm") - F.col("cm")).alias("k"))
+        .agg(F.sum("p").alias("p"))
+    )
+    grid = (
+        users.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(LTV_MONTHS))))
+    )
+    # Rows are (cohort, channel, offset): at most 13 per cohort and channel.
+    w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    o = per_offset.select(F.col("cm").alias("_cm"), F.col("acquisition_channel").alias("_ch"),
+                          F.col("k").alias("_k"), "p")
+    # A NULL channel is a group of its own, so it must match NULL-safely.
+    cond = (
+        (grid["cm"] == o["_cm"]) & grid["acquisition_channel"].eqNullSafe(o["_ch"])
+        & (grid["k"] == o["_k"])
+    )
+    out = grid.join(o, cond, "left").withColumn(
+        "cum", F.sum(F.coalesce(F.col("p"), F.lit(0))).over(w)
+    )
+    month = F.format_string(
+        "%04d-%02d", (F.col("cm") / 12).cast("int"), (F.col("cm") % 12 + 1).cast("int")
+    )
+    revenue = F.col("cum").cast("long") / 100.0
+    return out.select(
+        month.alias("cohort_month"),
+        "acquisition_channel",
+        F.col("k").cast("int").alias("month_offset"),
+        F.col("n").cast("long").alias("cohort_users"),
+        revenue.alias("cumulative_revenue"),
+        money_ratio(revenue, F.col("n")).alias("revenue_per_user"),
+    )
+
+
+CHANNEL_COHORT_LTV_SQL = STAGED_FEEDS_SQL + f""",
+u AS (SELECT user_id, arg_min(acquisition_channel, (first_seen_date, acquisition_channel))
+               AS acquisition_channel,
+             year(min(first_seen_date)) * 12 + month(min(first_seen_date)) - 1 AS cm
+      FROM stg_users WHERE user_id IS NOT NULL AND first_seen_date IS NOT NULL GROUP BY 1),
+s AS (SELECT user_id, year(conversion_date) * 12 + month(conversion_date) - 1 AS pm,
+             CAST(sum(revenue * 100) AS BIGINT) AS p
+      FROM stg_conversions
+      WHERE user_id IS NOT NULL AND conversion_date IS NOT NULL AND revenue IS NOT NULL
+      GROUP BY 1, 2),
+o AS (SELECT u.cm, u.acquisition_channel, s.pm - u.cm AS k, sum(s.p) AS p
+      FROM s JOIN u USING (user_id) WHERE s.pm >= u.cm AND s.pm - u.cm <= {LTV_MONTHS}
+      GROUP BY 1, 2, 3),
+g AS (SELECT cm, acquisition_channel, count(*) AS n, unnest(range(0, {LTV_MONTHS} + 1)) AS k
+      FROM u GROUP BY 1, 2),
+c AS (SELECT g.cm, g.acquisition_channel, g.k, g.n,
+             CAST(sum(coalesce(o.p, 0)) OVER (PARTITION BY g.cm, g.acquisition_channel
+                                               ORDER BY g.k) AS BIGINT) AS cum
+      FROM g LEFT JOIN o ON g.cm = o.cm AND g.acquisition_channel IS NOT DISTINCT FROM
+                            o.acquisition_channel AND g.k = o.k)
+SELECT printf('%04d-%02d', cm // 12, cm % 12 + 1) AS cohort_month, acquisition_channel,
+       CAST(k AS INTEGER) AS month_offset, CAST(n AS BIGINT) AS cohort_users,
+       cum / CAST(100 AS DOUBLE) AS cumulative_revenue,
+       sign(cum) * ((2 * abs(cum) + n) // (2 * n)) / CAST(100 AS DOUBLE) AS revenue_per_user
+FROM c
+"""

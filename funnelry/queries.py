@@ -280,6 +280,11 @@ def conversion_window_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.conversion_window_funnel(lay.stg_users, lay.stg_conversions)
 
 
+def channel_cohort_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.channel_cohort_ltv(lay.stg_users, lay.stg_conversions)
+
+
 def stage_lag_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
     return cohorts.stage_lag_by_channel(lay.user_funnel_base, lay.stg_conversions)
