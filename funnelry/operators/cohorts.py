@@ -514,3 +514,76 @@ SELECT printf('%04d-%02d', cm // 12, cm % 12 + 1) AS cohort_month, acquisition_c
        sign(cum) * ((2 * abs(cum) + n) // (2 * n)) / CAST(100 AS DOUBLE) AS revenue_per_user
 FROM c
 """
+
+
+ACTIVATION_WINDOW_AFTER_SIGNUP_DAYS = 14
+
+
+def activation_time_to_value(stg_signups: DataFrame, stg_users: DataFrame) -> DataFrame:
+    """Per signup method: how fast completed signups reach activation.
+
+    A user's method is that of their earliest completed signup attempt (by
+    date, then attempt id); their activation is the earliest activation date
+    on their user rows. One row per method: users; activated_14d, users
+    activated 0 to 14 days after that signup; activated_14d_pct (half-up);
+    median_days_to_activate, the lower median of the non-negative lags.
+    """
+    firsts = (
+        stg_signups.where(
+            (F.col("signup_status") == "completed") & F.col("user_id").isNotNull()
+            & F.col("signup_date").isNotNull()
+        )
+        .groupBy("user_id")
+        .agg(F.min(F.struct("signup_date", "signup_id", "signup_method")).alias("f"))
+        .select("user_id", F.col("f.signup_date").alias("sd"),
+                F.col("f.signup_method").alias("signup_method"))
+    )
+    acts = (
+        stg_users.where(F.col("user_id").isNotNull() & F.col("activation_date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("activation_date").alias("ad"))
+    )
+    lags = firsts.join(acts, "user_id", "left").select(
+        "signup_method", F.datediff("ad", "sd").alias("lag")
+    )
+    within = (F.col("lag") >= 0) & (F.col("lag") <= ACTIVATION_WINDOW_AFTER_SIGNUP_DAYS)
+    totals = lags.groupBy("signup_method").agg(
+        F.count(F.lit(1)).alias("users"), F.count(F.when(within, 1)).alias("a")
+    )
+    counts = lags.where(F.col("lag") >= 0).groupBy("signup_method", "lag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    med = _lower_percentile(counts, ["signup_method"], "lag", 1, 2)
+    o = med.select(F.col("signup_method").alias("_m"), F.col("v"))
+    # A NULL method is a group of its own, so it must match NULL-safely.
+    out = totals.join(o, totals["signup_method"].eqNullSafe(o["_m"]), "left")
+    return out.select(
+        "signup_method",
+        F.col("users").cast("long").alias("users"),
+        F.col("a").cast("long").alias("activated_14d"),
+        pct(F.col("a"), F.col("users")).alias("activated_14d_pct"),
+        F.col("v").cast("long").alias("median_days_to_activate"),
+    )
+
+
+ACTIVATION_TIME_TO_VALUE_SQL = STAGED_FEEDS_SQL + f""",
+f AS (SELECT user_id, arg_min(signup_date, (signup_date, signup_id, signup_method)) AS sd,
+             arg_min(signup_method, (signup_date, signup_id, signup_method)) AS signup_method
+      FROM stg_signups
+      WHERE signup_status = 'completed' AND user_id IS NOT NULL AND signup_date IS NOT NULL
+      GROUP BY 1),
+a AS (SELECT user_id, min(activation_date) AS ad FROM stg_users
+      WHERE user_id IS NOT NULL AND activation_date IS NOT NULL GROUP BY 1),
+l AS (SELECT f.signup_method, a.ad - f.sd AS lag FROM f LEFT JOIN a USING (user_id)),
+t AS (SELECT signup_method, count(*) AS users,
+             count(*) FILTER (WHERE lag BETWEEN 0 AND {ACTIVATION_WINDOW_AFTER_SIGNUP_DAYS}) AS a
+      FROM l GROUP BY 1),
+r AS (SELECT signup_method, lag, row_number() OVER (PARTITION BY signup_method ORDER BY lag) rn,
+             count(*) OVER (PARTITION BY signup_method) AS n
+      FROM l WHERE lag >= 0),
+m AS (SELECT signup_method, min(lag) FILTER (WHERE rn * 2 >= n) AS v FROM r GROUP BY 1)
+SELECT t.signup_method, CAST(t.users AS BIGINT) AS users, CAST(t.a AS BIGINT) AS activated_14d,
+       {sql_pct('t.a', 't.users')} AS activated_14d_pct,
+       CAST(m.v AS BIGINT) AS median_days_to_activate
+FROM t LEFT JOIN m ON t.signup_method IS NOT DISTINCT FROM m.signup_method
+"""

@@ -285,6 +285,11 @@ def channel_cohort_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.channel_cohort_ltv(lay.stg_users, lay.stg_conversions)
 
 
+def activation_time_to_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return cohorts.activation_time_to_value(lay.stg_signups, lay.stg_users)
+
+
 def stage_lag_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
     return cohorts.stage_lag_by_channel(lay.user_funnel_base, lay.stg_conversions)

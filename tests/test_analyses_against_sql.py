@@ -15,6 +15,7 @@ CASES = [
     (queries.conversion_window_funnel, cohorts.CONVERSION_WINDOW_FUNNEL_SQL),
     (queries.stage_lag_by_channel, cohorts.STAGE_LAG_BY_CHANNEL_SQL),
     (queries.channel_cohort_ltv, cohorts.CHANNEL_COHORT_LTV_SQL),
+    (queries.activation_time_to_value, cohorts.ACTIVATION_TIME_TO_VALUE_SQL),
     (queries.retention_after_conversion, cohorts.RETENTION_AFTER_CONVERSION_SQL),
     (queries.cohort_activity_retention, cohorts.COHORT_ACTIVITY_RETENTION_SQL),
     (queries.signup_attempt_summary, cohorts.SIGNUP_ATTEMPT_SUMMARY_SQL),
