@@ -88,7 +88,7 @@ def revenue_reconciliation(sources: list[tuple[str, DataFrame, str]]) -> DataFra
     """Revenue totals of several reports side by side, each against the first.
 
     ``sources`` is a list of (name, DataFrame, revenue column); the first is
-    the reference total (staged purchases). Every input is reduced to one row
+    the baseline total (staged purchases). Every input is reduced to one row
     before the union, so the final window sees one row per source.
     """
     parts = None
