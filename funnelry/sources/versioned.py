@@ -21,41 +21,55 @@ from funnelry.sources.warehouse import Warehouse
 class VersionedTable:
     """A table stored as immutable, numbered versions under one folder.
 
-    Version ``n`` lives in ``data/v=n``; it counts as committed once a
-    one-row marker has been written to ``commits/v=n`` after the data.
+    Version ``n`` is written to a fresh attempt folder ``data/v=n/a=<id>``
+    and counts once its commit marker (``commits/v=n``, naming the attempt,
+    written after the data) exists. An interrupted attempt is never read and
+    the next run writes the same version number to a new attempt folder. One
+    writer per table at a time.
     """
 
     def __init__(self, wh: Warehouse, layer: str, name: str):
         self.spark = wh.spark
         self.base = wh.path(layer, name)
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending (one marker row per version)."""
+    def _commits(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(f"{self.base}/commits").select("v").collect()
+            return self.spark.read.parquet(f"{self.base}/commits")
         except AnalysisException:
+            return None
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending (one marker row per version)."""
+        c = self._commits()
+        if c is None:
             return []
-        return sorted({int(r.v) for r in rows})
+        return sorted({int(r.v) for r in c.select("v").collect()})
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
+    def _marker(self, version: int):
+        rows = self.spark.read.parquet(f"{self.base}/commits/v={version}").collect()
+        return rows[0]
+
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/data/v={version}")
+        attempt = self._marker(version)["attempt"]
+        return self.spark.read.parquet(f"{self.base}/data/v={version}/a={attempt}")
 
     def write_new(self, df: DataFrame, tag: int | None = None, note: str | None = None) -> int:
-        """Write ``df`` as a new committed version above every existing one.
+        """Write ``df`` as the next committed version; returns its number.
 
         ``tag`` (e.g. a micro-batch id) and a small ``note`` (e.g. a stream's
         high-water mark) are stored in the commit marker, so they commit
         together with the data.
         """
-        version = max([0, *self._all_folders()]) + 1
-        df.write.mode("errorifexists").parquet(f"{self.base}/data/v={version}")
+        version = (self.latest_version() or 0) + 1
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.base}/data/v={version}/a={attempt}")
         self.spark.createDataFrame(
-            [(version, tag, note)], "committed int, tag long, note string"
-        ).write.mode("errorifexists").parquet(f"{self.base}/commits/v={version}")
+            [(attempt, tag, note)], "attempt string, tag long, note string"
+        ).coalesce(1).write.mode("append").parquet(f"{self.base}/commits/v={version}")
         return version
 
     def latest_commit(self):
@@ -63,22 +77,9 @@ class VersionedTable:
         v = self.latest_version()
         if v is None:
             return None
-        row = self.spark.read.parquet(f"{self.base}/commits/v={v}").collect()[0]
+        row = self._marker(v)
         return v, row["tag"], row["note"]
 
-    def _all_folders(self) -> list[int]:
-        """Version numbers of every data folder, committed or not (never reused)."""
-        try:
-            files = self.spark.read.format("binaryFile").option(
-                "recursiveFileLookup", "true"
-            ).load(f"{self.base}/data")
-            rows = files.select(
-                F.regexp_extract("path", r"/v=([0-9]+)/", 1).alias("v")
-            ).distinct().collect()
-        except AnalysisException:
-            return []
-        return [int(r.v) for r in rows if r.v]
-
 
 class AppendLog:
     """Append-only table: each append is one committed part tagged by a batch id.

@@ -124,7 +124,8 @@ def test_versioned_table_ignores_uncommitted_data(spark):
     t = incremental.VersionedTable(wh, "x", "t")
     v1 = t.write_new(spark.range(3))
     # An interrupted write: data without a commit marker is never read.
-    spark.range(10).write.parquet(os.path.join(t.base, "data", f"v={v1 + 1}"))
-    assert t.latest_version() == v1
-    v3 = t.write_new(spark.range(5))
-    assert v3 == v1 + 2 and t.read(t.latest_version()).count() == 5
+    spark.range(10).write.parquet(os.path.join(t.base, "data", f"v={v1 + 1}", "a=stale"))
+    assert t.latest_version() == v1 and t.read(v1).count() == 3
+    v2 = t.write_new(spark.range(5), tag=7, note="n")
+    assert v2 == v1 + 1 and t.read(t.latest_version()).count() == 5
+    assert t.latest_commit() == (v2, 7, "n")
