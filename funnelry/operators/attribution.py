@@ -135,7 +135,7 @@ def markov_transition_counts(stg_conversions: DataFrame, stg_sessions: DataFrame
 
     Buyers' paths end at their first purchase day with 'conversion', other
     users' paths end with 'null'. Consecutive sessions are paired per user
-    within (user, month) slices, so no user's whole history is sorted at once.
+    within (user, day) slices, so no user's whole history is sorted at once.
     """
     first_buy = (
         stg_conversions.where(
@@ -160,7 +160,7 @@ def markov_transition_counts(stg_conversions: DataFrame, stg_sessions: DataFrame
     )
     pairs = consecutive_pairs(
         s.withColumn("_sid", F.coalesce("session_id", F.lit(""))),
-        "user_id", F.date_format("session_start", "yyyy-MM"),
+        "user_id", F.to_date("session_start"),
         ["session_start", "_sid"], "traffic_source",
     ).select(F.col("from_value").alias("from_state"), F.col("to_value").alias("to_state"))
     starts = ends.select(F.lit(START).alias("from_state"), F.col("_first").alias("to_state"))

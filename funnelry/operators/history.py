@@ -57,18 +57,18 @@ def user_record_history(raw_users: DataFrame) -> DataFrame:
 
     Deliveries are ordered by ``received_at`` then by the staged values; a
     version starts where the six values change (NULLs equal). Ordering runs
-    within (user, delivery month) slices, see :func:`with_neighbours`.
+    within (user, delivery day) slices, see :func:`with_neighbours`.
     """
     d = _staged_deliveries(raw_users).select("user_id", *VALUE_COLUMNS, "received_at")
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     order = [F.col("received_at"), *[F.col(c) for c in VALUE_COLUMNS]]
-    month = F.date_format("received_at", "yyyy-MM")
-    marked = with_neighbours(d, "user_id", month, order, values)
+    day = F.to_date("received_at")
+    marked = with_neighbours(d, "user_id", day, order, values)
     starts = marked.where(~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(values)).select(
         "user_id", *VALUE_COLUMNS, F.col("received_at").alias("valid_from")
     )
     nxt = with_neighbours(
-        starts, "user_id", F.date_format("valid_from", "yyyy-MM"),
+        starts, "user_id", F.to_date("valid_from"),
         [F.col("valid_from"), *[F.col(c) for c in VALUE_COLUMNS]], F.col("valid_from"),
     )
     return nxt.select(

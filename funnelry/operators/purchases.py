@@ -60,7 +60,7 @@ def plan_switch_transitions(stg_conversions: DataFrame) -> DataFrame:
     pairs = consecutive_pairs(
         p,
         "user_id",
-        month_text(F.col("conversion_date")),
+        F.col("conversion_date"),
         ["conversion_date", "_id_null", "_id", "plan_name"],
         "plan_name",
     )

@@ -22,7 +22,7 @@ def consecutive_pairs(
 
     Rows are ordered by ``order`` (ascending, NULLs first, fully deterministic
     order columns expected) within a key; ``slice_col`` must be non-decreasing
-    in that order (e.g. the month of the first order column). One window pass
+    in that order (e.g. the day of the first order column). One window pass
     over (key, slice) pairs rows inside a slice and marks each slice's first
     and last row; it is checkpointed because the slice stitching reads it again.
     """
@@ -41,7 +41,7 @@ def consecutive_pairs(
         F.max(F.when(F.col("_has_next").isNull(), F.struct(F.col(value).alias("v")))).alias(
             "_last"),
     )
-    # One row per (key, active slice).
+    # One row per (key, active slice): days, so at most a few thousand per key.
     sw = Window.partitionBy(key).orderBy("_slice")
     across = (
         ends.withColumn("_prev_last", F.lag("_last").over(sw))
@@ -61,17 +61,19 @@ def latest_before(
     mark_time: str,
     mark_tiebreak: str,
     mark_value: str,
-    slice_fmt: str = "yyyy-MM",
+    slice_fmt: str = "yyyy-MM-dd",
 ) -> DataFrame:
     """As-of lookup: for each probe row, the value of its key's latest earlier mark.
 
     A mark qualifies when ``mark_time < probe_time``; among marks at the same
     latest time the one with the largest ``mark_tiebreak`` wins. Returns the
     probe rows plus ``asof_value`` (NULL when no mark qualifies) and
-    ``asof_found``. Probes and marks are ordered together within
-    (key, month slice); a probe without an earlier mark in its own slice takes
-    the latest mark of the key's earlier slices from a per-slice summary.
+    ``asof_found``. Marks of keys without probes are dropped first (a
+    semi-join). Probes and marks are ordered together within (key, day slice);
+    a probe without an earlier mark in its own slice takes the latest mark of
+    the key's earlier slices from a per-slice summary.
     """
+    marks = marks.join(probes.select(key).distinct(), key, "left_semi")
     mark = F.struct(
         F.col(mark_time).alias("t"),
         F.col(mark_tiebreak).cast("string").alias("tb"),
