@@ -157,6 +157,11 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return bind_by_name(df, feed)
 
 
+def read_csv_feeds(spark: SparkSession, folder: str, names=FEED_NAMES) -> dict[str, DataFrame]:
+    """Read the named feeds delivered as CSV (``<folder>/<name>.csv``, a file or a folder)."""
+    return {n: read_csv_feed(spark, os.path.join(folder, f"{n}.csv"), n) for n in names}
+
+
 def read_feeds(spark: SparkSession, source_dir: str, names=FEED_NAMES) -> dict[str, DataFrame]:
     """Read the named feeds from one folder."""
     return {n: read_feed(spark, source_dir, n) for n in names}

@@ -7,6 +7,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
 from funnelry import queries
@@ -83,3 +84,23 @@ def test_csv_feed_binds_by_name_and_keeps_text(spark):
         f.write("user_id,received_at\nu1,2024-01-01 00:00:00\n")
     with pytest.raises(feeds.FeedError):
         feeds.read_csv_feed(spark, missing, "raw_users")
+
+
+def test_csv_round_trip_loads_the_same_raw_tables(spark):
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="funnelry-csvfeeds-")
+    delivered = feeds.read_feeds(spark, src)
+    for name, df in delivered.items():
+        # Spark's CSV writer trims text by default; a delivered feed keeps it.
+        (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, f"{name}.csv")))
+    from_csv = feeds.read_csv_feeds(spark, folder)
+    for name in feeds.FEED_NAMES:
+        # A CSV field cannot tell empty from missing: the CSV rule reads both as NULL.
+        as_csv = delivered[name].select(*[
+            F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+            for c, t in delivered[name].dtypes
+        ])
+        a = feeds.load_latest(as_csv, feeds.FEEDS[name])
+        b = feeds.load_latest(from_csv[name], feeds.FEEDS[name])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
