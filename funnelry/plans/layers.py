@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelry.operators import marts, segments, staging
-from funnelry.session import use_utc
+from funnelry.session import materialize, use_utc
 from funnelry.sources import feeds as feedmod
 from funnelry.sources.warehouse import MART, RAW, STAGING, Warehouse
 
@@ -53,16 +53,19 @@ class Layers:
 
     # -- constructors -------------------------------------------------
     @classmethod
-    def from_feeds(cls, spark: SparkSession, source_dir: str) -> Layers:
+    def from_feeds(cls, spark: SparkSession, source_dir: str, shared: bool = False) -> Layers:
         """Raw tables as the reload job would load them from ``source_dir``.
 
-        Feeds are opened on first use, so a query touches only the feeds it reads.
+        Feeds are opened on first use, so a query touches only the feeds it
+        reads. With ``shared``, each loaded table is checkpointed once, for
+        outputs that read the same feed in many branches.
         """
         use_utc(spark)
 
         def load(name: str) -> DataFrame:
             delivered = feedmod.read_feed(spark, source_dir, name)
-            return feedmod.load_latest(delivered, feedmod.FEEDS[name])
+            loaded = feedmod.load_latest(delivered, feedmod.FEEDS[name])
+            return materialize(loaded) if shared else loaded
 
         return cls(LazyTables(load))
 

@@ -26,13 +26,19 @@ from funnelry.operators import (
 )
 from funnelry.plans import incremental, jobs
 from funnelry.plans.layers import STAGING_TABLES, Layers
-from funnelry.session import use_utc
+from funnelry.session import materialize, use_utc
 from funnelry.sources import feeds
 from funnelry.sources.warehouse import Warehouse
 
 
-def _layers(spark: SparkSession, source_dir: str) -> Layers:
-    return Layers.from_feeds(spark, source_dir)
+def _layers(spark: SparkSession, source_dir: str, shared: bool = False) -> Layers:
+    """Layers over the feeds; ``shared`` checkpoints loaded feeds read in many branches."""
+    return Layers.from_feeds(spark, source_dir, shared)
+
+
+def _shared_segment(spark: SparkSession, source_dir: str):
+    """The default segment, checkpointed once for reports built from several summaries."""
+    return materialize(segments.segment_filter(_layers(spark, source_dir, True).user_funnel_base))
 
 
 # -- staging ----------------------------------------------------------------
@@ -166,7 +172,7 @@ def segment_user_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports ----------------------------------------------------------------
 def report_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    seg = segment_filter(spark, source_dir)
+    seg = _shared_segment(spark, source_dir)
     return reports.report_series(
         segments.segment_monthly_funnel(seg),
         segments.segment_channel_summary(seg),
@@ -180,7 +186,7 @@ def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    seg = segment_filter(spark, source_dir)
+    seg = _shared_segment(spark, source_dir)
     channels = segments.segment_channel_summary(seg)
     monthly = segments.segment_monthly_funnel(seg)
     plans = segments.segment_plan_summary(seg)
@@ -261,7 +267,7 @@ def monthly_revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir)
+    lay = _layers(spark, source_dir, shared=True)
     return purchases.revenue_reconciliation([
         ("stg_conversions", lay.stg_conversions, "revenue"),
         ("kpi_revenue_by_plan", kpis.kpi_revenue_by_plan(lay.stg_conversions), "total_revenue"),
@@ -291,7 +297,7 @@ def activation_time_to_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_lag_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir)
+    lay = _layers(spark, source_dir, shared=True)
     return cohorts.stage_lag_by_channel(lay.user_funnel_base, lay.stg_conversions)
 
 
@@ -332,12 +338,12 @@ def _staged_all(lay: Layers) -> dict[str, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir)
+    lay = _layers(spark, source_dir, shared=True)
     return quality.check_primary_keys(_delivered_all(spark, source_dir), _staged_all(lay))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(_staged_all(_layers(spark, source_dir)))
+    return quality.check_foreign_keys(_staged_all(_layers(spark, source_dir, shared=True)))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
