@@ -482,3 +482,70 @@ l AS (SELECT 1 AS pos, 'visitor_to_signup' AS stage, total_visitors - total_sign
       FROM h)
 SELECT stage, CAST(lost AS BIGINT) AS users_lost FROM l ORDER BY lost DESC, pos LIMIT 1
 """
+
+
+def channel_conversion_lift(seg: DataFrame) -> DataFrame:
+    """Each channel's conversion rate against the rest of the segment.
+
+    Per channel: users (distinct ids with a row of that channel), converted
+    (their did_convert sum) and conversion_rate_pct; the rest are the rows of
+    every other channel: rest_users (distinct ids with a row of another
+    channel), rest_conversion_rate_pct; lift_pct_points is the difference of
+    the two rates. The rest is derived from totals minus the channel, so no
+    channel is paired with other channels' rows.
+    """
+    per = seg.groupBy("acquisition_channel", "user_id").agg(F.sum("did_convert").alias("c"))
+    per_user = per.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("k"), F.min("acquisition_channel").alias("only")
+    )
+    only = per_user.where(F.col("k") == 1).groupBy(
+        F.col("only").alias("acquisition_channel")
+    ).agg(F.count(F.lit(1)).alias("only_users"))
+    chan = per.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("c").alias("converted")
+    )
+    totals = Window.partitionBy()
+    all_users = per_user.agg(F.count(F.lit(1)).alias("n"))
+    # One row per channel plus one totals row: a tiny table for the window.
+    t = chan.join(only, "acquisition_channel", "left").select(
+        "acquisition_channel", "users", "converted",
+        F.coalesce(F.col("only_users"), F.lit(0)).alias("only_users"),
+        F.lit(None).cast("long").alias("n"), F.lit(False).alias("_total"),
+    ).unionByName(all_users.select(
+        F.lit(None).cast("string").alias("acquisition_channel"),
+        F.lit(0).cast("long").alias("users"), F.lit(0).cast("long").alias("converted"),
+        F.lit(0).cast("long").alias("only_users"), F.col("n"), F.lit(True).alias("_total"),
+    ))
+    t = t.withColumn("_n", F.max("n").over(totals)).withColumn(
+        "_conv", F.sum("converted").over(totals)
+    ).where(~F.col("_total"))
+    rest_users = F.col("_n") - F.col("only_users")
+    rest_conv = F.col("_conv") - F.col("converted")
+    rate = pct(F.col("converted"), F.col("users"))
+    rest_rate = pct(rest_conv, rest_users)
+    return t.select(
+        "acquisition_channel",
+        F.col("users").cast("long").alias("users"),
+        F.col("converted").cast("long").alias("converted"),
+        rate.alias("conversion_rate_pct"),
+        rest_users.cast("long").alias("rest_users"),
+        rest_rate.alias("rest_conversion_rate_pct"),
+        F.round(rate - rest_rate, 2).alias("lift_pct_points"),
+    )
+
+
+CHANNEL_CONVERSION_LIFT_SQL = _BASE + f""",
+ch AS (SELECT DISTINCT acquisition_channel FROM base),
+i AS (SELECT acquisition_channel, count(DISTINCT user_id) AS users, sum(did_convert) AS conv
+      FROM base GROUP BY 1),
+r AS (SELECT ch.acquisition_channel, count(DISTINCT b.user_id) AS ru, sum(b.did_convert) AS rc
+      FROM ch LEFT JOIN base b ON b.acquisition_channel <> ch.acquisition_channel GROUP BY 1),
+x AS (SELECT i.acquisition_channel, CAST(i.users AS BIGINT) AS users,
+             CAST(i.conv AS BIGINT) AS converted, CAST(r.ru AS BIGINT) AS rest_users,
+             CAST(coalesce(r.rc, 0) AS BIGINT) AS rc
+      FROM i JOIN r USING (acquisition_channel))
+SELECT acquisition_channel, users, converted, {sql_pct('converted', 'users')} AS conversion_rate_pct,
+       rest_users, {sql_pct('rc', 'rest_users')} AS rest_conversion_rate_pct,
+       round({sql_pct('converted', 'users')} - {sql_pct('rc', 'rest_users')}, 2) AS lift_pct_points
+FROM x
+"""

@@ -146,6 +146,10 @@ def device_funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.device_funnel_summary(segment_filter(spark, source_dir))
 
 
+def channel_conversion_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.channel_conversion_lift(segment_filter(spark, source_dir))
+
+
 def largest_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.largest_dropoff(segment_headline_kpis(spark, source_dir))
 

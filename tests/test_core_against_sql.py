@@ -42,6 +42,7 @@ SEGMENT_CASES = [
     (queries.segment_country_summary, segments.SEGMENT_COUNTRY_SUMMARY_SQL),
     (queries.segment_plan_summary, segments.SEGMENT_PLAN_SUMMARY_SQL),
     (queries.segment_headline_kpis, segments.SEGMENT_HEADLINE_KPIS_SQL),
+    (queries.channel_conversion_lift, segments.CHANNEL_CONVERSION_LIFT_SQL),
 ]
 
 
