@@ -53,19 +53,20 @@ class Layers:
 
     # -- constructors -------------------------------------------------
     @classmethod
-    def from_feeds(cls, spark: SparkSession, source_dir: str, shared: bool = False) -> Layers:
+    def from_feeds(cls, spark: SparkSession, source_dir: str, shared=()) -> Layers:
         """Raw tables as the reload job would load them from ``source_dir``.
 
         Feeds are opened on first use, so a query touches only the feeds it
-        reads. With ``shared``, each loaded table is checkpointed once, for
-        outputs that read the same feed in many branches.
+        reads. Feeds named in ``shared`` are checkpointed once after loading,
+        for outputs that read the same feed in several branches.
         """
         use_utc(spark)
+        shared = frozenset(shared)
 
         def load(name: str) -> DataFrame:
             delivered = feedmod.read_feed(spark, source_dir, name)
             loaded = feedmod.load_latest(delivered, feedmod.FEEDS[name])
-            return materialize(loaded) if shared else loaded
+            return materialize(loaded) if name in shared else loaded
 
         return cls(LazyTables(load))
 

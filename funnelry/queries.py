@@ -31,14 +31,14 @@ from funnelry.sources import feeds
 from funnelry.sources.warehouse import Warehouse
 
 
-def _layers(spark: SparkSession, source_dir: str, shared: bool = False) -> Layers:
-    """Layers over the feeds; ``shared`` checkpoints loaded feeds read in many branches."""
+def _layers(spark: SparkSession, source_dir: str, shared=()) -> Layers:
+    """Layers over the feeds; feeds in ``shared`` are checkpointed (read in several branches)."""
     return Layers.from_feeds(spark, source_dir, shared)
 
 
 def _shared_segment(spark: SparkSession, source_dir: str):
     """The default segment, checkpointed once for reports built from several summaries."""
-    return materialize(segments.segment_filter(_layers(spark, source_dir, True).user_funnel_base))
+    return materialize(segments.segment_filter(_layers(spark, source_dir).user_funnel_base))
 
 
 # -- staging ----------------------------------------------------------------
@@ -271,7 +271,7 @@ def monthly_revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir, shared=True)
+    lay = _layers(spark, source_dir, shared=("raw_users", "raw_signups", "raw_conversions"))
     return purchases.revenue_reconciliation([
         ("stg_conversions", lay.stg_conversions, "revenue"),
         ("kpi_revenue_by_plan", kpis.kpi_revenue_by_plan(lay.stg_conversions), "total_revenue"),
@@ -301,7 +301,7 @@ def activation_time_to_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_lag_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir, shared=True)
+    lay = _layers(spark, source_dir, shared=("raw_conversions",))
     return cohorts.stage_lag_by_channel(lay.user_funnel_base, lay.stg_conversions)
 
 
@@ -342,12 +342,13 @@ def _staged_all(lay: Layers) -> dict[str, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = _layers(spark, source_dir, shared=True)
+    lay = _layers(spark, source_dir)
     return quality.check_primary_keys(_delivered_all(spark, source_dir), _staged_all(lay))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(_staged_all(_layers(spark, source_dir, shared=True)))
+    lay = _layers(spark, source_dir, shared=("raw_users", "raw_sessions"))
+    return quality.check_foreign_keys(_staged_all(lay))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
