@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import deque
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +25,8 @@ from pyspark.sql import DataFrame
 from funnelry.llm.texts import map_texts
 
 SPACE = "▁"
-#: Words and pairs of pieces that a task remembers at most.
-REMEMBERED = 300_000
+#: Pairs of pieces, and words, that a Python worker remembers at most.
+REMEMBERED, REMEMBERED_WORDS = 300_000, 1_000_000
 #: Positions between two looks for a common boundary.
 LOOK = 64
 
@@ -43,14 +42,16 @@ class Pieces:
         plain = [i for i in every if i not in special and not library.is_byte(i)]
         self.ids = {library.id_to_piece(i): i for i in plain}
         self.order = {library.id_to_piece(i): -library.get_score(i) for i in plain}
-        self.longest = max(map(len, self.ids), default=1)
         self.bytes = [b""] * len(every)
         for piece, i in self.ids.items():
             self.bytes[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         self.stands = lru_cache(REMEMBERED)(self._stands)
-        self.sides = lru_cache(None)(self._sides)
+        self.sides = lru_cache(REMEMBERED)(self._sides)
+        #: Beginnings of pieces, and whether each is a piece that merging can end with.
+        self.known = {p[:n]: False for p in self.ids for n in range(1, len(p))}
+        self.known |= {p: self._sides(p) is not None for p in self.ids}
 
     def _sides(self, piece: str) -> tuple[list, list] | None:
         """How a piece grows from its first and from its last character.
@@ -96,37 +97,46 @@ class Pieces:
 
     def encode_run(self, run: str) -> list[int]:
         """Ids of a run of characters that starts with its space marks, if it has any."""
-        ids, sides, stands, longest = self.ids, self.sides, self.stands, self.longest
+        known, stands, size = self.known, self.stands, len(run)
         out: list[int] = []
         done = 0
         #: For the last positions, by position: the piece that ends there and where it starts.
         ends: dict[int, tuple[str, int]] = {0: ("", -1)}
-        for i in range(1, len(run) + 1):
-            for start in range(max(i - longest, done), i):
-                piece = run[start:i]
-                if start in ends and (piece in ids or start == i - 1):
-                    before = ends[start][0]
-                    if piece not in ids or sides(piece) and (before not in ids or stands(before, piece)):
-                        ends[i] = (piece, start)
-                        break
-            if i % LOOK == 0 or i == len(run):
-                done = self._commit(run, ends, done, i, i == len(run), out)
+        for start in range(size):
+            if start not in ends:
+                continue
+            before = ends[start][0]
+            for end in range(start + 1, size + 1):
+                piece = run[start:end]
+                whole = known.get(piece)
+                if whole is None:
+                    break
+                if whole and end not in ends and (before not in known or stands(before, piece)):
+                    ends[end] = (piece, start)
+            if run[start] not in known:
+                ends[start + 1] = (run[start], start)
+            if start % LOOK == LOOK - 1:
+                done = self._commit(ends, done, [i for i in ends if i > start], out)
+        self._commit(ends, done, [size], out)
         return out
 
-    def _commit(self, run: str, ends: dict, done: int, now: int, last: bool, out: list[int]) -> int:
-        """Write the ids up to the latest boundary that all surviving paths share."""
-        alive = {now} if last else {i for i in range(max(done, now - self.longest + 1), now + 1) if i in ends}
-        while len(alive) > 1:
-            furthest = max(alive)
-            alive.remove(furthest)
-            alive.add(max(ends[furthest][1], done))
-        boundary = at = alive.pop()
-        found: deque[str] = deque()
+    def _commit(self, ends: dict, done: int, alive: list[int], out: list[int]) -> int:
+        """Write the ids up to the latest boundary that the paths of all ``alive`` positions share."""
+        paths = set(alive)
+        while len(paths) > 1:
+            furthest = max(paths)
+            paths.remove(furthest)
+            paths.add(ends[furthest][1])
+        boundary = at = paths.pop()
+        found = []
         while at > done:
             piece, at = ends[at]
-            found.appendleft(piece)
-        for piece in found:
-            out += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+            found.append(piece)
+        for piece in reversed(found):
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out += [self.byte_ids[b] for b in piece.encode()]
         for i in [i for i in ends if i < boundary]:
             del ends[i]
         return boundary
@@ -143,7 +153,7 @@ class _Runs(dict):
         self.pieces = pieces
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         # A space mark that stands in the text itself has no piece: it is spelled in bytes.
         spelled = [self.pieces.byte_ids[b] for b in SPACE.encode()]
@@ -173,6 +183,13 @@ def encoder(pieces: Pieces):
     return encode
 
 
+@lru_cache(1)
+def _vocabulary(model: bytes):
+    """The pieces of a model and their encoder, made once per Python worker."""
+    pieces = Pieces(model)
+    return pieces, encoder(pieces)
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file at ``path``, by default ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -188,8 +205,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        pieces = Pieces(shared.value)
-        encode = encoder(pieces)
+        pieces, encode = _vocabulary(shared.value)
 
         def work(texts):
             texts = [None if t is None else t.decode() for t in texts]
@@ -207,7 +223,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        pieces = Pieces(shared.value)
+        pieces, _ = _vocabulary(shared.value)
         for batch in batches:
             texts = [None if ids is None else pieces.decode(ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
