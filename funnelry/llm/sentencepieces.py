@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -103,9 +104,9 @@ class Pieces:
         #: For the last positions, by position: the piece that ends there and where it starts.
         ends: dict[int, tuple[str, int]] = {0: ("", -1)}
         for start in range(size):
-            if start not in ends:
+            if (path := ends.get(start)) is None:
                 continue
-            before = ends[start][0]
+            before = path[0]
             for end in range(start + 1, size + 1):
                 piece = run[start:end]
                 whole = known.get(piece)
@@ -147,21 +148,30 @@ class Pieces:
 
 
 class _Runs(dict):
-    """Packed ids by run, worked out when a run is first met."""
+    """Packed ids by run, worked out when a run is first met.
+
+    Where no piece has two neighbouring characters of a run in a row, its ids
+    meet in that boundary, and both sides are remembered on their own.
+    """
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        self.neighbours = {p[i : i + 2] for p in pieces.ids for i in range(len(p) - 1)}
+        self.mark = array("i", [pieces.byte_ids[b] for b in SPACE.encode()]).tobytes()
 
     def __missing__(self, run: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        # A space mark that stands in the text itself has no piece: it is spelled in bytes.
-        spelled = [self.pieces.byte_ids[b] for b in SPACE.encode()]
-        ids: list[int] = []
-        for i, part in enumerate(run.split(SPACE)):
-            ids += (spelled if i else []) + self.pieces.encode_run(part.replace(" ", SPACE))
-        found = np.array(ids, np.int32).tobytes()
-        if len(run) <= 64:
+        if SPACE in run:
+            # A space mark that stands in the text itself has no piece: it is spelled in bytes.
+            return self.mark.join(self[part] if part else b"" for part in run.split(SPACE))
+        marked, near = run.replace(" ", SPACE), self.neighbours
+        cuts = [i for i in range(1, len(run)) if marked[i - 1 : i + 1] not in near]
+        if cuts:
+            found = b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
+        else:
+            found = array("i", self.pieces.encode_run(marked)).tobytes()
+        if len(run) <= LOOK:
             self[run] = found
         return found
 
