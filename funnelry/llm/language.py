@@ -108,9 +108,14 @@ def fit_languages(docs: DataFrame, learn: Column, rows: int = 1000, chars: int =
     documents with the smallest hashed ids are taken. Rows without text or
     language teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    drawn = usable.withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40))
+    # Twice the rows wanted are ranked, so one task ranks no more of a frequent language.
+    shares = usable.groupBy("lang").agg((F.lit(2.0 * rows) / F.count("*")).alias("_share"))
+    order = Window.partitionBy("lang").orderBy("_draw", "doc_id")
     chosen = (
-        docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
+        drawn.join(F.broadcast(shares), "lang")
+        .where("_draw < _share")
         .select("doc_id", "lang", F.row_number().over(order).alias("_n"))
         .where(F.col("_n") <= rows)
         .select("doc_id", F.col("lang").alias("_lang"))
