@@ -39,8 +39,11 @@ def pct_or_zero(num: Column, den: Column) -> Column:
 
 
 def to_money(col: Column) -> Column:
-    """A double amount -> ``decimal(18,2)``, half away from zero on its shortest text."""
-    return col.cast(MONEY_TYPE)
+    """A double amount -> ``decimal(18,2)``, half away from zero on its shortest text.
+
+    An amount that doesn't fit becomes NULL, so that one absurd row stops no job.
+    """
+    return col.try_cast(MONEY_TYPE)
 
 
 def to_pence(col: Column) -> Column:

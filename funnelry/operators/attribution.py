@@ -128,6 +128,8 @@ def attribution_linear(stg_conversions: DataFrame, stg_sessions: DataFrame) -> D
 
 
 START, CONVERSION, NULL_STATE = "start", "conversion", "null"
+#: Set before the name of a traffic source, so that none can be taken for another state.
+SOURCE = "source:"
 
 
 def markov_transition_counts(stg_conversions: DataFrame, stg_sessions: DataFrame) -> DataFrame:
@@ -149,6 +151,7 @@ def markov_transition_counts(stg_conversions: DataFrame, stg_sessions: DataFrame
         F.col("user_id").isNotNull() & F.col("session_start").isNotNull()
         & F.col("traffic_source").isNotNull()
     ).select("user_id", "session_id", "session_start", "traffic_source")
+    s = s.withColumn("traffic_source", F.concat(F.lit(SOURCE), "traffic_source"))
     s = s.join(first_buy, "user_id", "left").where(
         F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))
     )
@@ -210,10 +213,7 @@ def markov_channel_attribution(stg_conversions: DataFrame, stg_sessions: DataFra
     spark = stg_sessions.sparkSession
     rows = markov_transition_counts(stg_conversions, stg_sessions).collect()
     counts = {(r.from_state, r.to_state): int(r.n) for r in rows}
-    sources = sorted(
-        {a for a, _ in counts} | {b for _, b in counts} - {START, CONVERSION, NULL_STATE}
-    )
-    sources = [x for x in sources if x not in (START, CONVERSION, NULL_STATE)]
+    sources = sorted({state for pair in counts for state in pair if state.startswith(SOURCE)})
     schema = "traffic_source string, removal_effect double, attributed_conversions double"
     if not sources:
         return spark.createDataFrame([], schema)
@@ -228,7 +228,8 @@ def markov_channel_attribution(stg_conversions: DataFrame, stg_sessions: DataFra
     }
     total = sum(effects.values())
     out = [
-        (src, eff, conversions * eff / total if total else None) for src, eff in effects.items()
+        (src.removeprefix(SOURCE), eff, conversions * eff / total if total else 0.0)
+        for src, eff in effects.items()
     ]
     return spark.createDataFrame(out, schema)
 

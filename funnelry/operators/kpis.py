@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from funnelry.functions.numbers import mean_money, pct, sum_money
 from funnelry.operators.marts import (
     FCT_CHANNEL_PERFORMANCE_SQL,
-    FCT_CONVERSION_COHORTS_SQL,
-    FCT_FUNNEL_MONTHLY_SQL,
     ROLLUP_SQL_CTE,
     sql_pct,
 )
@@ -125,14 +123,7 @@ GROUP BY plan_name
 ORDER BY total_revenue DESC NULLS LAST, plan_name ASC NULLS FIRST
 """
 
-KPI_MONTHLY_FUNNEL_SQL = (
-    FCT_FUNNEL_MONTHLY_SQL.rstrip() + "\nORDER BY funnel_month ASC NULLS FIRST\n"
-)
 KPI_CHANNEL_PERFORMANCE_SQL = (
     FCT_CHANNEL_PERFORMANCE_SQL.rstrip()
     + "\nORDER BY total_revenue DESC NULLS LAST, acquisition_channel ASC NULLS FIRST\n"
 )
-KPI_COHORT_PERFORMANCE_SQL = (
-    FCT_CONVERSION_COHORTS_SQL.rstrip()
-    + "\nORDER BY cohort_month ASC NULLS FIRST, acquisition_channel ASC NULLS FIRST\n"
-)

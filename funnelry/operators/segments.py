@@ -220,6 +220,31 @@ def segment_plan_summary(seg: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc(), F.col("plan_name").asc())
 
 
+#: Rates of a comparison: the share of the first total in the second.
+COMPARED_RATES = {
+    "signup_rate_pct": ("total_signups", "total_visitors"),
+    "activation_rate_pct": ("total_activations", "total_visitors"),
+    "signup_to_conversion_rate_pct": ("total_converted_users", "total_signups"),
+    "activation_to_conversion_rate_pct": ("total_converted_users", "total_activations"),
+}
+
+
+def segment_comparison(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Every headline figure and stage rate of two segments, and B minus A.
+
+    One row per metric; a rate without a base is NULL, and so is its difference.
+    """
+
+    def figures(seg: DataFrame, name: str) -> DataFrame:
+        head = segment_headline_kpis(seg)
+        rates = {k: pct(F.col(part), F.col(whole)) for k, (part, whole) in COMPARED_RATES.items()}
+        wide = head.select(*(F.col(c).cast("double").alias(c) for c in head.columns), *(r.alias(k) for k, r in rates.items()))
+        return wide.unpivot([], wide.columns, "metric", name)
+
+    both = figures(a, "segment_a").join(figures(b, "segment_b"), "metric")
+    return both.withColumn("difference", F.round(F.col("segment_b") - F.col("segment_a"), 2))
+
+
 def segment_headline_kpis(seg: DataFrame) -> DataFrame:
     """One row of segment totals; an empty segment gives an all-zero row."""
     per_user = seg.groupBy("user_id").agg(

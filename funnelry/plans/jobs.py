@@ -1,10 +1,9 @@
 """Warehouse jobs: load feeds, rebuild layers, run the KPI report and segment views.
 
 Jobs run actions and write tables; each returns a small report DataFrame
-computed by Spark from what it stored. The order of work protects stored
-data: a reload reads and checks all five feeds before it overwrites any raw
-table, so a missing feed, a missing column or a key clash leaves the
-warehouse exactly as it was.
+computed by Spark from what it stored. A job publishes its tables together when
+all are written, so a missing feed, a missing column, a key clash or a lost
+session leaves the warehouse exactly as it was.
 """
 
 from __future__ import annotations
@@ -61,8 +60,9 @@ def reload_raw_feeds(
     """
     use_utc(spark)
     check_feeds(delivered)
-    for name in feedmod.FEED_NAMES:
-        wh.write(feedmod.load_latest(delivered[name], feedmod.FEEDS[name]), RAW, name)
+    with wh.build():
+        for name in feedmod.FEED_NAMES:
+            wh.write(feedmod.load_latest(delivered[name], feedmod.FEEDS[name]), RAW, name)
     parts = []
     for name in feedmod.FEED_NAMES:
         key = feedmod.FEEDS[name].key
@@ -85,8 +85,9 @@ def reload_raw_feeds(
 def materialize_staging(wh: Warehouse) -> DataFrame:
     """Rebuild the five staging tables from the stored raw tables."""
     use_utc(wh.spark)
-    for raw_name, (stg_name, fn) in staging.STAGING.items():
-        wh.write(fn(wh.read(RAW, raw_name)), STAGING, stg_name)
+    with wh.build():
+        for raw_name, (stg_name, fn) in staging.STAGING.items():
+            wh.write(fn(wh.read(RAW, raw_name)), STAGING, stg_name)
     return _union([
         _row_count(wh.read(STAGING, n), table_name=n) for n in STAGING_TABLES
     ]).select("table_name", "row_count")
@@ -108,8 +109,9 @@ def materialize_marts(wh: Warehouse) -> DataFrame:
             stg["stg_users"], stg["stg_signups"], stg["stg_conversions"]
         ),
     }
-    for name in MART_TABLES:
-        wh.write(built[name], MART, name)
+    with wh.build():
+        for name in MART_TABLES:
+            wh.write(built[name], MART, name)
     return _union([_row_count(wh.read(MART, n), table_name=n) for n in MART_TABLES]).select(
         "table_name", "row_count"
     )
@@ -125,12 +127,16 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, delivered: Mapping[str, DataFrame], wh: Warehouse
+    spark: SparkSession, delivered: Mapping[str, DataFrame], wh: Warehouse, inputs: str | None = None
 ) -> DataFrame:
-    """Feeds -> raw -> staging -> marts in one run; the row counts of all fifteen tables."""
-    reload_raw_feeds(spark, delivered, wh)
-    materialize_staging(wh)
-    materialize_marts(wh)
+    """Feeds -> raw -> staging -> marts in one run; the row counts of all fifteen tables.
+
+    ``inputs`` is stored with the tables and tells later jobs what they were built from.
+    """
+    with wh.build(inputs):
+        reload_raw_feeds(spark, delivered, wh)
+        materialize_staging(wh)
+        materialize_marts(wh)
     return table_row_counts(wh)
 
 
@@ -230,7 +236,7 @@ def segment_dashboard_refresh(
 
 def write_user_detail(seg: DataFrame, wh: Warehouse) -> str:
     """Write a segment's user-level extract as a folder of files, ordered for export."""
-    return wh.write(segments.segment_user_detail(seg), REPORT, "export/segment_user_detail")
+    return wh.write(segments.segment_user_detail(seg), REPORT, "extract/segment_user_detail")
 
 
 def layers_for(wh: Warehouse) -> Layers:

@@ -28,7 +28,7 @@ from funnelry.plans import incremental, jobs
 from funnelry.plans.layers import STAGING_TABLES, Layers
 from funnelry.session import materialize, use_utc
 from funnelry.sources import feeds
-from funnelry.sources.warehouse import Warehouse
+from funnelry.sources.warehouse import REPORT, Warehouse
 
 
 def _layers(spark: SparkSession, source_dir: str, shared=()) -> Layers:
@@ -118,60 +118,76 @@ def segment_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_options(user_funnel_base(spark, source_dir))
 
 
-def segment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_filter(user_funnel_base(spark, source_dir))
+# ``selection`` is what segments.segment_filter takes: channels, countries, devices,
+# month_from, month_to.
+def segment_filter(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_filter(user_funnel_base(spark, source_dir), **selection)
 
 
-def segment_monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_monthly_funnel(segment_filter(spark, source_dir))
+def segment_comparison(
+    spark: SparkSession, source_dir: str, a: dict | None = None, b: dict | None = None
+) -> DataFrame:
+    """Headline figures of two selections side by side; by default mobile against desktop."""
+    base = _shared_segment(spark, source_dir)
+    a, b = a or {"devices": ["mobile"]}, b or {"devices": ["desktop"]}
+    return segments.segment_comparison(
+        segments.segment_filter(base, **a), segments.segment_filter(base, **b)
+    )
+
 
+def segment_monthly_funnel(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_monthly_funnel(segment_filter(spark, source_dir, **selection))
 
-def segment_channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_channel_summary(segment_filter(spark, source_dir))
 
+def segment_channel_summary(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_channel_summary(segment_filter(spark, source_dir, **selection))
 
-def segment_country_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_country_summary(segment_filter(spark, source_dir))
 
+def segment_country_summary(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_country_summary(segment_filter(spark, source_dir, **selection))
 
-def segment_plan_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_plan_summary(segment_filter(spark, source_dir))
 
+def segment_plan_summary(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_plan_summary(segment_filter(spark, source_dir, **selection))
 
-def segment_headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_headline_kpis(segment_filter(spark, source_dir))
 
+def segment_headline_kpis(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.segment_headline_kpis(segment_filter(spark, source_dir, **selection))
 
-def device_funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.device_funnel_summary(segment_filter(spark, source_dir))
 
+def device_funnel_summary(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.device_funnel_summary(segment_filter(spark, source_dir, **selection))
 
-def channel_conversion_lift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.channel_conversion_lift(segment_filter(spark, source_dir))
 
+def channel_conversion_lift(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.channel_conversion_lift(segment_filter(spark, source_dir, **selection))
 
-def largest_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.largest_dropoff(segment_headline_kpis(spark, source_dir))
 
+def largest_dropoff(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.largest_dropoff(segment_headline_kpis(spark, source_dir, **selection))
 
-def top_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.top_channel(segment_channel_summary(spark, source_dir))
 
+def top_channel(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.top_channel(segment_channel_summary(spark, source_dir, **selection))
 
-def best_cohort_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.best_cohort_month(segment_monthly_funnel(spark, source_dir))
 
+def best_cohort_month(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.best_cohort_month(segment_monthly_funnel(spark, source_dir, **selection))
 
-def top_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.top_plan(segment_plan_summary(spark, source_dir))
 
+def top_plan(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.top_plan(segment_plan_summary(spark, source_dir, **selection))
 
-def best_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.best_country(segment_country_summary(spark, source_dir))
 
+def best_country(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return segments.best_country(segment_country_summary(spark, source_dir, **selection))
 
-def segment_user_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_user_detail(segment_filter(spark, source_dir))
+
+def segment_user_detail(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    """Write the extract of a selection as a folder of files and return its rows."""
+    wh = _warehouse(spark, source_dir)
+    jobs.write_user_detail(segment_filter(spark, source_dir, **selection), wh)
+    return wh.read(REPORT, "extract/segment_user_detail").orderBy("cohort_month", "user_id")
 
 
 # -- reports ----------------------------------------------------------------
@@ -408,10 +424,11 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _built(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The source's warehouse, built from its feeds when not built yet."""
+    """The source's warehouse, built anew if its feeds have changed since the last build."""
     wh = _warehouse(spark, source_dir)
-    if not jobs.is_built(wh):
-        jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh)
+    inputs = feeds.delivered_files(spark, source_dir)
+    if not jobs.is_built(wh) or wh.inputs != inputs:
+        jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh, inputs)
     return wh
 
 
@@ -435,7 +452,8 @@ def materialize_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh)
+    inputs = feeds.delivered_files(spark, source_dir)
+    return jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh, inputs)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

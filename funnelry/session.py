@@ -43,6 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ``_checkpoints`` folder inside the session's warehouse folder (shared
     storage, like every stored table) is used.
     """
+    # Spark then deletes a checkpoint once no DataFrame refers to it any more.
+    spark.sparkContext._jsc.sc().conf().set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,21 +141,28 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one feed delivered as CSV with a header row.
 
     Every field is read as text (only an empty field is NULL, so ``NA`` and
-    ``007`` keep their value) and then bound by header name.
+    ``007`` keep their value). Files of one folder may order their columns
+    differently: files with the same header line are read together and bound by
+    its names. A doubled quote inside a quoted field is one quote.
     """
     feed = FEEDS[name]
+    options = {"header": True, "nullValue": "", "emptyValue": "", "escape": '"', "mode": "FAILFAST"}
     try:
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .csv(path)
+        # The header is the first line of each file; there are as many groups as column orders.
+        lines = spark.read.text(path).select(
+            "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+            F.monotonically_increasing_id().alias("n"),
         )
+        heads = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
+        groups = heads.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+        parts = [bind_by_name(spark.read.options(**options).csv(sorted(g["files"])), feed) for g in groups]
+    except FeedError:
+        raise
     except Exception as exc:
         raise FeedError(f"{name}: cannot read CSV feed at {path}: {exc}") from exc
-    return bind_by_name(df, feed)
+    if not parts:
+        raise FeedError(f"{name}: no CSV file with a header at {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_csv_feeds(spark: SparkSession, folder: str, names=FEED_NAMES) -> dict[str, DataFrame]:
@@ -162,6 +170,19 @@ def read_csv_feeds(spark: SparkSession, folder: str, names=FEED_NAMES) -> dict[s
     return {n: read_csv_feed(spark, os.path.join(folder, f"{n}.csv"), n) for n in names}
 
 
+def delivered_files(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of all feed files in a folder."""
+    files = [
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feed_path(source_dir, n))
+        .select("path", "modificationTime", "length")
+        for n in FEED_NAMES
+    ]
+    seen = reduce(DataFrame.unionByName, files).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")).alias("h")
+    )
+    return ":".join(map(str, seen.first()))
+
+
 def read_feeds(spark: SparkSession, source_dir: str, names=FEED_NAMES) -> dict[str, DataFrame]:
     """Read the named feeds from one folder."""
     return {n: read_feed(spark, source_dir, n) for n in names}

@@ -1,10 +1,12 @@
 """Stored warehouse layers: where tables live and how they are written and read.
 
-A warehouse is a folder with one Parquet table per stored table, grouped by
-layer: ``raw/``, ``staging/``, ``mart/`` and the report folders. Writes
-replace a table's earlier contents (``mode("overwrite")``); jobs check their
-inputs before the first overwrite so a refused load leaves every table as it
-was.
+A warehouse is a folder of Parquet tables, grouped by layer: ``raw/``,
+``staging/``, ``mart/`` and the report folders. Every write goes to a new
+folder, and one marker row, written last, names the folders that make up the
+warehouse from then on. So a table is never changed while someone reads it, a
+job that stops half way changes nothing, and two jobs can write at once: each
+reads its own tables, and the last to finish is what others see. Folders that no
+marker of interest names any more can be deleted by whoever runs the warehouse.
 
 The default location for a source folder is under the session's
 ``spark.sql.warehouse.dir`` (or ``funnelry.warehouse.dir`` when set), in a
@@ -14,11 +16,17 @@ sub-folder derived from the source path, so two sources never share tables.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_DIR_SETTING = "funnelry.warehouse.dir"
 
@@ -38,35 +46,77 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
     return f"{base.rstrip('/')}/{name}-{digest}"
 
 
+MARKER_SCHEMA = (
+    "published_at long, inputs string, tables map<string, struct<folder: string, schema: string>>"
+)
+
+
 class Warehouse:
-    """Stored tables of one warehouse root."""
+    """Stored tables of one warehouse root, as of its creation and its own writes.
+
+    ``inputs`` tells what the published tables were built from (see
+    :func:`funnelry.sources.feeds.delivered_files`).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.inputs: str | None = None
+        self._tables: dict[str, tuple[str, str]] = {}
+        self._open_builds = 0
+        self._read_marker()
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
         return cls(spark, default_root(spark, source_dir))
 
+    def _read_marker(self) -> None:
+        try:
+            markers = self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.root}/published")
+            last = markers.orderBy("published_at", ascending=False).limit(1).collect()
+        except AnalysisException:  # nothing published yet
+            last = []
+        if last:
+            self.inputs = last[0]["inputs"]
+            self._tables = {k: (t["folder"], t["schema"]) for k, t in last[0]["tables"].items()}
+
+    @contextmanager
+    def build(self, inputs: str | None = None) -> Iterator[None]:
+        """Publish all tables written inside together, once the block has ended well.
+
+        A build inside another one is part of it. After an error the warehouse
+        object sees the tables from before again.
+        """
+        before = dict(self._tables)
+        self._open_builds += 1
+        try:
+            yield
+        except BaseException:
+            self._tables = before
+            raise
+        finally:
+            self._open_builds -= 1
+        self.inputs = inputs or self.inputs
+        if not self._open_builds:
+            row = (time.time_ns(), self.inputs, self._tables)
+            marker = self.spark.createDataFrame([row], MARKER_SCHEMA)
+            marker.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by=None) -> str:
-        """Replace the stored table ``layer/name`` with ``df``."""
-        path = self.path(layer, name)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        return path
+        """Store ``df`` as ``layer/name`` in a new folder, which is returned."""
+        folder = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+        with self.build():
+            df.write.partitionBy(*partition_by or ()).parquet(folder)
+            self._tables[f"{layer}/{name}"] = (folder, df.schema.json())
+        return folder
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The stored table; what is read stays as it is, whatever is written later."""
+        folder, schema = self._tables[f"{layer}/{name}"]
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(folder)
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return f"{layer}/{name}" in self._tables

@@ -285,12 +285,14 @@ class UserStageProgress:
         if c is not None and c[1] is not None and c[1] >= batch_id:
             return
         old = self.table.read(c[0]) if c else self.spark.createDataFrame([], self.SCHEMA)
+        updated = updated.persist()  # read twice below; the aggregation may run once only
         keys = ["user_id", "level"]
         merged = old.join(updated.select(*keys), keys, "left_anti").unionByName(
             updated.select("user_id", F.col("level").cast("int"), "first_at",
                            F.col("rows").cast("long"))
         )
         self.table.write_new(merged, tag=batch_id)
+        updated.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         q = (

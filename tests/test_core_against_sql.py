@@ -17,9 +17,7 @@ CASES = [
     (queries.dim_user, marts.DIM_USER_SQL),
     (queries.dim_channel, marts.DIM_CHANNEL_SQL),
     (queries.user_conversion_rollup, marts.USER_CONVERSION_ROLLUP_SQL),
-    (queries.fct_funnel_monthly, marts.FCT_FUNNEL_MONTHLY_SQL),
     (queries.fct_channel_performance, marts.FCT_CHANNEL_PERFORMANCE_SQL),
-    (queries.fct_conversion_cohorts, marts.FCT_CONVERSION_COHORTS_SQL),
     (queries.kpi_business_summary, kpis.KPI_BUSINESS_SUMMARY_SQL),
     (queries.kpi_revenue_by_plan, kpis.KPI_REVENUE_BY_PLAN_SQL),
 ]

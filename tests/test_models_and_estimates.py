@@ -149,6 +149,9 @@ def test_markov_attribution_matches_brute_force(spark):
     ]
     want = _brute_force_markov(paths)
     assert set(got) == set(want)
+    # Worked out by hand for these three paths.
+    assert {s: round(r.removal_effect, 9) for s, r in got.items()} == {"Email": 0.5, "Direct": 1.0}
+    assert {s: round(3 * r.attributed_conversions, 9) for s, r in got.items()} == {"Email": 2.0, "Direct": 4.0}
     total = sum(want.values())
     for s, eff in want.items():
         assert abs(got[s].removal_effect - eff) < 1e-9

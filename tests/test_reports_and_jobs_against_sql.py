@@ -10,9 +10,7 @@ from funnelry.operators import kpis, purchases, quality, reports, segments
 from funnelry.plans import jobs
 
 ORDERED = [
-    (queries.kpi_monthly_funnel, kpis.KPI_MONTHLY_FUNNEL_SQL),
     (queries.kpi_channel_performance, kpis.KPI_CHANNEL_PERFORMANCE_SQL),
-    (queries.kpi_cohort_performance, kpis.KPI_COHORT_PERFORMANCE_SQL),
     (queries.report_export, reports.REPORT_EXPORT_SQL),
 ]
 
@@ -24,7 +22,6 @@ UNORDERED = [
     (queries.largest_dropoff, segments.LARGEST_DROPOFF_SQL),
     (queries.report_series, reports.REPORT_SERIES_SQL),
     (queries.report_insights, reports.REPORT_INSIGHTS_SQL),
-    (queries.revenue_reconciliation, purchases.REVENUE_RECONCILIATION_SQL),
 ]
 
 JOBS = [
