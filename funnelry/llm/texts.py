@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +21,21 @@ BATCH_ROWS = 1000
 TextFunction = Callable[[list], dict]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Hand this library to the Python workers, once per Spark application.
+
+    Clusters on which it is installed anyway just get a second copy.
+    """
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if f"{package.name}.zip" not in context._python_includes:
+        archive = Path(tempfile.mkdtemp(prefix="library-")) / package.name
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open one table of a corpus folder and set the session for text batches."""
     use_utc(spark)
+    ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -33,6 +48,7 @@ def map_texts(
     ``start`` runs once per task and returns the function, so that caches live
     as long as the task and no longer. Nothing is shuffled.
     """
+    ship_library(docs.sparkSession)
     carried = [docs.schema[c] for c in carry]
     kept = docs.select(*carry, F.col("text").cast("string").alias("text"))
     made = pa.schema(columns)
