@@ -23,6 +23,7 @@ from funnelry.llm import (
     toxicity,
 )
 from funnelry.llm.texts import bucket_of, corpus_table, labelled_sample, utf8
+from funnelry.session import materialize
 
 
 def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation and read turns and loss text back from the result."""
-    made = chat.format_branches(chat.linear_threads(conversations))
+    made = chat.format_branches(materialize(chat.linear_threads(conversations)))
     turns = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     read = made.select("tree", "formatted", turns.alias("turns"), chat.loss_text(F.col("formatted"), F.col("loss")).alias("learned"))
     return read.select(
