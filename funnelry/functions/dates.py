@@ -41,6 +41,16 @@ def parse_date(col: Column) -> Column:
     return F.to_date(parse_instant(col))
 
 
+def month_number(col: Column) -> Column:
+    """Months since year 0, so that neighbouring months differ by one."""
+    return F.year(col) * 12 + F.month(col) - 1
+
+
+def month_number_text(col: Column) -> Column:
+    """'yyyy-MM' of a month number."""
+    return F.format_string("%04d-%02d", F.floor(col / 12), col % 12 + 1)
+
+
 def month_text(col: Column) -> Column:
     """'yyyy-MM' of a date or timestamp; NULL stays NULL."""
     return F.date_format(col, "yyyy-MM")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelry.functions.dates import month_text
+from funnelry.functions.dates import month_number, month_number_text, month_text
 from funnelry.functions.numbers import pct, sum_money, to_pence
 from funnelry.operators.marts import ROLLUP_SQL_CTE, sql_pct
 from funnelry.operators.sequences import consecutive_pairs
@@ -34,6 +34,55 @@ def repeat_purchase_summary(rollup: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_movement(stg_conversions: DataFrame) -> DataFrame:
+    """Each month's change in revenue by new, returning, growing, shrinking and lost customers.
+
+    A customer's months with a total of zero or less count as months without
+    revenue. Every calendar month from the first to the last with revenue has a
+    row. A window over one customer holds at most one row per calendar month.
+    """
+    paid = (
+        stg_conversions.where("user_id IS NOT NULL AND conversion_date IS NOT NULL")
+        .groupBy("user_id", month_number(F.col("conversion_date")).alias("month"))
+        .agg(F.sum(to_pence(F.col("revenue"))).alias("now")).where("now > 0")
+    )
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    steps = paid.select(
+        "month", "now", F.lag("month").over(by_month).alias("last_month"), F.lag("now").over(by_month).alias("before"),
+        F.lead("month").over(by_month).alias("next_month"),
+    )
+    change = F.col("now") - F.col("before")
+    stayed = F.col("last_month") == F.col("month") - 1
+    zero = F.lit(0).cast("long")
+
+    def when(condition: Column, amount: Column) -> Column:
+        return F.when(condition, amount).otherwise(zero)
+
+    moves = {
+        "new": when(F.col("last_month").isNull(), F.col("now")),
+        "returning": when(~stayed, F.col("now")),
+        "expansion": when(stayed & (change > 0), change),
+        "contraction": when(stayed & (change < 0), -change),
+        "closing": F.col("now"),
+    }
+    present = steps.select("month", *(c.alias(n) for n, c in moves.items()), zero.alias("lost"), zero.alias("lost_users"))
+    lost = steps.where("next_month IS NULL OR next_month > month + 1").select(
+        (F.col("month") + 1).alias("month"), *(zero.alias(n) for n in moves), F.col("now").alias("lost"),
+        F.lit(1).cast("long").alias("lost_users"),
+    )
+    totals = present.unionByName(lost).groupBy("month").agg(*(F.sum(c).alias(c) for c in present.columns[1:]))
+    calendar = paid.agg(F.min("month").alias("a"), F.max("month").alias("b")).select(F.explode(F.sequence("a", "b")).alias("month"))
+    whole = calendar.join(totals, "month", "left").na.fill(0)
+    # What is there now, less what came, plus what went, is what was there before.
+    opening = F.expr("closing - new - returning - expansion + contraction + lost")
+    return whole.select(
+        month_number_text(F.col("month")).alias("revenue_month"),
+        (opening / 100.0).alias("opening_revenue"),
+        *((F.col(n) / 100.0).alias(f"{n}_revenue") for n in ("new", "returning", "expansion", "contraction", "lost", "closing")),
+        "lost_users",
+    )
+
+
 def plan_switch_transitions(stg_conversions: DataFrame) -> DataFrame:
     """Plan-to-plan moves between a buyer's consecutive non-refund purchases."""
     p = stg_conversions.where(

@@ -29,6 +29,9 @@ KEYS = {
     "raw_conversions": ("stg_conversions", "conversion_id"),
 }
 
+#: Product event that shows a user in a stage.
+STAGE_EVENTS = {"signup_completed": "signup", "activation_completed": "activation", "purchase_completed": "purchase"}
+
 #: Declared references: (child table, key column, parent table, parent key).
 REFERENCES = (
     ("stg_sessions", "user_id", "stg_users", "user_id"),
@@ -175,6 +178,77 @@ def rule_counts(violations: DataFrame) -> DataFrame:
     )
 
 
+def stage_source_agreement(
+    stg_users: DataFrame, stg_signups: DataFrame, stg_conversions: DataFrame, stg_events: DataFrame
+) -> DataFrame:
+    """Users per stage and combination of sources that show them in it.
+
+    Sources are the user record (signup and activation date), the stage's own feed
+    (signup attempts, purchases) and product events. A flag is NULL where the source
+    has nothing on the stage.
+    """
+
+    def seen(df: DataFrame, stage: Column, source: str) -> DataFrame:
+        flags = (F.lit(name == source).alias(name) for name in ("in_user_record", "in_feed", "in_events"))
+        return df.where("user_id IS NOT NULL").select("user_id", stage.alias("stage"), *flags)
+
+    dated = F.explode(F.array_compact(F.array(
+        F.when(F.col("signup_date").isNotNull(), "signup"), F.when(F.col("activation_date").isNotNull(), "activation")
+    )))
+    event_stage = F.create_map(*(F.lit(x) for pair in STAGE_EVENTS.items() for x in pair))[F.col("event_name")]
+    rows = (
+        seen(stg_users, dated, "in_user_record")
+        .unionByName(seen(stg_signups, F.lit("signup"), "in_feed"))
+        .unionByName(seen(stg_conversions, F.lit("purchase"), "in_feed"))
+        .unionByName(seen(stg_events.where(F.col("event_name").isin(*STAGE_EVENTS)), event_stage, "in_events"))
+    )
+    users = rows.groupBy("stage", "user_id").agg(
+        F.max("in_user_record").alias("r"), F.max("in_feed").alias("f"), F.max("in_events").alias("e")
+    )
+    return users.groupBy(
+        "stage",
+        F.when(F.col("stage") != "purchase", F.col("r")).alias("in_user_record"),
+        F.when(F.col("stage") != "activation", F.col("f")).alias("in_feed"),
+        F.col("e").alias("in_events"),
+    ).agg(F.count("*").alias("users"))
+
+
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, filled values, distinct values and text length of every column of some tables.
+
+    Equal values are combined before the shuffle. ``text_length`` counts code points
+    and is NULL for columns that hold no text.
+    """
+    parts = None
+    for name, df in tables.items():
+        texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+        # Adding 0.0 makes the two floating-point zeros one value.
+        cells = F.array(*(
+            F.struct(F.lit(f.name).alias("column_name"), (
+                F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+            ).cast("string").alias("value"), F.lit(1).alias("n"))
+            for f in df.schema.fields
+        ))
+        # One row without weight per column keeps the columns of an empty table.
+        none = F.array(*(
+            F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
+            for c in df.columns
+        ))
+        rows = df.select(F.inline(cells)).unionByName(df.sparkSession.range(1).select(F.inline(none)))
+        values = rows.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+        part = values.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("filled_values"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).cast("long").alias("length"),
+        ).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "filled_values", "distinct_values",
+            F.when(F.col("column_name").isin(*texts), F.col("length")).alias("text_length"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 def column_null_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blanks and exact distinct values of every feed column.
 

@@ -102,7 +102,18 @@ def segment_filter(
     month_from: str | None = None,
     month_to: str | None = None,
 ) -> DataFrame:
-    """Users of a segment: three value lists ANDed with an inclusive month range.
+    """Users of a segment, see :func:`selected`."""
+    return base.where(selected(channels, countries, devices, month_from, month_to))
+
+
+def selected(
+    channels: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
+    devices: Sequence[str] | None = None,
+    month_from: str | None = None,
+    month_to: str | None = None,
+) -> Column:
+    """Whether a user is in a segment: three value lists ANDed with an inclusive month range.
 
     ``None`` means the default (every value, the full month range); an empty
     list matches nothing. Values match exactly; months compare as text.
@@ -117,7 +128,7 @@ def segment_filter(
         cond = cond & (F.col("cohort_month") >= F.lit(month_from))
     if month_to is not None:
         cond = cond & (F.col("cohort_month") <= F.lit(month_to))
-    return base.where(cond)
+    return cond
 
 
 def _group_totals(seg: DataFrame, key: str) -> DataFrame:

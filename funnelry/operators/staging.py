@@ -84,6 +84,18 @@ def stg_conversions(raw_conversions: DataFrame) -> DataFrame:
     )
 
 
+def stg_channel_spend(raw_channel_spend: DataFrame) -> DataFrame:
+    """Acquisition cost lines; an empty campaign name is no campaign."""
+    c = F.col
+    return raw_channel_spend.select(
+        trim_spaces(c("spend_id")).alias("spend_id"),
+        parse_date(c("spend_date")).alias("spend_date"),
+        trim_spaces(c("acquisition_channel")).alias("acquisition_channel"),
+        F.nullif(trim_spaces(c("campaign")), F.lit("")).alias("campaign"),
+        to_money(c("spend")).alias("spend"),
+    )
+
+
 #: Staging function per raw table, and the staged table's name.
 STAGING = {
     "raw_users": ("stg_users", stg_users),

@@ -140,6 +140,16 @@ def build_warehouse(
     return table_row_counts(wh)
 
 
+def build_warehouse_from_csv(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Build all layers from feeds delivered as CSV and report what each raw column holds.
+
+    A missing feed or column is refused before anything is stored.
+    """
+    use_utc(spark)
+    build_warehouse(spark, feedmod.read_csv_feeds(spark, folder), wh)
+    return quality.column_contents({n: wh.read(RAW, n) for n in feedmod.FEED_NAMES})
+
+
 def is_built(wh: Warehouse) -> bool:
     return all(wh.exists(MART, n) for n in MART_TABLES) and all(
         wh.exists(STAGING, n) for n in STAGING_TABLES

@@ -11,18 +11,23 @@ the result is returned as a lazy DataFrame. Jobs that must store tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelry.operators import (
+    acquisition,
     attribution,
     cohorts,
     events,
+    experiments,
     history,
+    identities,
     kpis,
     propensity,
     purchases,
     quality,
     reports,
     segments,
+    staging,
 )
 from funnelry.plans import incremental, jobs
 from funnelry.plans.layers import STAGING_TABLES, Layers
@@ -201,6 +206,22 @@ def report_series(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+#: Selections that the saved-segments report refreshes unless others are given.
+SAVED_SEGMENTS = {
+    "all": {},
+    "paid_2025": {"channels": ["Paid Search", "Paid Social"], "month_from": "2025-01", "month_to": "2025-12"},
+    "uk_mobile": {"countries": ["UK"], "devices": ["mobile"]},
+    "none": {"channels": []},
+}
+
+
+def saved_segments_report(spark: SparkSession, source_dir: str, selections: dict | None = None) -> DataFrame:
+    """Dashboard figures of many named selections in one run."""
+    return reports.saved_segments_report(
+        user_funnel_base(spark, source_dir), SAVED_SEGMENTS if selections is None else selections
+    )
+
+
 def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.export_formatted(segment_monthly_funnel(spark, source_dir))
 
@@ -300,6 +321,35 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+def monthly_revenue_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.monthly_revenue_movement(_layers(spark, source_dir).stg_conversions)
+
+
+# -- acquisition cost and experiments -------------------------------------------------
+def _spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    delivered = _delivered(spark, source_dir, feeds.SPEND.name)
+    return staging.stg_channel_spend(feeds.load_latest(delivered, feeds.SPEND))
+
+
+def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return acquisition.campaign_performance(lay.stg_sessions, lay.stg_users, lay.rollup, _spend(spark, source_dir))
+
+
+def channel_acquisition_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir, shared=("raw_users", "raw_conversions"))
+    return acquisition.channel_acquisition_payback(
+        lay.stg_users, lay.stg_conversions, lay.fct_conversion_cohorts, _spend(spark, source_dir)
+    )
+
+
+def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read out a test whose arms were dealt by the last digit of the user id."""
+    return experiments.experiment_readout(
+        user_funnel_base(spark, source_dir), experiments.arm_by_last_digit(F.col("user_id"))
+    )
+
+
 # -- cohorts, timing and monitoring ------------------------------------------------
 def conversion_window_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
@@ -367,6 +417,16 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_foreign_keys(_staged_all(lay))
 
 
+def stage_source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return quality.stage_source_agreement(lay.stg_users, lay.stg_signups, lay.stg_conversions, lay.stg_events)
+
+
+def stitch_user_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return identities.stitch_user_identities(lay.stg_users, lay.stg_sessions, lay.stg_events)
+
+
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.column_null_profile(_delivered_all(spark, source_dir))
 

@@ -101,6 +101,15 @@ CONVERSIONS = Feed(
 FEEDS: dict[str, Feed] = {f.name: f for f in (USERS, SESSIONS, EVENTS, SIGNUPS, CONVERSIONS)}
 FEED_NAMES: tuple[str, ...] = tuple(FEEDS)
 
+#: Acquisition cost. It is delivered like the five feeds but is no part of the stored warehouse.
+SPEND = Feed(
+    "raw_channel_spend",
+    _schema(
+        ("spend_id", S), ("spend_date", S), ("acquisition_channel", S), ("campaign", S),
+        ("spend", T.DoubleType()), ("received_at", TS_NTZ),
+    ),
+)
+
 
 class FeedError(ValueError):
     """A feed is missing, lacks a declared column, or holds a key clash."""
@@ -128,7 +137,7 @@ def feed_path(source_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one delivered feed (Parquet) from ``source_dir``, bound to its schema."""
-    feed = FEEDS[name]
+    feed = SPEND if name == SPEND.name else FEEDS[name]
     path = feed_path(source_dir, name)
     try:
         df = spark.read.parquet(path)
@@ -143,10 +152,12 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     Every field is read as text (only an empty field is NULL, so ``NA`` and
     ``007`` keep their value). Files of one folder may order their columns
     differently: files with the same header line are read together and bound by
-    its names. A doubled quote inside a quoted field is one quote.
+    its names. A doubled quote inside a quoted field is one quote. Quoted fields
+    may hold line breaks, so a file is read by one task: deliver large feeds as
+    many files.
     """
     feed = FEEDS[name]
-    options = {"header": True, "nullValue": "", "emptyValue": "", "escape": '"', "mode": "FAILFAST"}
+    options = {"header": True, "nullValue": "", "emptyValue": "", "escape": '"', "multiLine": True, "mode": "FAILFAST"}
     try:
         # The header is the first line of each file; there are as many groups as column orders.
         lines = spark.read.text(path).select(
