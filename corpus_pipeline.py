@@ -19,32 +19,44 @@ from funnelry.llm.texts import corpus_table
 from funnelry.session import ensure_checkpoint_dir
 
 
+def _by_row(docs: DataFrame, *left_out: str) -> DataFrame:
+    """Texts whose id is their row, so that no answer has to be joined back to the documents."""
+    return docs.select(F.struct(*(c for c in docs.columns if c not in left_out)).alias("doc_id"), "text")
+
+
 def _with_text(docs: DataFrame, clean: DataFrame) -> DataFrame:
-    """The documents that ``clean`` still holds, with its text and its length."""
-    joined = docs.drop("text").join(clean, "doc_id").withColumnRenamed("clean_text", "text")
-    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """The rows that ``clean`` still holds, with its text and its length."""
+    length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("clean_text"), "n_chars": length}
+    return clean.select(*((new[c] if c in new else F.col("doc_id")[c]).alias(c) for c in docs.columns))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter: no language can be told for them."""
-    found = language.identify_languages(docs, fitted_languages(corpus_table(spark, sf_dir, "documents")))
-    return docs.join(found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id"), "doc_id", "left_semi")
+    found = language.identify_languages(_by_row(docs), fitted_languages(corpus_table(spark, sf_dir, "documents")))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    The ids to keep are stored first: Spark then knows their size and shuffles
+    the texts only if the ids are too many to send to every executor.
+    """
     found = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = f"{ensure_checkpoint_dir(spark)}/kept-{uuid.uuid4().hex}"
+    found.where("doc_id = component_id").select("doc_id").write.parquet(kept)
+    return docs.join(spark.read.parquet(kept), "doc_id", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop documents that mostly consist of them."""
-    return _with_text(docs, decontaminate.remove_contamination(docs, corpus_table(spark, sf_dir, "benchmark")))
+    return _with_text(docs, decontaminate.remove_contamination(_by_row(docs, "text"), corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in its place."""
-    return _with_text(docs, personal_data.mask_personal_data(docs, personal_data.trained_tagger()))
+    return _with_text(docs, personal_data.mask_personal_data(_by_row(docs, "text"), personal_data.trained_tagger()))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
