@@ -166,9 +166,10 @@ def cohort_activity_retention(stg_users: DataFrame, stg_sessions: DataFrame) ->
         .agg(F.min("first_seen_date").alias("fs"))
         .select("user_id", "fs", _month_index(F.col("fs")).alias("cm"))
     )
+    # One row per user and day, so that an account with very many sessions joins as few rows.
     sessions = stg_sessions.where(
         F.col("user_id").isNotNull() & F.col("session_start").isNotNull()
-    ).select("user_id", F.to_date("session_start").alias("sd"))
+    ).select("user_id", F.to_date("session_start").alias("sd")).distinct()
     active = (
         sessions.join(users, "user_id")
         .where(F.col("sd") >= F.col("fs"))

@@ -142,6 +142,29 @@ class HourlyEventCounts(_Processor):
         return self.table.read(c[0]) if c else self.spark.createDataFrame([], self.SCHEMA)
 
 
+def merge_by_gap(items: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Intervals of each key merged into sessions.
+
+    A new session starts when an interval begins more than the gap after every
+    earlier interval has ended. Merging parts first and then their sessions
+    gives the same as merging all at once.
+    """
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(
+        prev_end.isNull()
+        | (F.unix_seconds("session_start") - F.unix_seconds(prev_end) > gap_seconds), 1
+    ).otherwise(0)
+    marked = items.withColumn("_s", starts).withColumn(
+        "_seq", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return marked.groupBy(*keys, "_seq").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("event_count").cast("long").alias("event_count"),
+    ).drop("_seq")
+
+
 class SessionWindows(_Processor):
     """Per-user sessions with a 30-minute gap over rows a 2-hour watermark accepts.
 
@@ -172,22 +195,12 @@ class SessionWindows(_Processor):
         ).select("user_id", F.col("event_time").alias("session_start"),
                  F.col("event_time").alias("session_end"), F.lit(1).cast("long").alias("event_count"))
         items = open_now.unionByName(kept)
-        # Gap-merge intervals per user: a new session starts when an interval
-        # begins more than the gap after every earlier interval has ended.
-        w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-        prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        starts = F.when(
-            prev_end.isNull()
-            | (F.unix_seconds("session_start") - F.unix_seconds(prev_end) > self.gap), 1
-        ).otherwise(0)
-        items = items.withColumn("_s", starts).withColumn(
-            "_seq", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        # Merged by hour first: an account with very many events is ordered in
+        # many tasks, and only its sessions of each hour are ordered together.
+        hourly = merge_by_gap(
+            items.withColumn("_hour", F.date_trunc("hour", "session_start")), ["user_id", "_hour"], self.gap
         )
-        sessions = items.groupBy("user_id", "_seq").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").cast("long").alias("event_count"),
-        ).drop("_seq")
+        sessions = merge_by_gap(hourly.drop("_hour"), ["user_id"], self.gap)
         new_max = _batch_max(rows, "event_time", prior_max)
         if new_max is None:
             done = F.lit(False)
