@@ -23,11 +23,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from funnelry.llm.texts import map_texts
+from funnelry.llm.texts import keep_for_module, map_texts
 
 SPACE = "▁"
 #: Pairs of pieces, and words, that a Python worker remembers at most.
-REMEMBERED, REMEMBERED_WORDS = 300_000, 1_000_000
+REMEMBERED, REMEMBERED_WORDS = 300_000, 700_000
 #: Positions between two looks for a common boundary.
 LOOK = 64
 
@@ -216,6 +216,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def start():
         pieces, encode = _vocabulary(shared.value)
+        keep_for_module(__name__, _vocabulary.cache_clear)
 
         def work(texts):
             texts = [None if t is None else t.decode() for t in texts]

@@ -21,6 +21,21 @@ BATCH_ROWS = 1000
 TextFunction = Callable[[list], dict]
 
 
+#: How to clear what a module keeps in this Python worker between its tasks, by module.
+_LEFT: dict[str, Callable[[], None]] = {}
+
+
+def keep_for_module(module: str, clear: Callable[[], None]) -> None:
+    """Note that a module's text function keeps something for the next tasks of its kind."""
+    _LEFT[module] = clear
+
+
+def clear_others(module: str) -> None:
+    """Clear what other modules' text functions left in this Python worker."""
+    for name in [n for n in _LEFT if n != module]:
+        _LEFT.pop(name)()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Hand this library to the Python workers, once per Spark application.
 
@@ -46,7 +61,8 @@ def map_texts(
     """One output row per document: its ``carry`` columns and what a text function gives.
 
     ``start`` runs once per task and returns the function, so that caches live
-    as long as the task and no longer. Nothing is shuffled.
+    as long as the task and no longer, unless :func:`keep_for_module` says
+    otherwise. Nothing is shuffled.
     """
     ship_library(docs.sparkSession)
     carried = [docs.schema[c] for c in carry]
@@ -54,6 +70,7 @@ def map_texts(
     made = pa.schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clear_others(start.__module__)
         work = start()
         for batch in batches:
             texts = batch.column(len(carried)).cast(pa.large_binary()).to_pylist()
