@@ -154,7 +154,7 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     An item shorter than ``window`` words is one window; an item without words
     matches nothing. A null text has no words. One broadcast holds
     ``BLOCK_WORDS`` words of items at most; further items take further passes
-    over the documents, whose spans are then joined.
+    over the documents, whose spans are then merged: no word lies in two spans.
     """
     spark = docs.sparkSession
     kept = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -173,7 +173,8 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
                     out["items"].append(sorted(found))
                 earlier = batch.columns[2:]
                 if earlier:
-                    out["spans"] = [(a.as_py() or []) + b for a, b in zip(earlier[1], out["spans"])]
+                    both = (covered((a.as_py() or []) + b) for a, b in zip(earlier[1], out["spans"]))
+                    out["spans"] = [[{"first": a, "end": b} for a, b in spans] for spans in both]
                     out["items"] = [sorted({*a.as_py(), *b}) for a, b in zip(earlier[2], out["items"])]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:2], *(pa.array(out[k], t) for k, t in _HITS.items())], names=["doc_id", "text", *_HITS]

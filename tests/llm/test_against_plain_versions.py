@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from funnelry.llm import queries
+from funnelry.llm import decontaminate, queries
 from funnelry.llm.queries import chat_digests
 
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
@@ -122,6 +122,11 @@ def test_decontamination(spark, corpus):
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) == expected, i
 
 
+def test_decontamination_by_several_automata(spark, small, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 16)  # items that share a passage come into different ones
+    test_decontamination(spark, small)
+
+
 def test_near_duplicates(spark, corpus):
     folder, docs, _ = corpus
     got = by_id(queries.simhash_near_duplicates(spark, folder))
