@@ -38,15 +38,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+    """Keep one document of every group of near copies: the one with the smallest id.
 
-    The ids to keep are stored first: Spark then knows their size and shuffles
-    the texts only if the ids are too many to send to every executor.
+    Ids may be missing or repeated, so rows are told apart by a key of their
+    own. It is stored with them, as it could change if it were worked out
+    again. A row without an id is kept only if its group has no id at all; of
+    rows with the same id, a hash of their content decides, then the key.
+
+    The keys to keep are stored as well: Spark then knows their size and shuffles
+    the texts only if the keys are too many to send to every executor.
     """
-    found = simhash.near_duplicates(docs, shingle=3, radius=3)
-    kept = f"{ensure_checkpoint_dir(spark)}/kept-{uuid.uuid4().hex}"
-    found.where("doc_id = component_id").select("doc_id").write.parquet(kept)
-    return docs.join(spark.read.parquet(kept), "doc_id", "left_semi").select(docs.columns)
+    folder = f"{ensure_checkpoint_dir(spark)}/copies-{uuid.uuid4().hex}"
+    keyed = docs.select("*", F.monotonically_increasing_id().alias("_row"), F.xxhash64(*docs.columns).alias("_content"))
+    keyed.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=3)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id", "_content"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_missing"), "doc_id", "_content", "_row"))
+    groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row").write.parquet(f"{folder}/kept")
+    return rows.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,6 +119,13 @@ def test_empty_tables_and_clashing_columns(spark):
         assert [df.count() for df in made] == [n] * len(made)
 
 
+def test_one_row_of_every_group_of_near_copies_is_kept(spark):
+    same, other, third = ("the same text in two rows", "words that only this row has", "no id belongs to any of these")
+    rows = [(2, same), (2, same), (None, same), (5, same), (None, other), (None, third), (None, third), (2, "a different text under a used id")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(2, same), (None, other), (None, third), rows[-1]], key=str)
+
+
 @pytest.mark.skipif(not os.path.isfile(MODEL), reason="no tokenizer files")
 def test_pipeline_keeps_columns_and_decisions(spark, folder):
     docs = corpus_table(spark, folder, "documents")
