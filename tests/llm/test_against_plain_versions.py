@@ -8,9 +8,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
-from funnelry.llm import decontaminate, queries
+from funnelry.llm import decontaminate, queries, substrings
 from funnelry.llm.queries import chat_digests
 
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
@@ -167,6 +168,32 @@ def test_substring_removal(spark, corpus):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_sha256) == (len(w), len(gone), sha(kept)), i
 
 
+def test_substring_removal_with_many_buckets(spark, small, monkeypatch):
+    monkeypatch.setattr(substrings, "BUCKET_CHARS", 1000)
+    test_substring_removal(spark, small)
+
+
+def test_no_bucket_takes_all_surroundings_of_a_shared_passage(spark, tmp_path, monkeypatch):
+    rng = random.Random(4)
+    other = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))
+    rows = [(i, f"{other()} {PASSAGE} {other()}") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(substrings, "BUCKET_CHARS", 2000)
+    test_substring_removal(spark, (str(tmp_path), dict(rows), {}))
+
+    def measure(window):
+        def run(table):
+            expand = substrings.zstandard.ZstdDecompressor()
+            n = sum(expand.decompress(w).count(b" ") for w in table["words"].to_pylist())
+            return pa.table({"id": table["bucket"][:1], "first": [n], "end": [0]})
+
+        return run
+
+    monkeypatch.setattr(substrings, "_compare", measure)
+    sizes = [r["first"] for r in substrings.repeated_spans(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()]
+    assert len(sizes) > 20 and max(sizes) < 0.1 * sum(sizes)
+
+
 def test_personal_data_patterns(spark, corpus):
     folder, docs, _ = corpus
     got = by_id(queries.personal_data_spans(spark, folder))
