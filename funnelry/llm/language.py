@@ -101,8 +101,8 @@ def train_languages(texts: dict[str, list[bytes]]) -> LanguageModel:
     return LanguageModel(languages, symbol_of.tobytes(), lengths)
 
 
-def fit_languages(docs: DataFrame, learn: Column, rows: int = 1000, chars: int = 4000) -> LanguageModel:
-    """Train on at most ``rows`` documents of each language, ``chars`` characters of each.
+def fit_languages(docs: DataFrame, learn: Column, rows: int = 1000) -> LanguageModel:
+    """Train on the whole texts of at most ``rows`` documents of each language.
 
     ``learn`` marks the documents whose ``lang`` may be learned from. The
     documents with the smallest hashed ids are taken. Rows without text or
@@ -120,7 +120,7 @@ def fit_languages(docs: DataFrame, learn: Column, rows: int = 1000, chars: int =
         .where(F.col("_n") <= rows)
         .select("doc_id", F.col("lang").alias("_lang"))
     )
-    found = docs.select("doc_id", F.substring("text", 1, chars).alias("text")).join(F.broadcast(chosen), "doc_id").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
     texts: dict[str, list[bytes]] = {}
     for lang, text in zip(found["_lang"].to_pylist(), found["text"].to_pylist()):
         texts.setdefault(lang, []).append((text or "").encode())

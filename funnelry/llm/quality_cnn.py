@@ -83,12 +83,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     return w
 
 
-def train_quality(texts: list[bytes], labels: list[int], steps: int = 1500, per_text: int = 6, seed: int = 7) -> QualityNet:
+def train_quality(texts: list[bytes], labels: list[int], steps: int = 1500, seed: int = 7) -> QualityNet:
     """Learn the network from labelled texts.
 
-    Chunks (at most ``per_text`` of each text, evenly spread) learn the label of
-    their text; the last layer is then fitted on whole texts. Without both
-    labels every text gets the share of label 1.
+    Each step draws texts of both labels and any chunk of each, which learns the
+    label of its text; the last layer is then fitted on whole texts. Without
+    both labels every text gets the share of label 1.
     """
     rng = np.random.default_rng(seed)
     y_text = np.array(labels, np.float64)
@@ -107,17 +107,14 @@ def train_quality(texts: list[bytes], labels: list[int], steps: int = 1500, per_
         share = (y_text.sum() + 1) / (len(y_text) + 2)
         net.combine = np.array([np.log(share / (1 - share)), 0.0, 0.0, 0.0])
         return net
-    picks = [c[np.unique(np.linspace(0, len(c) - 1, per_text).astype(int))] for c in cut]
-    x = np.concatenate(picks)
-    y = np.repeat(y_text, [len(p) for p in picks]).astype(np.float32)
     weights = {"filters": net.filters, **net.parts}
     first = {k: np.zeros_like(v) for k, v in weights.items()}
     second = {k: np.zeros_like(v) for k, v in weights.items()}
     span, f = CHUNK - WIDTH + 1, np.arange(FILTERS)
-    by_label = [np.flatnonzero(y == 0), np.flatnonzero(y == 1)]
+    by_label = [np.flatnonzero(y_text == 0), np.flatnonzero(y_text == 1)]
     for step in range(1, steps + 1):
-        at = np.concatenate([rng.choice(rows, 24) for rows in by_label])
-        rows, target = x[at], y[at]
+        at = np.concatenate([rng.choice(texts_of, 24) for texts_of in by_label])
+        rows, target = np.stack([cut[i][rng.integers(len(cut[i]))] for i in at]), y_text[at].astype(np.float32)
         act = sum(weights["filters"][k].take(rows[:, k : k + span], axis=0) for k in range(WIDTH))
         where = act.argmax(1)
         top = np.take_along_axis(act, where[:, None], 1)[:, 0] + weights["fb"]

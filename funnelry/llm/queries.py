@@ -60,10 +60,10 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _labelled(spark: SparkSession, folder: str, label: str, rows: int, chars: int) -> tuple[list[bytes], list[int]]:
+def _labelled(spark: SparkSession, folder: str, label: str, rows: int) -> tuple[list[bytes], list[int]]:
     """Texts and labels to learn from; every fifth document by hashed id is held out."""
     labels = corpus_table(spark, folder, "labels").where(bucket_of("doc_id", 5) != 0)
-    texts, marks = labelled_sample(corpus_table(spark, folder, "documents"), labels, label, rows, chars)
+    texts, marks = labelled_sample(corpus_table(spark, folder, "documents"), labels, label, rows)
     return utf8(texts), marks
 
 
@@ -75,13 +75,13 @@ def _judged(scored: DataFrame, threshold: float) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from at most 4,000 labelled ones."""
-    net = quality_cnn.train_quality(*_labelled(spark, folder, "quality", rows=4000, chars=8000))
+    net = quality_cnn.train_quality(*_labelled(spark, folder, "quality", rows=4000))
     return _judged(quality_cnn.score_quality(corpus_table(spark, folder, "documents"), net), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from at most 6,000 labelled ones."""
-    model = toxicity.train_toxicity(*_labelled(spark, folder, "toxic", rows=6000, chars=20000))
+    model = toxicity.train_toxicity(*_labelled(spark, folder, "toxic", rows=6000))
     return _judged(toxicity.score_toxicity(corpus_table(spark, folder, "documents"), model), 0.5)
 
 

@@ -91,13 +91,13 @@ def bucket_of(key: str | Column, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int) -> tuple[list[str], list[int]]:
-    """At most ``rows`` labelled texts, the first ``chars`` characters of each.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], list[int]]:
+    """At most ``rows`` labelled texts, each of them whole.
 
     The rows are those with the smallest hashed id, so the same tables always
     give the same sample. Ids are chosen from the labels alone; the chosen ids
-    (at most ``rows``) are broadcast to the scan of the texts. Only what a
-    model learns from is bounded here, never what it scores.
+    (at most ``rows``) are broadcast to the scan of the texts. Only the number of
+    texts that a model learns from is bounded here, never what it scores.
     """
     chosen = (
         labels.where(F.col(label).isNotNull())
@@ -108,7 +108,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, c
     found = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "_label", F.substring(F.coalesce("text", F.lit("")), 1, chars).alias("text"))
+        .select("doc_id", "_label", F.coalesce("text", F.lit("")).alias("text"))
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("_label", "ascending"), ("text", "ascending")])
     )

@@ -44,6 +44,18 @@ def test_scores_rank_held_out_documents(spark, folder, query, label, least):
     assert np.mean([(a > b) + (a == b) / 2 for a in ones for b in zeros]) > least
 
 
+def test_ends_of_long_texts_are_learned(spark, tmp_path):
+    ends = ["the rain stopped and we went home " * 30, "you idiot shut up you stupid fool " * 30]
+    rows = [(i, "some words " * 2000 + ends[i % 2], i % 2, i % 2) for i in range(60)]
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(r[0], *r[2:]) for r in rows], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for query in (queries.quality_scores, queries.toxicity_scores):
+        score = {r["doc_id"]: r["score"] for r in query(spark, str(tmp_path)).collect()}
+        assert min(score[i] for i in range(1, 60, 2)) > 0.5 > max(score[i] for i in range(0, 60, 2)), query
+    docs = spark.createDataFrame([(1, "1 " * 3000 + "bonjour tout le monde", "fr"), (2, "hello to the whole world", "en")], "doc_id long, text string, lang string")
+    assert language.fit_languages(docs, F.lit(True)).predict(b"bonjour tout")[0] == "fr"
+
+
 def test_swap_penalty_spares_neutral_mentions():
     rng = random.Random(3)
     words = "we met some people at the market and talked about food music and rain today".split()
