@@ -15,10 +15,13 @@ from funnelry.llm import (
     decontaminate,
     host_quality,
     language,
+    periodic,
     personal_data,
     quality_cnn,
     sentencepieces,
+    set_join,
     simhash,
+    spelling,
     substrings,
     toxicity,
 )
@@ -122,3 +125,33 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(corpus_table(spark, folder, "documents"), personal_data.trained_tagger())
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+
+
+def similar_shingle_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share four fifths of their five-word shingles, directly or over others."""
+    return set_join.similar_texts(corpus_table(spark, folder, "documents"), size=5, percent=80)
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The usual form of every word of six letters or more that occurs five times or more."""
+    return spelling.group_variants(spelling.count_words(docs, min_length=6, min_count=5), factor=5)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Repeated passages of every document: their number, the most often repeated one, and digests."""
+    times = lambda run: F.floor(1000 * run["length"] / run["period"])
+    # Of two runs the one repeated more often comes first: cross products compare the fractions exactly.
+    more = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    earlier = lambda a, b: (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["period"] < b["period"]))
+    better = lambda a, b: (more(a, b) > 0) | ((more(a, b) == 0) & earlier(a, b))
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(better(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    found = periodic.periodic_runs(docs, shortest=24, times=3).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")),
+        times(F.col("best")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
