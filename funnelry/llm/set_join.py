@@ -7,20 +7,20 @@ of two shingles is rarer than a shingle. Large sets, for which pairs would be
 too many, are matched by the single shingles. The size where one way takes over
 from the other is the one with the lowest cost on the corpus at hand.
 
-Sets that share a key form bunches. Inside a bunch the inverted lists of all
-shingles are scanned, which counts every intersection exactly. Equal sets are
-matched once.
+Sets that share a key form bunches. Inside a bunch inverted lists are scanned,
+which counts intersections exactly: those of the prefixes first, then, where two
+sets can still match, those of the whole sets. Equal sets are matched once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelry.llm.texts import map_texts, ship_library
@@ -30,9 +30,9 @@ from funnelry.session import materialize
 #: Counters that estimate how often a shingle occurs. Their number never grows.
 COUNTERS = 1 << 20
 #: Shingles of a part of a bunch; a larger bunch is compared part by part.
-PART = 1 << 18
-#: From this size on, pairs of shingles are always too many.
-LARGE = 256
+PART = 1 << 20
+#: From this size on, the pairs of shingles in a prefix would outnumber its shingles many times.
+LARGE = 24
 #: Rows up to which a table is sent to every executor.
 SMALL_TABLE = 1_000_000
 
@@ -118,36 +118,43 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return map_texts(docs.withColumn("text_key", F.xxhash64("text")), start, made, carry=("doc_id", "text_key"))
 
 
+def _can_differ(percent: int) -> Column:
+    """Whether a set matches others than equal ones: one more shingle must leave it at the threshold."""
+    return F.col("n") * (100 - percent) >= percent
+
+
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
     """The largest size at which sets are matched by pairs, for the lowest cost in all.
 
     Pairs cost a row each, single shingles the lists that they lead to.
     """
-    costs = sets.where(F.col("n") < LARGE).groupBy("n").agg(F.count("*").alias("sets"), F.sum("scan").alias("scan")).collect()
+    costs = sets.where((F.col("n") < LARGE) & _can_differ(percent)).groupBy("n").agg(F.count("*").alias("sets"), F.sum("scan").alias("scan")).collect()
     pairs, lists = np.zeros(LARGE), np.zeros(LARGE)
     for row in costs:
         wide = row["n"] - _shared_of(row["n"], percent) + 2
         pairs[row["n"]], lists[row["n"]] = row["sets"] * wide * (wide - 1) / 2, row["scan"]
-    return int(np.argmin(np.cumsum(pairs) + lists.sum() - np.cumsum(lists)))
+    # Of equal costs the largest size is taken: pairs lead to fewer sets that don't match.
+    return LARGE - 1 - int(np.argmin((np.cumsum(pairs) + lists.sum() - np.cumsum(lists))[::-1]))
 
 
 def match_keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """``key`` and ``digest``: sets at the threshold have at least one key in common.
+    """``key``, ``mark`` and ``n``: sets at the threshold have at least one key in common.
 
-    Sets just below the boundary get both kinds of keys, as a larger one may match them.
+    ``mark`` is a hash of the set. Sets just below the boundary get both kinds of
+    keys, as a larger one may match them.
     """
+    mark = F.xxhash64("digest").alias("mark")
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.size("prefix") - 1),
             lambda i: F.transform(F.slice("prefix", i + 1, F.size("prefix")), lambda later: F.xxhash64(F.element_at("prefix", i), later)),
         )
     )
-    # A set that can't differ from an equal one by a shingle has no other partner.
-    can_differ = sets.where(F.col("n") * (100 - percent) >= percent)
-    small = can_differ.where(F.col("n") <= boundary).select("digest", F.explode(pairs).alias("key"))
+    can_differ = sets.where(_can_differ(percent))
+    small = can_differ.where(F.col("n") <= boundary).select(mark, "n", F.explode(pairs).alias("key"))
     singles = F.slice("prefix", 1, F.size("prefix") - 1)
-    large = can_differ.where(F.col("n") * 100 >= (boundary + 1) * percent).select("digest", F.explode(singles).alias("key"))
-    return small.unionByName(large).select("key", "digest")
+    large = can_differ.where(F.col("n") * 100 >= (boundary + 1) * percent).select(mark, "n", F.explode(singles).alias("key"))
+    return small.unionByName(large)
 
 
 def _sent_if_small(table: DataFrame) -> DataFrame:
@@ -155,89 +162,146 @@ def _sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL_TABLE else table
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that it is connected to over links at the threshold.
+#: Whether a set of one size matches others, by their intersections and sizes.
+Enough = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+
+
+def at_threshold(percent: int) -> Enough:
+    """Whole sets match if their Jaccard index is at least ``percent`` hundredths."""
+    return lambda common, n, sizes: 100 * common >= percent * (n + sizes - common)
+
+
+def may_reach(percent: int) -> Enough:
+    """Prefixes match if their sets can still be at the threshold.
+
+    What two sets share beyond the end of a prefix can't be more than what is
+    left of the set, so the rest must be common to both prefixes.
+    """
+
+    def enough(common: np.ndarray, n: int, sizes: np.ndarray) -> np.ndarray:
+        needed = -(-percent * (n + sizes) // (100 + percent))
+        left = np.maximum(_shared_of(n, percent), _shared_of(sizes, percent)) - 2
+        return (common >= np.maximum(needed - left, 1)) & (100 * np.minimum(n, sizes) >= percent * np.maximum(n, sizes))
+
+    return enough
+
+
+def linked_sets(sets: Sequence[np.ndarray], sizes: np.ndarray, enough: Enough) -> np.ndarray:
+    """For each set the first one that it is connected to over matches.
 
     For every set the inverted lists of its shingles are scanned, which gives its
-    intersection with each other set.
+    intersection with each other set. ``sizes`` are those of the whole sets.
     """
-    sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
+    ends = np.cumsum([0] + [len(s) for s in sets])
     shingles, lists = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(lists, kind="stable")
-    holders = np.repeat(np.arange(len(sets)), sizes)[order]
+    holders = np.repeat(np.arange(len(sets)), np.diff(ends))[order]
     bounds = np.searchsorted(lists[order], np.arange(len(shingles) + 1))
     root = np.arange(len(sets))
     for i in range(len(sets)):
-        own = lists[ends[i] - sizes[i] : ends[i]]
+        own = lists[ends[i] : ends[i + 1]]
         own = own[bounds[own + 1] - bounds[own] > 1]
         if len(own):
             common = np.bincount(np.concatenate([holders[a:b] for a, b in zip(bounds[own], bounds[own + 1])]), minlength=len(sets))
-            joined = np.unique(root[100 * common >= percent * (sizes + sizes[i] - common)])
+            matches = enough(common, sizes[i], sizes)
+            matches[i] = True
+            joined = np.unique(root[matches])
             if len(joined) > 1:
                 root[np.isin(root, joined)] = joined[0]
     return root
 
 
-def _compare(percent: int):
-    """Links inside each deal of a stream that is sorted by deal."""
+def _links(dealt: DataFrame, enough: Enough) -> DataFrame:
+    """Links ``a``, ``b`` between the digests of matching sets that share a deal.
+
+    ``dealt`` has ``deals``, ``digest``, the size ``n`` of the set and ``shingles``.
+    """
 
-    def links(digests: list[bytes], sets: list[np.ndarray]) -> pa.RecordBatch:
-        root = linked_sets(sets, percent)
+    def links(held: dict[bytes, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        digests = list(held)
+        sizes, sets = zip(*held.values())
+        root = linked_sets(sets, np.array(sizes), enough)
         moved = np.flatnonzero(root != np.arange(len(root)))
         ends = [pa.array([digests[i] for i in side], pa.binary()) for side in (moved, root[moved])]
         return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deal, digests, sets = None, [], []
+        deal, held = None, {}
         for batch in batches:
-            for now, digest, held in zip(*(column.to_pylist() for column in batch.columns)):
+            bounds, shingles = batch["shingles"].offsets.to_numpy(), batch["shingles"].values.to_numpy()
+            for i, (now, digest, n) in enumerate(zip(*(batch[c].to_pylist() for c in ("deal", "digest", "n")))):
                 if now != deal:
-                    if len(sets) > 1:
-                        yield links(digests, sets)
-                    deal, digests, sets = now, [], []
-                digests.append(digest)
-                sets.append(np.frombuffer(held, np.uint64))
-        if len(sets) > 1:
-            yield links(digests, sets)
+                    if len(held) > 1:
+                        yield links(held)
+                    deal, held = now, {}
+                held[digest] = n, shingles[bounds[i] : bounds[i + 1]]  # a row that was delivered twice comes twice
+        if len(held) > 1:
+            yield links(held)
 
-    return run
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.select(F.explode("deals").alias("deal"), "digest", "n", "shingles").repartition(tasks, "deal")
+    return spread.sortWithinPartitions("deal").mapInArrow(run, "a binary, b binary")
+
+
+def _dealt(bunched: DataFrame, part: int, weight: Column) -> DataFrame:
+    """Name the ``deals`` in which each set of a bunch is compared.
+
+    A bunch of more than ``part`` shingles is cut into parts, and every pair of
+    parts is a deal of its own, so that no task holds an unbounded group.
+    """
+    parts = bunched.groupBy("bunch").agg(F.ceil(F.sum(weight) / part).cast("int").alias("parts")).where("parts > 1")
+    own = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+    deals = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64("bunch", F.least(i, own), F.greatest(i, own)))
+    whole = F.array(F.xxhash64("bunch"))
+    return bunched.join(parts, "bunch", "left").withColumn("deals", F.when(F.col("parts").isNull(), whole).otherwise(deals)).drop("bunch", "parts")
+
+
+def _bands(percent: int) -> Column:
+    """Two neighbouring bands of sizes for a set of size ``n``: sets at the threshold have one in common."""
+    band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
+    return F.array(band, band + 1)
 
 
 def _bunches(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """``digest`` and ``bunch`` of all sets that share a key with another one."""
+    """``mark`` and ``bunch`` of all sets that share a key with another one of a fitting size.
+
+    Copies have the same mark. Different sets with the same mark would only share
+    a bunch, where sets are compared themselves.
+    """
     keys = match_keys(sets, boundary, percent)
-    shared = materialize(keys.groupBy("key").count().where("count > 1").select("key"))
-    entries = materialize(keys.join(_sent_if_small(shared), "key"))
-    first = entries.groupBy("key").agg(F.min("digest").alias("first"))
-    return connected_components(entries.join(first, "key").select("digest", "first")).toDF("digest", "bunch")
+    ends = keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    shared = materialize(ends.where("low < high").select("key"))
+    entries = keys.join(_sent_if_small(shared), "key").select("key", "mark", F.explode(_bands(percent)).alias("band"))
+    entries = materialize(entries.distinct())
+    first = entries.groupBy("key", "band").agg(F.min("mark").alias("first"))
+    return connected_components(entries.join(first, ["key", "band"]).select("mark", "first")).toDF("mark", "bunch")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, boundary: int, size: int, percent: int, part: int = PART) -> DataFrame:
+def set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, bunches: DataFrame, size: int, percent: int, part: int = PART) -> DataFrame:
     """Links ``a``, ``b`` between digests that connect all sets at the threshold.
 
-    ``sets`` has one row per distinct set, with one document that holds it. A
-    bunch of more than ``part`` shingles is cut into parts, and every pair of
-    parts is compared on its own, so that no task holds an unbounded group.
+    ``rows`` has the prefixes, ``sets`` one row per distinct set with a document
+    that holds it. First the prefixes of a bunch are compared. Only sets that can
+    still match by what their prefixes share are fetched and compared whole.
     """
-    bunches = materialize(_bunches(sets, boundary, percent).join(sets.select("digest", "n", "doc_id", "text_key"), "digest"))
-    parts = bunches.groupBy("bunch").agg(F.ceil(F.sum("n") / part).cast("int").alias("parts")).where("parts > 1")
-    own = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
-    deals = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64("bunch", F.least(i, own), F.greatest(i, own)))
-    dealt = bunches.join(parts, "bunch", "left").select(
-        "digest", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.when(F.col("parts").isNull(), F.array(F.xxhash64("bunch"))).otherwise(deals).alias("deals")
-    )
+    bunched = materialize(bunches.join(sets.withColumn("mark", F.xxhash64("digest")), "mark").drop("mark"))
+    banded = bunched.select("*", F.explode(_bands(percent)).alias("band")).withColumn("bunch", F.xxhash64("bunch", "band")).drop("band")
+    dealt = materialize(_dealt(banded, part, F.col("n") * (100 - percent) / 100))
+    one = dealt.select(F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "deals")
+    same = (F.col("digest") == F.col("_digest")) & (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    first = rows.join(_sent_if_small(one), same).select("deals", "digest", "n", F.col("prefix").alias("shingles"))
+    closer = connected_components(_links(first, may_reach(percent))).toDF("digest", "bunch")
+
+    dealt = _dealt(materialize(closer.join(sets, "digest")), part, F.col("n"))
+    one = materialize(dealt.select("digest", "n", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "deals"))
     same = (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    held = docs.select("doc_id", "text").join(_sent_if_small(materialize(dealt)), same)
+    held = docs.select("doc_id", "text").join(_sent_if_small(one), same)
 
     def start():
-        return lambda found: {"shingles": [shingle_set(text, size).tobytes() for text in found]}
+        return lambda found: {"shingles": [shingle_set(text, size).view(np.int64) for text in found]}
 
-    # Rows that were delivered twice have the same id and text.
-    once = map_texts(held.select("digest", "deals", "text").dropDuplicates(["digest"]), start, [("shingles", pa.binary())], carry=("digest", "deals"))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = once.select(F.explode("deals").alias("deal"), "digest", "shingles").repartition(tasks, "deal").sortWithinPartitions("deal")
-    return spread.mapInArrow(_compare(percent), "a binary, b binary")
+    whole = map_texts(held, start, [("shingles", pa.list_(pa.int64()))], carry=("deals", "digest", "n"))
+    return _links(whole, at_threshold(percent))
 
 
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, boundary: int | None = None, part: int = PART) -> DataFrame:
@@ -252,11 +316,11 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, boundary: i
     matched by pairs of shingles; by default it is worked out.
     """
     rows = materialize(prefixes(docs, size, percent))
-    one = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key", "n", "prefix", "scan")).alias("one")
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key", "n")).alias("one")
     sets = materialize(rows.where("n > 0").groupBy("digest").agg(one).select("digest", "one.*").drop("missing"))
     if boundary is None:
-        boundary = cheapest_boundary(sets, percent)
-    joined = connected_components(set_links(docs, sets, boundary, size, percent, part)).toDF("digest", "component")
+        boundary = cheapest_boundary(rows, percent)
+    joined = connected_components(set_links(docs, rows, sets, _bunches(rows, boundary, percent), size, percent, part)).toDF("digest", "component")
     classes = sets.select("digest", "doc_id").join(joined, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     named = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members = classes.join(named, "component").select("digest", "component_id")

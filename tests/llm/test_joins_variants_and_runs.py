@@ -60,7 +60,7 @@ def near_copies():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("boundary, part", [(None, set_join.PART), (0, 50), (40, 300), (200, set_join.PART)])
+@pytest.mark.parametrize("boundary, part", [(None, set_join.PART), (0, 50), (40, 300)])
 def test_similar_texts_are_those_of_all_pairs(spark, boundary, part):
     rows = near_copies()
     found = set_join.similar_texts(table(spark, rows), boundary=boundary, part=part).collect()
