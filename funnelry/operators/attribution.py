@@ -120,7 +120,7 @@ def attribution_linear(stg_conversions: DataFrame, stg_sessions: DataFrame) -> D
     )
     untouched = probes.join(n, keys, "left_anti").select(
         F.lit(NO_TOUCH).alias("traffic_source"), F.col("_rev").cast("double").alias("share"),
-        F.col("_c").alias("t"),
+        F.lit(0).alias("t"),  # no session, so no pair of session and purchase
     )
     return shared.unionByName(untouched).groupBy("traffic_source").agg(
         F.sum("t").cast("long").alias("touches"), F.sum("share").alias("attributed_revenue")
@@ -280,10 +280,10 @@ t AS (SELECT DISTINCT pi.pid, s.session_id, s.traffic_source
        AND s.session_start >= pi.day_end - INTERVAL {LINEAR_WINDOW_DAYS} DAY
        AND s.session_start < pi.day_end),
 n AS (SELECT pid, count(*) AS n FROM t GROUP BY pid),
-c AS (SELECT t.traffic_source, CAST(pi.revenue AS DOUBLE) / n.n AS share
+c AS (SELECT t.traffic_source, CAST(pi.revenue AS DOUBLE) / n.n AS share, 1 AS touch
       FROM t JOIN n USING (pid) JOIN pi USING (pid)
       UNION ALL
-      SELECT '{NO_TOUCH}', CAST(pi.revenue AS DOUBLE) FROM pi WHERE pid NOT IN (SELECT pid FROM n))
-SELECT traffic_source, CAST(count(*) AS BIGINT) AS touches, sum(share) AS attributed_revenue
+      SELECT '{NO_TOUCH}', CAST(pi.revenue AS DOUBLE), 0 FROM pi WHERE pid NOT IN (SELECT pid FROM n))
+SELECT traffic_source, CAST(sum(touch) AS BIGINT) AS touches, sum(share) AS attributed_revenue
 FROM c GROUP BY traffic_source
 """

@@ -146,7 +146,7 @@ def quality_violations(loaded: Mapping[str, DataFrame]) -> DataFrame:
         ("events_unknown_name", name.isNull() | ~name.isin(*JOURNEY_EVENTS)),
     ])
     ctype = F.lower(F.trim(c("conversion_type")))
-    revenue = c("revenue").cast("decimal(18,2)")
+    revenue = c("revenue")
     conversions = failing("raw_conversions", [
         ("conversions_bad_revenue",
          revenue.isNull() | ((revenue < 0) & (ctype.isNull() | (ctype != F.lit("refund"))))),
@@ -424,7 +424,7 @@ v AS (
   WHERE lower(trim(event_name, ' ')) IS NULL OR lower(trim(event_name, ' ')) NOT IN
         ({", ".join(f"'{n}'" for n in JOURNEY_EVENTS)})
   UNION ALL SELECT 'conversions_bad_revenue' FROM loaded_conversions
-  WHERE revenue IS NULL OR (CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) < 0
+  WHERE revenue IS NULL OR (revenue < 0
         AND (lower(trim(conversion_type, ' ')) IS NULL
              OR lower(trim(conversion_type, ' ')) <> 'refund'))
   UNION ALL SELECT 'conversions_null_id' FROM loaded_conversions WHERE conversion_id IS NULL),

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelry.operators import kpis, marts, quality, reports, segments, staging
+from funnelry.operators import automation, kpis, marts, quality, reports, segments, staging
 from funnelry.operators.staging import STAGED_FEEDS_SQL
 from funnelry.plans.layers import MART_TABLES, STAGING_TABLES, Layers, StoredLayers
-from funnelry.session import use_utc
+from funnelry.session import materialize, use_utc
 from funnelry.sources import feeds as feedmod
 from funnelry.sources.warehouse import MART, QUARANTINE, RAW, REPORT, STAGING, Warehouse
 
@@ -140,6 +140,58 @@ def build_warehouse(
     return table_row_counts(wh)
 
 
+def _layer_tables() -> list[tuple[str, str]]:
+    """Layer and name of the fifteen tables that a build stores."""
+    return [(RAW, n) for n in feedmod.FEED_NAMES] + [(STAGING, n) for n in STAGING_TABLES] + [(MART, n) for n in MART_TABLES]
+
+
+def clean_up_warehouse(wh: Warehouse) -> DataFrame:
+    """Free what replaced builds still occupy and report the storage of each table.
+
+    Returns (layer, table_name, row_count, bytes_before, bytes_after) of the
+    fifteen tables. Versions that an open warehouse object has read stay.
+    """
+    before = materialize(wh.stored_bytes().withColumnRenamed("bytes", "bytes_before"))
+    wh.clean_up()
+    after = materialize(wh.stored_bytes().withColumnRenamed("bytes", "bytes_after"))
+    return table_row_counts(wh).join(before, ["layer", "table_name"]).join(after, ["layer", "table_name"])
+
+
+def erase_user_data(wh: Warehouse, user_ids: DataFrame) -> DataFrame:
+    """Erase users from all stored layers; (layer, table_name, rows_before, rows_after).
+
+    ``user_ids`` has one column of ids, compared without surrounding spaces. Their
+    rows go from the five raw tables, and so do events without a user in a session
+    that goes. Staging and marts are rebuilt from what is left and published
+    together with it. All other stored tables (reports, extracts, quarantine)
+    are dropped, as they may name erased users; run their jobs again. The replaced
+    versions are removed if this application wrote them and no open warehouse
+    object has read them; those of earlier applications have to be deleted by hand.
+    """
+    use_utc(wh.spark)
+    before = materialize(table_row_counts(wh).withColumnRenamed("row_count", "rows_before"))
+    trimmed = lambda c: F.trim(F.col(c))
+    erased = materialize(user_ids.select(F.trim(F.col(user_ids.columns[0])).alias("erased")).where("erased IS NOT NULL").distinct())
+    sessions = wh.read(RAW, "raw_sessions")
+    gone = sessions.join(erased, trimmed("user_id") == erased["erased"], "left_semi").select(trimmed("session_id").alias("gone")).distinct()
+    with wh.build():
+        for name in feedmod.FEED_NAMES:
+            left = wh.read(RAW, name).join(erased, trimmed("user_id") == F.col("erased"), "left_anti")
+            if name == "raw_events":
+                no_user = F.coalesce(trimmed("user_id"), F.lit("")) == ""
+                left = left.join(gone, F.when(no_user, trimmed("session_id")) == F.col("gone"), "left_anti")
+            wh.write(left, RAW, name)
+        materialize_staging(wh)
+        materialize_marts(wh)
+        for layer, name in wh.tables():
+            if (layer, name) not in _layer_tables():
+                wh.drop(layer, name)
+    wh.close()
+    wh.clean_up()
+    after = table_row_counts(wh).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, ["layer", "table_name"])
+
+
 def build_warehouse_from_csv(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     """Build all layers from feeds delivered as CSV and report what each raw column holds.
 
@@ -185,6 +237,18 @@ def kpi_report(wh: Warehouse) -> DataFrame:
     ]).select("query_name", "row_count")
 
 
+# -- automated traffic -----------------------------------------------------
+def separate_automated_traffic(wh: Warehouse) -> DataFrame:
+    """Store the events of people as a table of their own and report the automated accounts."""
+    use_utc(wh.spark)
+    events = wh.read(STAGING, "stg_events")
+    with wh.build():
+        wh.write(automation.automated_accounts(events), REPORT, "traffic/automated_accounts")
+        found = wh.read(REPORT, "traffic/automated_accounts")
+        wh.write(automation.events_of_people(events, found), REPORT, "traffic/events_of_people")
+    return found
+
+
 # -- data quality -----------------------------------------------------------
 def validate_and_quarantine(wh: Warehouse) -> DataFrame:
     """Check stored raw rows against the quality rules and write failing rows to quarantine.
@@ -235,12 +299,13 @@ def segment_dashboard_refresh(
         ),
         "segment_user_detail": segments.segment_user_detail(seg),
     }
-    for name, df in out.items():
-        wh.write(df, REPORT, f"segment/{name}")
-    for name in ("segment_monthly_funnel", "segment_channel_summary", "segment_country_summary",
-                 "segment_plan_summary", "segment_user_detail"):
-        wh.write(reports.export_formatted(wh.read(REPORT, f"segment/{name}")), REPORT,
-                 f"export/{name}")
+    with wh.build():
+        for name, df in out.items():
+            wh.write(df, REPORT, f"segment/{name}")
+        for name in ("segment_monthly_funnel", "segment_channel_summary", "segment_country_summary",
+                     "segment_plan_summary", "segment_user_detail"):
+            wh.write(reports.export_formatted(wh.read(REPORT, f"segment/{name}")), REPORT,
+                     f"export/{name}")
     return wh.read(REPORT, "segment/segment_headline_kpis")
 
 

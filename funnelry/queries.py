@@ -17,6 +17,8 @@ from funnelry.operators import (
     acquisition,
     attribution,
     cohorts,
+    automation,
+    conversion,
     events,
     experiments,
     history,
@@ -25,6 +27,7 @@ from funnelry.operators import (
     propensity,
     purchases,
     quality,
+    refunds,
     reports,
     segments,
     staging,
@@ -444,6 +447,20 @@ def user_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.user_record_history(_delivered(spark, source_dir, "raw_users"))
 
 
+# -- conversion over time -------------------------------------------------------------
+def conversion_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    last = _delivered(spark, source_dir, "raw_conversions").select(F.max("received_at").cast("date"))
+    return conversion.conversion_curves(latest_user_records(spark, source_dir), _layers(spark, source_dir).stg_conversions, last)
+
+
+def conversion_rate_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.conversion_rate_drivers(latest_user_records(spark, source_dir), _layers(spark, source_dir).rollup)
+
+
+def match_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refunds.match_refunds(_layers(spark, source_dir).stg_conversions)
+
+
 # -- attribution -----------------------------------------------------------------------
 def attribution_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
@@ -516,6 +533,19 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh, inputs)
 
 
+def separate_automated_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.separate_automated_traffic(_built(spark, source_dir))
+
+
+def clean_up_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse twice and free what the first build left behind."""
+    for _ in range(2):
+        wh = _warehouse(spark, source_dir)
+        jobs.build_warehouse(spark, _delivered_all(spark, source_dir), wh, feeds.delivered_files(spark, source_dir))
+        wh.close()
+    return jobs.clean_up_warehouse(wh)
+
+
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.table_row_counts(_built(spark, source_dir))
 

@@ -17,6 +17,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +167,8 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
         )
         heads = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
         groups = heads.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-        parts = [bind_by_name(spark.read.options(**options).csv(sorted(g["files"])), feed) for g in groups]
+        # File metadata gives encoded paths.
+        parts = [bind_by_name(spark.read.options(**options).csv(sorted(map(unquote, g["files"]))), feed) for g in groups]
     except FeedError:
         raise
     except Exception as exc:

@@ -139,8 +139,8 @@ def test_user_extract_is_written(spark):
 
 
 def test_csv_files_with_different_column_orders(spark, tmp_path):
-    folder = tmp_path / "raw_signups.csv"
-    folder.mkdir()
+    folder = tmp_path / "new 100% deliveries" / "raw_signups.csv"
+    folder.mkdir(parents=True)
     (folder / "a.csv").write_text('signup_id,user_id,signup_date,signup_method,signup_status,received_at\nS1,U1,2024-01-02,"a ""b"", c",failed,2024-01-03 00:00:00\n')
     (folder / "b.csv").write_text("user_id,signup_id,received_at,signup_method,signup_status,signup_date\nU2,S2,2024-01-03 00:00:00,sso,completed,\n")
     got = {r.signup_id: r for r in feeds.read_csv_feed(spark, str(folder), "raw_signups").collect()}
