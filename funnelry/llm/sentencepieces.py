@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from funnelry.llm.texts import keep_for_module, map_texts
 
 SPACE = "▁"
-#: Pairs of pieces, and words, that a Python worker remembers at most.
-REMEMBERED, REMEMBERED_WORDS = 300_000, 700_000
+#: Pairs of pieces, and words of each of two generations, that a Python worker remembers at most.
+REMEMBERED, REMEMBERED_WORDS = 200_000, 250_000
 #: Positions between two looks for a common boundary.
 LOOK = 64
 
@@ -151,44 +151,59 @@ class _Runs(dict):
     """Packed ids by run, worked out when a run is first met.
 
     Where no piece has two neighbouring characters of a run in a row, its ids
-    meet in that boundary, and both sides are remembered on their own.
+    meet in that boundary, and both sides are remembered on their own. When the
+    memory is full, runs that aren't met again in the next round are forgotten.
+
+    Every run is decoded when it is worked out. One that doesn't come back as it
+    was isn't remembered, so ``lossy`` is set each time it is met.
     """
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        self.older: dict[str, bytes] = {}
+        self.lossy = False
         self.neighbours = {p[i : i + 2] for p in pieces.ids for i in range(len(p) - 1)}
         self.mark = array("i", [pieces.byte_ids[b] for b in SPACE.encode()]).tobytes()
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+        found = self.older.get(run)
+        if found is None:
+            found = self._pack(run)
+            if b"".join(map(self.pieces.bytes.__getitem__, memoryview(found).cast("i"))) != run.encode():
+                self.lossy = True
+                return found
+        if len(run) <= LOOK:
+            if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[run] = found
+        return found
+
+    def _pack(self, run: str) -> bytes:
         if SPACE in run:
             # A space mark that stands in the text itself has no piece: it is spelled in bytes.
             return self.mark.join(self[part] if part else b"" for part in run.split(SPACE))
         marked, near = run.replace(" ", SPACE), self.neighbours
         cuts = [i for i in range(1, len(run)) if marked[i - 1 : i + 1] not in near]
         if cuts:
-            found = b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
-        else:
-            found = array("i", self.pieces.encode_run(marked)).tobytes()
-        if len(run) <= LOOK:
-            self[run] = found
-        return found
+            return b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
+        return array("i", self.pieces.encode_run(marked)).tobytes()
 
 
 def encoder(pieces: Pieces):
-    """A function from a text to its ids as a numpy array.
+    """A function from a text to its ids as a numpy array, and whether they decode to the very text.
 
     No piece has a space mark behind another character, so the words of a text,
     each with the spaces before it, are encoded on their own.
     """
     known = _Runs(pieces)
 
-    def encode(text: str) -> np.ndarray:
+    def encode(text: str) -> tuple[np.ndarray, bool]:
         if not text:
-            return np.empty(0, np.int32)
+            return np.empty(0, np.int32), True
+        known.lossy = False
         runs = re.findall(" *[^ ]+| +", " " + text)
-        return np.frombuffer(b"".join(map(known.__getitem__, runs)), np.int32)
+        return np.frombuffer(b"".join(map(known.__getitem__, runs)), np.int32), not known.lossy
 
     return encode
 
@@ -215,13 +230,12 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        pieces, encode = _vocabulary(shared.value)
+        _, encode = _vocabulary(shared.value)
         keep_for_module(__name__, _vocabulary.cache_clear)
 
         def work(texts):
-            texts = [None if t is None else t.decode() for t in texts]
-            ids = [None if t is None else encode(t) for t in texts]
-            same = [i is None or pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+            made = [(None, True) if t is None else encode(t.decode()) for t in texts]
+            ids, same = zip(*made) if made else ((), ())
             return {"token_ids": ids, "n_tokens": [0 if i is None else len(i) for i in ids], "decodes": same}
 
         return work

@@ -79,7 +79,9 @@ def test_tagger_finds_spans_of_new_examples():
 
 
 @pytest.mark.skipif(not os.path.isfile(MODEL), reason="no tokenizer files")
-def test_ids_equal_the_library_and_decode_to_the_text(spark, folder):
+@pytest.mark.parametrize("remembered", [250_000, 7])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, folder, monkeypatch, remembered):
+    monkeypatch.setattr(sentencepieces, "REMEMBERED_WORDS", remembered)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     docs = corpus_table(spark, folder, "documents").limit(300)
     encoded = sentencepieces.encode_texts(docs, sentencepieces.read_model(MODEL))
@@ -90,8 +92,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, folder):
     rng = random.Random(8)
     odd = ["".join(rng.choices("ab theqr  \n\té梦😀x.,-0▁", k=rng.randint(0, 80))) for _ in range(500)] + ["lo" * 3000, " " * 900]
     for text in odd:
-        ids = encode(text).tolist()
-        assert pieces.decode(ids) == text
+        ids, same = encode(text)
+        ids = ids.tolist()
+        assert same and pieces.decode(ids) == text
         assert "▁" in text or ids == library.encode(text)
 
 
