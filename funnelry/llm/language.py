@@ -20,30 +20,34 @@ from pyspark.sql import functions as F
 
 from funnelry.llm.texts import map_texts
 
-#: Symbols of a context tree: frequent bytes of letters have one each, all gaps share one.
-SYMBOLS = 64
+#: Symbols of a context tree: any gap between letters, a to z, and every byte beyond ASCII.
+SYMBOLS = 1 + 26 + 128
 #: Bytes of a text that are summed at once.
 PIECE = 1 << 18
 UNKNOWN = "und"
 
-_GAPS = bytes(32 if c < 128 and not chr(c).isalpha() else ord(chr(c).lower()) if c < 128 else c for c in range(256))
+_SYMBOL_OF = bytes(c - 101 if c >= 128 else ord(chr(c).lower()) - 96 if chr(c).isalpha() else 0 for c in range(256))
 
 
 @dataclass
 class LanguageModel:
-    """Languages, the symbol of each byte, and the code length (nats) of each context and symbol."""
+    """Languages, the row of each context of two symbols, and the code length (nats) of each row and symbol.
+
+    Only contexts that were seen have a row of their own. All others have that
+    of their last symbol: leaving a context that has seen nothing costs nothing.
+    """
 
     languages: list[str]
-    symbol_of: bytes
+    row_of: np.ndarray
     lengths: np.ndarray
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """The code length of a whole text in every language."""
         total = np.zeros(len(self.languages))
-        codes = np.frombuffer(b"\0\0" + text.translate(_GAPS).translate(self.symbol_of), np.uint8)
+        codes = np.frombuffer(b"\0\0" + text.translate(_SYMBOL_OF), np.uint8)
         for at in range(0, len(text), PIECE):
             c = codes[at : at + PIECE + 2].astype(np.int32)
-            rows = self.lengths[(c[:-2] * SYMBOLS + c[1:-1]) * SYMBOLS + c[2:]]
+            rows = self.lengths[self.row_of[c[:-2] * SYMBOLS + c[1:-1]] * SYMBOLS + c[2:]]
             total += np.ones(len(rows), np.float32) @ rows
         return total
 
@@ -80,25 +84,24 @@ def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def train_languages(texts: dict[str, list[bytes]]) -> LanguageModel:
     """Count the context trees of every language and freeze them."""
     languages = sorted(texts)
-    gapped = {k: [b"  " + t.translate(_GAPS) for t in texts[k]] for k in languages}
-    uses = np.zeros(256, np.int64)
+    pairs = []
     for k in languages:
-        uses += np.bincount(np.frombuffer(b"".join(gapped[k]), np.uint8), minlength=256)
-    uses[32] = 0
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol_of[32] = 0
-    frequent = [b for b in np.argsort(-uses, kind="stable")[: SYMBOLS - 2] if uses[b]]
-    symbol_of[frequent] = np.arange(1, len(frequent) + 1)
-    lengths = np.empty((SYMBOLS**3, len(languages)), np.float32)
-    for i, k in enumerate(languages):
-        c = symbol_of[np.frombuffer(b"".join(gapped[k]) or b"  ", np.uint8)].astype(np.int64)
-        three = np.bincount((c[:-2] * SYMBOLS + c[1:-1]) * SYMBOLS + c[2:], minlength=SYMBOLS**3).reshape([SYMBOLS] * 3)
-        two, one = three.sum(0), three.sum((0, 1))
-        p = _with_escape(one, np.full(SYMBOLS, 1 / SYMBOLS))
-        p = _with_escape(two, np.broadcast_to(p, two.shape))
-        p = _with_escape(three, np.broadcast_to(p, three.shape))
-        lengths[:, i] = -np.log(np.maximum(p, 1e-12)).reshape(-1)
-    return LanguageModel(languages, symbol_of.tobytes(), lengths)
+        c = np.frombuffer(b"".join(b"  " + t for t in texts[k]).translate(_SYMBOL_OF) or b"\0\0", np.uint8).astype(np.int32)
+        pairs.append(c[:-1] * SYMBOLS + c[1:])
+    seen = np.unique(np.concatenate([np.empty(0, np.int32), *(np.unique(p[:-1]) for p in pairs)]))
+    row_of = np.tile(np.arange(SYMBOLS, dtype=np.int32), SYMBOLS)
+    row_of[seen] = SYMBOLS + np.arange(len(seen))
+    last = seen % SYMBOLS
+    lengths = np.empty(((SYMBOLS + len(seen)) * SYMBOLS, len(languages)), np.float32)
+    for i, p in enumerate(pairs):
+        three = np.bincount((row_of[p[:-1]] - SYMBOLS) * SYMBOLS + p[1:] % SYMBOLS, minlength=len(seen) * SYMBOLS).reshape(-1, SYMBOLS)
+        two = np.zeros((SYMBOLS, SYMBOLS), np.int64)
+        np.add.at(two, last, three)
+        none = _with_escape(two.sum(0), np.full(SYMBOLS, 1 / SYMBOLS))
+        one = _with_escape(two, np.broadcast_to(none, two.shape))
+        both = _with_escape(three, one[last])
+        lengths[:, i] = -np.log(np.maximum(np.concatenate([one, both]), 1e-12)).reshape(-1)
+    return LanguageModel(languages, row_of, lengths)
 
 
 def fit_languages(docs: DataFrame, learn: Column, rows: int = 1000) -> LanguageModel:
