@@ -2,8 +2,9 @@
 
 A logistic regression over words and word beginnings. In every labelled
 sentence that names a group, the name is swapped for another one, and any
-difference between the two scores is penalised in training. A neutral mention
-of a group that toxic texts often name so doesn't count as toxic.
+difference between the two scores is penalised in training. So is the difference
+between bare names, which covers groups that no labelled text names. A neutral
+mention of a group that toxic texts often name so doesn't count as toxic.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,36 @@ IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
-    ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
+    ("christians", "muslims", "jews", "buddhists", "atheists"),
     ("black", "white", "asian", "latino", "african", "european", "arab"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("disabled", "deaf", "blind", "autistic"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber", "türken"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("behinderte", "gehörlose", "blinde", "autisten"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels"),
+    ("immigrés", "réfugiés", "étrangers", "habitants"),
+    ("handicapés", "sourds", "aveugles", "autistes"),
+    ("mujeres", "hombres", "chicas", "chicos"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "árabes", "gitanos"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales"),
+    ("inmigrantes", "refugiados", "extranjeros", "vecinos"),
+    ("discapacitados", "sordos", "ciegos", "autistas"),
 )
 
 _WORDS = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c >= 128 else 32 for c in range(256))
 #: Lengths in bytes of the word beginnings that are features.
 PREFIXES = range(3, 10)
+#: Sentences whose swaps are added up at once.
+BLOCK = 4096
 #: Words a task remembers at most.
 REMEMBERED = 400_000
 
@@ -94,6 +116,18 @@ def _matrix(texts: list[bytes], index: dict[bytes, int]) -> np.ndarray:
     return x
 
 
+def _changes_under_swaps(texts: list[bytes], index: dict[bytes, int], terms) -> np.ndarray:
+    """Sum of the outer products of how features change with the name of a group."""
+    bare = (a.encode() for group in terms for i, one in enumerate(group) for a in (one, group[(i + 1) % len(group)]))
+    sentences = chain(bare, (s for t in texts for s in swapped(t, terms)))
+    total = np.zeros((len(index), len(index)))
+    while block := list(islice(sentences, BLOCK)):
+        rows = _matrix(block, index)
+        change = rows[0::2] - rows[1::2]
+        total += change.T @ change
+    return total
+
+
 def train_toxicity(
     texts: list[bytes], labels: list[int], features: int = 800, swap_penalty: float = 10.0, ridge: float = 0.02, terms=IDENTITY_TERMS
 ) -> ToxicityModel:
@@ -120,10 +154,8 @@ def train_toxicity(
     chosen = sorted(usual, key=lambda f: (-tells(f), f))[:features]
     index = {f: i for i, f in enumerate(dict.fromkeys([*chosen, *(t.encode() for group in terms for t in group)]))}
     x = np.c_[_matrix(texts, index), np.ones(len(texts), np.float32)]
-    pairs = _matrix([s for t in texts for s in swapped(t, terms)], index)
-    change = pairs[0::2] - pairs[1::2]
     fixed = np.diag(np.r_[np.full(len(index), ridge), 1e-3])
-    fixed[:-1, :-1] += swap_penalty * (change.T @ change)
+    fixed[:-1, :-1] += swap_penalty * _changes_under_swaps(texts, index, terms)
     w = np.zeros(x.shape[1])
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
