@@ -231,7 +231,7 @@ def _compare(window: int):
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``id``, ``first``, ``end``: spans of words that start windows of documents with smaller ids."""
-    kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
+    kept = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     chars = kept.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, -(-chars // BUCKET_CHARS))
     pack = _pack(buckets, crowded_slots(kept.select("text"), buckets, window), window)
@@ -245,7 +245,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Of every passage of ``window`` words the document with the smallest id keeps
     its words. What is left is joined by single spaces. Ids are numbers, one for
     each document: rows that repeat an id don't count as earlier documents of
-    each other. A null text has no words.
+    each other. A row without an id keeps all its words and takes none from
+    others. A null text has no words.
     """
     spans = repeated_spans(docs, window).groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, F.col("doc_id").cast("long") == F.col("id"), "left")
