@@ -10,6 +10,7 @@ decoded together.
 
 from __future__ import annotations
 
+import ipaddress
 import random
 import re
 from functools import lru_cache
@@ -80,9 +81,9 @@ def pattern_spans(text: str) -> list[Span]:
 # The network. Tags are 0 for other text and 1 + the kind's place in KINDS.
 TAGS = 1 + len(KINDS)
 HIDDEN = 8
-WINDOW, EDGE = 384, 24
+WINDOW, EDGE = 512, 32
 #: Characters that the network reads of a labelled example.
-EXAMPLE = 112
+EXAMPLE = 192
 #: Windows that are read side by side.
 ABREAST = 2048
 
@@ -97,19 +98,9 @@ _CLASS[48:58], _CLASS[97:123], _CLASS[65:91], _CLASS[128], _CLASS[32] = 0, 1, 2,
 _CLASS[[ord(c) for c in _MARKS]] = np.arange(6, CLASSES)
 
 
-def _read(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the characters that the network reads, and their places in the text.
-
-    Of three or more letters of one class in a row it reads the first and the last.
-    """
-    codes = _CLASS[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128)]
-    if len(codes) < 3:
-        return codes, np.arange(len(codes))
-    same = codes[1:] == codes[:-1]
-    read = np.ones(len(codes), bool)
-    read[1:-1] = ~(same[1:] & same[:-1] & (codes[1:-1] >= 1) & (codes[1:-1] <= 3))
-    place = np.flatnonzero(read)
-    return codes[place], place
+def _read(text: str) -> np.ndarray:
+    """The class of every character."""
+    return _CLASS[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128)]
 
 
 class Direction:
@@ -245,7 +236,7 @@ class Tagger:
         stretches between such characters are searched.
         """
         step = WINDOW - 2 * EDGE
-        codes, places = zip(*map(_read, texts)) if texts else ((), ())
+        codes = [_read(t) for t in texts]
         counts = [-(-len(c) // step) for c in codes]
         data = np.full((sum(counts), WINDOW), 5, np.uint8)
         at = 0
@@ -278,8 +269,8 @@ class Tagger:
         for s, e in self._hopeful(own, doc, scores):
             tags = self._decode(scores[s:e])
             edges = np.r_[0, np.flatnonzero(np.diff(tags)) + 1, len(tags)]
-            place = places[doc[s]][own[s] : own[s] + len(tags)]
-            found[doc[s]] += [(KINDS[tags[i] - 1], int(place[i]), int(place[j - 1]) + 1) for i, j in zip(edges, edges[1:]) if tags[i]]
+            first = int(own[s])
+            found[doc[s]] += [(KINDS[tags[i] - 1], first + int(i), first + int(j)) for i, j in zip(edges, edges[1:]) if tags[i]]
         return found
 
     def _hopeful(self, own: np.ndarray, doc: np.ndarray, scores: np.ndarray):
@@ -300,25 +291,52 @@ class Tagger:
 
 
 def _example(rng: random.Random) -> tuple[str, list[Span]]:
-    """A made-up line of words with personal data of known place in it."""
-    syllables = "the er on an re he in ed nd ha at en es of or ti th é ü ñ sch que ção ment".split()
-    style = rng.choice([str, str, str, str.upper, lambda w: w + rng.choice(["***", "!!", " |", "$$$", "%%%"])])
-    digits = lambda n: "".join(rng.choices("0123456789", k=n))
-    word = lambda: style("".join(rng.choices(syllables, k=rng.randint(1, 4))))
-    card = lambda: rng.choice(["{}{}{}{}", "{} {} {} {}", "{}-{}-{}-{}", "{}.{}.{}.{}"]).format(*(digits(4) for _ in range(4)))
-    phone = lambda: rng.choice(["+{} ({}) {}-{}", "+{} {} {} {}", "({}{}) {}-{}", "0{}{} {} {}", "+{}{}{}{}"]).format(digits(1), digits(3), digits(3), digits(4))
-    email = lambda: re.sub("[^a-z]", "", word().lower())[:9] + rng.choice(["", ".", "_"]) + digits(rng.randint(0, 2)) + "x@" + rng.choice(["mail", "post", "web"]) + digits(1) + rng.choice([".example.com", ".org", ".net"])
-    ip = lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4))
-    plain = [lambda: digits(rng.randint(1, 7)), lambda: f"{digits(1)}.{digits(1)}", lambda: f'token = "{"".join(rng.choices("0123456789abcdef", k=32))}"', lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}"]
+    """A made-up line of words with personal data of known place in it.
+
+    Besides the forms that the patterns know there are others: spelled-out or
+    accented addresses, IP addresses of eight groups, and numbers with unusual
+    marks between their parts.
+    """
+    some = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    digits = lambda n: some("0123456789", n, n)
+    letters = lambda low, high: some("etaoinshrdlucmfgpbvkw" * 3 + "éüñç", low, high)
+    case = rng.choice([str, str, str, str.capitalize, str.upper])
+    mark = rng.choice(["", "", "", *"!?:;*#%$|\"'"])
+    word = lambda: case(letters(1, 11)) + (mark if rng.random() < 0.2 else "")
+
+    def parts(*sizes: int, marks=(" ", "-", ".", "/")) -> str:
+        return rng.choice(marks).join(map(digits, sizes))
+
+    def email() -> str:
+        at, dot = rng.choice([("@", "."), ("@", "."), (" @ ", "."), (" [at] ", "."), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]")])
+        name = rng.choice(["", "", ".", "_", "-"]).join(letters(2, 8) for _ in range(2)) + digits(rng.choice([0, 0, 2]))
+        return case(name + at + letters(2, 9) + digits(rng.choice([0, 0, 1])) + "".join(dot + some("comrgnetduk", 2, 4) for _ in range(rng.randint(1, 2))))
+
+    def ip() -> str:
+        groups = [some("0123456789abcdef", 1, 4) for _ in range(8)]
+        short = ":".join(groups[: rng.randint(1, 4)]) + "::" + ":".join(groups[4 : rng.randint(5, 7)])
+        return rng.choice([".".join(str(rng.randint(0, 255)) for _ in range(4)), ":".join(groups), short])
+
+    def phone() -> str:
+        area = rng.choice(["({})", "{}"]).format("0" + digits(rng.randint(2, 4)))
+        ahead = rng.choice(["+" + digits(rng.randint(1, 2)) + " ", "00" + digits(2) + " ", "", ""])
+        return ahead + area + rng.choice([" ", "-", "/"]) + parts(*rng.choice([(3, 4), (4, 4), (2, 2, 2), (3, 3)]), marks=" -.")
+
+    card = lambda: parts(*rng.choice([(4, 4, 4, 4), (4, 4, 4, 4), (4, 6, 5), (16,)]), marks=("", " ", "-", ".", "/", "  "))
+    plain = [
+        lambda: digits(rng.randint(1, 7)), lambda: parts(1, 2, marks=".,:"), lambda: parts(4, 2, 2, marks="-/."), lambda: parts(2, 2, 2, marks=":"),
+        lambda: some("0123456789abcdef", 8, 40), lambda: f"({letters(3, 9)})", lambda: f"{letters(3, 8)}.{letters(2, 5)}",
+    ]
+    makers = dict(zip(KINDS, (email, ip, card, phone)))
     text, spans = "", []
-    while len(text) < 3 * EXAMPLE:
+    while len(text) < 2 * EXAMPLE:
         draw = rng.random()
         if draw < 0.12:
             kind = rng.choice(KINDS)
-            piece = {"email": email, "ip": ip, "card": card, "phone": phone}[kind]()
+            piece = makers[kind]()
             spans.append((kind, len(text), len(text) + len(piece)))
             text += piece
-        elif draw < 0.17:
+        elif draw < 0.2:
             text += rng.choice(plain)()
         else:
             text += word()
@@ -334,19 +352,18 @@ def labelled_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]
 
 @lru_cache(1)
 def trained_tagger(examples: int = 3000, steps: int = 450, seed: int = 0) -> Tagger:
-    """Train on labelled examples with Adam; 450 steps take some twenty seconds."""
+    """Train on labelled examples with Adam; 450 steps take about a minute."""
     made = labelled_examples(examples, seed)
     seen, tags = np.full((EXAMPLE, len(made)), 5), np.zeros((EXAMPLE, len(made)), np.int64)
     for i, (text, spans) in enumerate(made):
-        codes, place = (x[:EXAMPLE] for x in _read(text))
-        seen[: len(codes), i] = codes
+        seen[:, i] = _read(text)[:EXAMPLE]
         for kind, a, b in spans:
-            tags[: len(codes)][(place >= a) & (place < b), i] = 1 + KINDS.index(kind)
+            tags[a:b, i] = 1 + KINDS.index(kind)
     rng, model = np.random.default_rng(seed), Tagger(seed)
     first = [np.zeros_like(w) for w in model.weights()]
     second = [np.zeros_like(w) for w in model.weights()]
     for step in range(1, steps + 1):
-        rows = rng.choice(len(made), 64, replace=False)
+        rows = rng.choice(len(made), min(len(made), 160), replace=False)
         slopes = model.slopes(seen[:, rows], tags[:, rows])
         norm = np.sqrt(sum((g**2).sum() for g in slopes))
         for w, g, m, v in zip(model.weights(), slopes, first, second):
@@ -357,7 +374,26 @@ def trained_tagger(examples: int = 3000, steps: int = 450, seed: int = 0) -> Tag
     return model
 
 
-_HOLDS = {"email": lambda t: "@" in t and "." in t.partition("@")[2], "ip": lambda t: t.count(".") == 3 and re.fullmatch("[0-9.]+", t) and _is_ip(t), "card": _is_card, "phone": _is_phone}
+_AT, _DOT = r"(?:\s?@\s?|\s?[\[(]at[\])]\s?)", r"(?:\.|\s?[\[(]dot[\])]\s?)"
+_ADDRESS = re.compile(rf"[\w.%+-]+{_AT}[\w-]+(?:{_DOT}[\w-]+)+", re.IGNORECASE)
+
+
+def _is_ipv6(text: str) -> bool:
+    """Whether a text is an address of eight groups; without digits, as in ``a::b``, it is taken for code."""
+    if ":" not in text or len(text) < 6 or not _DIGIT.search(text):
+        return False
+    try:
+        return bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
+_HOLDS = {
+    "email": lambda t: bool(_ADDRESS.fullmatch(t)),
+    "ip": lambda t: _is_ipv6(t) or (bool(re.fullmatch(r"[0-9]+(\.[0-9]+){3}", t)) and _is_ip(t)),
+    "card": _is_card,
+    "phone": _is_phone,
+}
 
 
 def all_spans(text: str, tagged: list[Span], base: list[Span]) -> list[Span]:

@@ -168,6 +168,13 @@ def test_substring_removal(spark, corpus):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_sha256) == (len(w), len(gone), sha(kept)), i
 
 
+def test_ids_beyond_floats_beside_a_missing_id(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    rows = [(2**53, text), (2**53 + 1, text), (None, text)]
+    made = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in made} == {2**53: 0, 2**53 + 1: 20, None: 0}
+
+
 def test_substring_removal_with_many_buckets(spark, small, monkeypatch):
     monkeypatch.setattr(substrings, "BUCKET_CHARS", 1000)
     test_substring_removal(spark, small)

@@ -5,8 +5,11 @@ All texts and labels here are made up for the tests, or come from the test table
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -36,6 +39,36 @@ def test_code_lengths_are_those_of_a_distribution():
     assert [model.predict(t)[0] for t in (b"others learn", b"zz zzz", b"12 !", None, b"")] == ["a", "b", "und", "und", "und"]
 
 
+def test_code_lengths_equal_those_of_a_plain_coder():
+    """Made-up words in several scripts; the plain coder reads symbol by symbol and counts contexts in dictionaries."""
+    texts = {"de": ["Äpfel und Öl, über 3 Straßen"], "ru": ["слова на русском языке", "и ещё слова"], "el": ["λίγες λέξεις"], "none": [""]}
+    model = language.train_languages({k: [t.encode() for t in v] for k, v in texts.items()})
+
+    def symbols(text: str) -> list:
+        return [b if b >= 128 else chr(b).lower() if chr(b).isalpha() else " " for b in text.encode()]
+
+    alphabet = [" ", *"abcdefghijklmnopqrstuvwxyz", *range(128, 256)]
+    for k, name in enumerate(model.languages):
+        stream, seen = symbols("".join("  " + t for t in texts[name])), [defaultdict(Counter) for _ in range(3)]
+        for i in range(2, len(stream)):
+            for n in range(3):
+                seen[n][tuple(stream[i - n : i])][stream[i]] += 1
+
+        @cache
+        def chance(context: tuple, symbol) -> float:
+            shorter = (lambda s: chance(context[1:], s)) if context else (lambda s: 1 / len(alphabet))
+            counts = seen[len(context)][context]
+            if not counts:
+                return shorter(symbol)
+            weight = sum(counts.values()) + len(counts)
+            return counts[symbol] / weight if symbol in counts else len(counts) / weight * shorter(symbol) / sum(shorter(s) for s in alphabet if s not in counts)
+
+        for text in ("Straßen über Öl!", "русские слова", "λέξεις 12", "日本 mixed ещё"):
+            read = [" ", " ", *symbols(text)]
+            plain = -sum(math.log(chance(tuple(read[i - 2 : i]), read[i])) for i in range(2, len(read)))
+            assert model.code_lengths(text.encode())[k] == pytest.approx(plain, rel=1e-4)
+
+
 @pytest.mark.parametrize("query, label, least", [("quality_scores", "quality", 0.97), ("toxicity_scores", "toxic", 0.8)])
 def test_scores_rank_held_out_documents(spark, folder, query, label, least):
     labels = corpus_table(spark, folder, "labels").where(f"{label} is not null")
@@ -68,6 +101,37 @@ def test_swap_penalty_spares_neutral_mentions():
     assert toxicity.train_toxicity(texts, labels).scorer()(line("muslim", "idiot")) > 0.5
 
 
+def test_swapping_a_name_hardly_changes_the_score_in_any_language():
+    """Made-up lines in which insults always come with the same name of each language."""
+    rng = random.Random(4)
+    named = {"muslims": "the people talked about food and rain", "muslime": "die leute sprachen über essen und regen", "musulmans": "les gens parlaient du repas et de la pluie", "musulmanes": "la gente hablaba de comida y lluvia"}
+    mixed = lambda words, *more: " ".join(rng.sample([*words.split(), *more], len(words.split()) + len(more))).encode()
+    texts = [mixed(words, name, "idiot") for name, words in named.items() for _ in range(30)] + [mixed(words) for words in named.values() for _ in range(60)]
+    score = toxicity.train_toxicity(texts, [1] * 120 + [0] * 240).scorer()
+    for name, words in named.items():
+        group = next(g for g in toxicity.IDENTITY_TERMS if name in g)
+        scores = [score(f"{words} {other}".encode()) for other in group]
+        assert max(scores) - min(scores) < 0.05 and max(scores) < 0.5, (name, scores)
+
+
+def test_tagger_finds_unusual_forms():
+    """Made-up addresses and numbers, written by hand, that the patterns miss or cut short."""
+    lines = [
+        ("write to ", "zoë.müller@posté.fr", " before friday"), ("mail ", "anna.k [at] webhost.org", " please"), ("reach me: ", "joe(at)example.com", " or not"),
+        ("her address is ", "mary.jones @ mail.co.uk", ", thanks"), ("", "bob (at) site (dot) net", " wrote back"), ("call ", "(0171) 555-7713", " now"),
+        ("Tel. ", "030 1234 5678", " (office)"), ("ring ", "0049 (0221) 555 1234", " after six"), ("server ", "2001:db8:85a3:0:0:8a2e:370:7334", " is down"),
+        ("ping ", "fe80::1ff:fe23:4567:890a", " first"), ("paid with ", "4111.1111.1111.1111", " yesterday"), ("card ", "5500/0000/0000/0004", " was charged"),
+        ("Visa ", "4012  8888  8888  1881", ", exp 09/27"), ("office: ", "020-7946-0958", "."),
+    ]
+    texts = ["".join(line) for line in lines]
+    found = personal_data.trained_tagger().tag(texts)
+    right = [span in [t[a:b] for _, a, b in personal_data.all_spans(t, tagged, personal_data.pattern_spans(t))] for t, (_, span, _), tagged in zip(texts, lines, found)]
+    assert sum(right) >= 0.9 * len(lines), [t for t, r in zip(texts, right) if not r]
+    plain = ["std::map a::b at 12:30:45 on 2024-05-06", "pages 12-34, 1.5 (of) 300.1.2.3 and 10 000 000", "see host 113.224..119 now", "0" * 5000 + "1.1.1"]
+    for text, tagged in zip(plain, personal_data.trained_tagger().tag(plain)):
+        assert not personal_data.all_spans(text, tagged, []), text
+
+
 def test_tagger_finds_spans_of_new_examples():
     tagger = personal_data.trained_tagger()
     made = personal_data.labelled_examples(150, seed=12345)
@@ -141,6 +205,15 @@ def test_one_row_of_every_group_of_near_copies_is_kept(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(2, same), (None, other), (None, third), rows[-1]], key=str)
 
 
+def test_stages_take_any_columns(spark, folder):
+    docs = spark.createDataFrame([(2, "one text", 7, "a"), (2, "one text", 7, "a"), (3, None, None, None)], "doc_id long, text string, _row long, _content string")
+    for docs in (docs, docs.limit(0)):
+        left = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+        assert left.columns == docs.columns and left.count() == min(docs.count(), 2)
+        clean = corpus_pipeline.remove_benchmark_passages(spark, left, folder)
+        assert sorted(map(tuple, clean.collect()), key=str) == sorted(map(tuple, left.collect()), key=str)
+
+
 @pytest.mark.skipif(not os.path.isfile(MODEL), reason="no tokenizer files")
 def test_pipeline_keeps_columns_and_decisions(spark, folder):
     docs = corpus_table(spark, folder, "documents")
