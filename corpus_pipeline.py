@@ -26,8 +26,9 @@ def _by_row(docs: DataFrame, *left_out: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, clean: DataFrame) -> DataFrame:
     """The rows that ``clean`` still holds, with its text and its length."""
-    length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    new = {"text": F.col("clean_text"), "n_chars": length}
+    new = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
     return clean.select(*((new[c] if c in new else F.col("doc_id")[c]).alias(c) for c in docs.columns))
 
 
@@ -48,15 +49,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The keys to keep are stored as well: Spark then knows their size and shuffles
     the texts only if the keys are too many to send to every executor.
     """
-    folder = f"{ensure_checkpoint_dir(spark)}/copies-{uuid.uuid4().hex}"
-    keyed = docs.select("*", F.monotonically_increasing_id().alias("_row"), F.xxhash64(*docs.columns).alias("_content"))
+    run = uuid.uuid4().hex
+    folder, row, content = f"{ensure_checkpoint_dir(spark)}/copies-{run}", f"row_{run}", f"content_{run}"
+    keyed = docs.select("*", F.monotonically_increasing_id().alias(row), F.xxhash64(*docs.columns).alias(content))
     keyed.write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=3)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id", "_content"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("_missing"), "doc_id", "_content", "_row"))
-    groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row").write.parquet(f"{folder}/kept")
-    return rows.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").select(docs.columns)
+    found = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, radius=3)
+    groups = found.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id", content), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", content, row)).alias("first")
+    groups.groupBy("component_id").agg(first).select(f"first.{row}").write.parquet(f"{folder}/kept")
+    return rows.join(spark.read.parquet(f"{folder}/kept"), row, "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
