@@ -1,12 +1,17 @@
-"""Reading out an A/B test on the funnel stages."""
+"""Reading out an A/B test on the funnel stages and on revenue."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelry.functions.numbers import to_pence
+from funnelry.session import materialize
+
 #: Normal quantile of a two-sided 95 % interval.
 Z_95 = 1.96
 OUTCOMES = {"signup": "did_signup", "activation": "did_activate", "conversion": "did_convert"}
@@ -54,3 +59,54 @@ def experiment_readout(base: DataFrame, arm: Column, outcomes: Mapping[str, str]
         F.coalesce(F.abs(z) > Z_95, F.lit(False)).alias("significant"),
         F.try_divide((nt - nc).cast("double"), F.sqrt(nt + nc)).alias("sample_ratio_z"),
     )
+
+
+#: Times the test is repeated on resampled users: puts the interval's ends within 1 % of their ranks.
+RESAMPLES = 4000
+
+
+def _resampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per arm and resample, how often its users were drawn and what they paid together."""
+    arms: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for arm, pence, users, seed in zip(*(column.to_pylist() for column in batch.columns)):
+            # Each of n users is drawn Poisson(1) times, so together they are drawn Poisson(n) times.
+            drawn = np.random.default_rng(seed % 2**64).poisson(users, RESAMPLES).astype(float)
+            # Whole pence in doubles add up exactly, so the order of rows doesn't matter.
+            arms[arm] = arms.get(arm, np.zeros((2, RESAMPLES))) + [drawn, drawn * pence]
+    for arm, (drawn, paid) in arms.items():
+        yield pa.RecordBatch.from_pydict({"arm": [arm] * RESAMPLES, "resample": np.arange(RESAMPLES), "drawn": drawn, "paid": paid})
+
+
+def experiment_revenue_readout(base: DataFrame, arm: Column) -> DataFrame:
+    """Revenue per user of both arms, their difference and its 95 % interval, in one row.
+
+    The interval comes from a Poisson bootstrap, which holds for a few large buyers among
+    many who pay nothing. Users who paid the same are drawn together, so its cost depends on
+    the number of different amounts. Draws are seeded by arm and amount: the same input gives
+    the same interval. A user's revenue is the highest on their rows. An empty arm makes its
+    mean, the difference and the interval NULL.
+    """
+    users = (
+        base.select("user_id", arm.alias("arm"), to_pence(F.coalesce("total_revenue", F.lit(0))).alias("pence"))
+        .where("arm IS NOT NULL").groupBy("user_id", "arm").agg(F.max("pence").alias("pence"))
+    )
+    amounts = materialize(users.groupBy("arm", "pence").agg(F.count("*").alias("users")))
+
+    def of(arm_name: str, value: str) -> Column:
+        return F.sum(F.when(F.col("arm") == arm_name, F.col(value)))
+
+    def mean(arm_name: str, paid: str, drawn: str) -> Column:
+        return F.try_divide(of(arm_name, paid), of(arm_name, drawn)) / 100
+
+    draws = amounts.select("*", F.xxhash64("arm", "pence").alias("seed")).mapInArrow(
+        _resampled, "arm string, resample long, drawn double, paid double"
+    )
+    differences = draws.groupBy("resample").agg((mean("treatment", "paid", "drawn") - mean("control", "paid", "drawn")).alias("d"))
+    interval = differences.agg(F.percentile("d", F.array(F.lit(0.025), F.lit(0.975))).alias("ci"))
+    paid = amounts.withColumn("paid", F.col("pence").cast("double") * F.col("users"))
+    control, treatment = mean("control", "paid", "users"), mean("treatment", "paid", "users")
+    return paid.agg(
+        *(F.coalesce(of(a, "users"), F.lit(0)).cast("long").alias(f"{a}_users") for a in ("control", "treatment")),
+        control.alias("control_revenue_per_user"), treatment.alias("treatment_revenue_per_user"), (treatment - control).alias("difference"),
+    ).crossJoin(F.broadcast(interval)).select("*", F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high")).drop("ci")

@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from funnelry.functions.dates import month_text
 from funnelry.operators import marts, staging
+from funnelry.operators.active_users import ROLLUP_SCHEMA, daily_user_sketches
+from funnelry.operators.history import latest_user_records
 from funnelry.session import use_utc
 from funnelry.sources import feeds as feedmod
-from funnelry.sources.versioned import VersionedTable
+from funnelry.sources.versioned import AppendLog, VersionedTable
 from funnelry.sources.warehouse import Warehouse
 
 INCREMENTAL_RAW = "incremental/raw"
 INCREMENTAL_MART = "incremental/mart"
 INCREMENTAL_STATE = "incremental/state"
+INCREMENTAL_ROLLUP = "incremental/rollup"
 FUNNEL_FEEDS = ("raw_users", "raw_signups", "raw_conversions")
 
 
@@ -179,6 +182,31 @@ def incremental_funnel_refresh(
     return mart.read(version)
 
 
+def refresh_active_users(delivered: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Add events delivered since the last refresh to the rollup of active users and return it.
+
+    ``delivered`` holds the event and user feeds. Only new deliveries are read, late events
+    of old days among them: they add a sketch to their day. An event delivered again changes
+    nothing. A rollup can't forget: an event that is corrected later counts as it was and as
+    it is, and users keep the country and device type they had when their event arrived.
+    """
+    use_utc(wh.spark)
+    log = AppendLog(wh.spark, wh.path(INCREMENTAL_ROLLUP, "active_users"))
+    schema = f"{ROLLUP_SCHEMA}, received_until timestamp_ntz"
+    newest = log.read(schema).agg(F.max("received_until")).first()[0]
+    events = delivered["raw_events"]
+    if newest is not None:
+        events = events.where(F.col("received_at") > F.lit(newest))
+    until = events.agg(F.max("received_at")).first()[0]
+    if until is not None:
+        staged = staging.stg_events(feedmod.load_latest(events, feedmod.EVENTS))
+        sketches = daily_user_sketches(staged, latest_user_records(delivered["raw_users"]))
+        committed = log.committed()
+        last = None if committed is None else committed.agg(F.max("b")).first()[0]
+        log.append(sketches.withColumn("received_until", F.lit(until)), 0 if last is None else last + 1)
+    return log.read(schema).drop("received_until")
+
+
 def staging_schema(name: str) -> str:
     """DDL schema of a staged table, for empty inputs."""
     return {

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from funnelry.operators import (
     acquisition,
+    active_users,
     attribution,
     cohorts,
     automation,
     conversion,
     events,
     experiments,
+    forecasts,
     history,
     identities,
     kpis,
@@ -29,7 +31,9 @@ from funnelry.operators import (
     quality,
     refunds,
     reports,
+    restatements,
     segments,
+    spend_response,
     staging,
 )
 from funnelry.plans import incremental, jobs
@@ -353,6 +357,17 @@ def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def experiment_revenue_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per user of a test whose arms were dealt by the last digit of the user id."""
+    return experiments.experiment_revenue_readout(
+        user_funnel_base(spark, source_dir), experiments.arm_by_last_digit(F.col("user_id"))
+    )
+
+
+def channel_spend_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spend_response.channel_spend_response(_layers(spark, source_dir).stg_users, _spend(spark, source_dir))
+
+
 # -- cohorts, timing and monitoring ------------------------------------------------
 def conversion_window_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
@@ -461,6 +476,16 @@ def match_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     return refunds.match_refunds(_layers(spark, source_dir).stg_conversions)
 
 
+def repeat_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    last = _delivered(spark, source_dir, "raw_conversions").select(F.max("received_at").cast("date"))
+    return forecasts.repeat_purchase_forecast(_layers(spark, source_dir).stg_conversions, last)
+
+
+def funnel_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return restatements.funnel_restatements(feeds.read_feeds(spark, source_dir, incremental.FUNNEL_FEEDS))
+
+
 # -- attribution -----------------------------------------------------------------------
 def attribution_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
@@ -570,3 +595,10 @@ def merge_feed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_funnel_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
     return incremental.incremental_funnel_refresh(spark, _delivered_all(spark, source_dir), wh)
+
+
+def active_users_from_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored rollup of active users up to date and answer from it."""
+    wh = _warehouse(spark, source_dir)
+    delivered = feeds.read_feeds(spark, source_dir, ("raw_events", "raw_users"))
+    return active_users.active_users(incremental.refresh_active_users(delivered, wh))

@@ -14,7 +14,7 @@ same latest ``received_at`` are a *key clash*, which the reload job refuses.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -201,7 +201,7 @@ def read_feeds(spark: SparkSession, source_dir: str, names=FEED_NAMES) -> dict[s
     return {n: read_feed(spark, source_dir, n) for n in names}
 
 
-def load_latest(df: DataFrame, feed: Feed) -> DataFrame:
+def load_latest(df: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
     """Apply the load rule: one row per non-NULL key (latest delivery), NULL-key rows kept.
 
     Where the feed guarantees that a key and ``received_at`` identify one
@@ -213,22 +213,25 @@ def load_latest(df: DataFrame, feed: Feed) -> DataFrame:
     (which :func:`key_clashes` finds and the reload refuses) still yields one
     real, deterministic row. Either way the aggregation combines map-side, so
     a key holding a third of the rows is reduced before the shuffle.
+
+    ``per`` names further columns of ``df``: the latest delivery is then taken
+    within each of their values, and they are kept.
     """
-    rows = df.where(F.col(feed.key).isNotNull()).groupBy(feed.key)
+    rows = df.where(F.col(feed.key).isNotNull()).groupBy(feed.key, *per)
     if feed.delivery_identified:
         keyed = rows.agg(
             *[F.max_by(c, "received_at").alias(c) for c in feed.value_columns
               if c != "received_at"],
             F.max("received_at").alias("received_at"),
-        ).select(*feed.columns)
+        ).select(*feed.columns, *per)
     else:
         whole = F.struct(
             F.col("received_at"), *[F.col(c) for c in feed.value_columns if c != "received_at"]
         )
         keyed = rows.agg(F.max(whole).alias("_r")).select(
-            feed.key, *[F.col(f"_r.{c}").alias(c) for c in feed.value_columns]
-        ).select(*feed.columns)
-    unkeyed = df.where(F.col(feed.key).isNull()).select(*feed.columns)
+            feed.key, *per, *[F.col(f"_r.{c}").alias(c) for c in feed.value_columns]
+        ).select(*feed.columns, *per)
+    unkeyed = df.where(F.col(feed.key).isNull()).select(*feed.columns, *per)
     return keyed.unionByName(unkeyed)
 
 
