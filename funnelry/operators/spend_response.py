@@ -52,17 +52,18 @@ def _fit(spend: np.ndarray, users: np.ndarray) -> tuple[float, ...]:
 
     scale = spend[spend > 0].mean() if (spend > 0).any() else 1.0
     carry_overs = np.concatenate([[0.0, 1e-4, 1e-3], np.linspace(0.01, MOST_CARRY_OVER, 48)])
-    logs = np.log(scale) + np.linspace(-18, 12, 61)
+    # With a tiny half saturation any spend works in full until it has faded away, days later.
+    logs = np.log(scale) + np.concatenate([-np.geomspace(600, 18.5, 100), np.linspace(-18, 12, 61)])
     grid = errors(carry_overs, np.exp(logs))
     around = np.pad(grid, 1, constant_values=np.inf)
     lowest = np.min([around[i : i + grid.shape[0], j : j + grid.shape[1]] for i in range(3) for j in range(3)], axis=0)
     valleys = sorted(zip(*np.nonzero(grid == lowest)), key=lambda at: grid[at])[:6]
     best = (np.inf, 0.0, 0.0)
     for i, j in valleys:
-        at, width = (grid[i, j], carry_overs[i], logs[j]), np.array([0.02, 0.5])
+        at, width = (grid[i, j], carry_overs[i], logs[j]), np.array([0.02, logs[j] - logs[j - 1] if j else 1.0])
         while width[0] > 1e-9:
             near = np.unique(np.clip(at[1] + width[0] * np.linspace(-1, 1, 5), 0, MOST_CARRY_OVER))
-            halves = at[2] + width[1] * np.linspace(-1, 1, 5)
+            halves = np.clip(at[2] + width[1] * np.linspace(-1, 1, 5), -690, 690)
             found = errors(near, np.exp(halves))
             a, b = np.unravel_index(found.argmin(), found.shape)
             # Move on with the same width only while that leads clearly downwards: some valleys never end.
