@@ -4,18 +4,21 @@ Incremental tables are *versioned*: every run writes a new version folder
 and never rewrites an old one, so a run that stops half way leaves the
 previous versions readable and the next run simply starts again from them. A
 version counts only once its commit marker, written after the data, exists.
+Raw tables store only what each merge brought and put it together when read,
+so a merge costs what its delivery costs (see :class:`MergedFeed`).
 
 * :func:`merge_feed_deliveries` upserts, per feed, the rows delivered after
   the newest ``received_at`` already merged (the table's own maximum), under
   the load rule. Whatever the batching, the merged tables equal a full reload.
 * :func:`incremental_funnel_refresh` recomputes the calendar funnel only for
-  months touched by rows that changed between the raw versions it last
-  applied and the current ones, and records which versions it applied.
+  months touched by keys delivered since the raw versions it last applied, and
+  records which versions it applied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +27,88 @@ from funnelry.functions.dates import month_text
 from funnelry.operators import marts, staging
 from funnelry.operators.active_users import ROLLUP_SCHEMA, daily_user_sketches
 from funnelry.operators.history import latest_user_records
-from funnelry.session import use_utc
+from funnelry.session import materialize, use_utc
 from funnelry.sources import feeds as feedmod
 from funnelry.sources.versioned import AppendLog, VersionedTable
 from funnelry.sources.warehouse import Warehouse
 
-INCREMENTAL_RAW = "incremental/raw"
+INCREMENTAL_CHANGES = "incremental/changes"
+INCREMENTAL_WHOLE = "incremental/whole"
 INCREMENTAL_MART = "incremental/mart"
 INCREMENTAL_STATE = "incremental/state"
 INCREMENTAL_ROLLUP = "incremental/rollup"
 FUNNEL_FEEDS = ("raw_users", "raw_signups", "raw_conversions")
 
 
-def _raw_table(wh: Warehouse, name: str) -> VersionedTable:
-    return VersionedTable(wh, INCREMENTAL_RAW, name)
+#: Changes are put together into a new whole part once there are this many of them ...
+MOST_PARTS = 30
+#: ... or once they hold this share of the whole part's rows.
+MOST_CHANGED = 0.25
+
+
+class MergedFeed:
+    """A raw table stored as one whole part and the changes merged after it.
+
+    Version ``n`` is the table after the n-th merge, which stored only the rows it
+    brought. Reading applies the load rule to the whole part and the changes since. Whole
+    parts are written now and then, tagged with the version they equal, so that a
+    row is rewritten a few times in all, however many deliveries arrive.
+    """
+
+    def __init__(self, wh: Warehouse, name: str):
+        self.feed = feedmod.FEEDS[name]
+        self.changes = VersionedTable(wh, INCREMENTAL_CHANGES, name)
+        self.wholes = VersionedTable(wh, INCREMENTAL_WHOLE, name)
+
+    def latest_version(self) -> int | None:
+        return self.changes.latest_version()
+
+    def _parts(self, version: int) -> list[DataFrame]:
+        """The newest whole part up to ``version``, if any, and the changes after it."""
+        wholes = [(tag, v) for v, tag in self.wholes.tags().items() if tag <= version]
+        covered, whole = max(wholes, default=(0, None))
+        parts = [] if whole is None else [self.wholes.read(whole)]
+        return parts + [self.changes.read(v) for v in range(covered + 1, version + 1)]
+
+    def _together(self, parts: list[DataFrame]) -> DataFrame:
+        return parts[0] if len(parts) == 1 else feedmod.load_latest(reduce(DataFrame.unionByName, parts), self.feed)
+
+    def read(self, version: int) -> DataFrame:
+        return self._together(self._parts(version))
+
+    def changed(self, since: int, version: int) -> DataFrame:
+        """Rows that replaced or joined those of version ``since`` up to ``version``, and the rows they replaced."""
+        new = reduce(DataFrame.unionByName, (self.changes.read(v) for v in range(since + 1, version + 1)))
+        return new.unionByName(self.read(since).join(new.select(self.feed.key).distinct(), self.feed.key, "left_semi").select(*new.columns))
+
+    def merge(self, delivered: DataFrame) -> None:
+        """Store the rows delivered after the newest that is merged already; none, no new version."""
+        commit = self.changes.latest_commit()
+        newest = commit[2] if commit else None
+        if newest:
+            delivered = delivered.where(F.col("received_at") > F.lit(newest).cast("timestamp_ntz"))
+        if delivered.limit(1).collect():
+            # What is stored already is older than all of these rows, so only they can clash.
+            clash = feedmod.key_clashes(delivered, self.feed).limit(1).collect()
+            if clash:
+                raise feedmod.FeedError(f"{self.feed.name}: key clash for {self.feed.key}={clash[0][0]!r}")
+            until = delivered.agg(F.max("received_at").cast("string")).first()[0]
+            self.changes.write_new(feedmod.load_latest(delivered, self.feed), note=until or newest)
+        self._put_together()
+
+    def _put_together(self) -> None:
+        """Write a new whole part if the changes have become many; after a stop, the next merge does it."""
+        version = self.latest_version()
+        parts = self._parts(version) if version else []
+        if len(parts) > 1:
+            changed = reduce(DataFrame.unionByName, parts[1:]).count()
+            if len(parts) > MOST_PARTS or changed > MOST_CHANGED * parts[0].count():
+                self.wholes.write_new(self._together(parts), tag=version)
 
 
 def merged_raw(wh: Warehouse, name: str, version: int | None = None) -> DataFrame | None:
     """A merged raw table at ``version`` (default: the latest), or None before any merge."""
-    t = _raw_table(wh, name)
+    t = MergedFeed(wh, name)
     v = t.latest_version() if version is None else version
     return None if v is None else t.read(v)
 
@@ -58,22 +124,7 @@ def merge_feed_deliveries(
     """
     use_utc(spark)
     for name in feedmod.FEED_NAMES:
-        feed = feedmod.FEEDS[name]
-        table = _raw_table(wh, name)
-        v = table.latest_version()
-        current = None if v is None else table.read(v)
-        rows = delivered[name]
-        if current is not None:
-            newest = current.agg(F.max("received_at")).collect()[0][0]
-            if newest is not None:
-                rows = rows.where(F.col("received_at") > F.lit(newest))
-        if not rows.limit(1).collect():
-            continue
-        combined = rows if current is None else current.select(*feed.columns).unionByName(rows)
-        clash = feedmod.key_clashes(combined, feed).limit(1).collect()
-        if clash:
-            raise feedmod.FeedError(f"{name}: key clash for {feed.key}={clash[0][0]!r}")
-        table.write_new(feedmod.load_latest(combined, feed))
+        MergedFeed(wh, name).merge(delivered[name])
     return merge_status(spark, wh)
 
 
@@ -97,9 +148,8 @@ def merge_status(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def _affected_months(old: DataFrame | None, new: DataFrame, name: str) -> DataFrame:
-    """Months (NULL included) whose funnel rows depend on rows that differ between versions."""
-    changed = new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))
+def _affected_months(changed: DataFrame, name: str) -> DataFrame:
+    """Months (NULL included) whose funnel rows depend on the changed rows of a raw table."""
     if name == "raw_users":
         s = staging.stg_users(changed)
         return s.select(month_text(F.col("first_seen_date")).alias("m")).unionByName(
@@ -128,7 +178,8 @@ def incremental_funnel_refresh(
     mart = VersionedTable(wh, INCREMENTAL_MART, "fct_funnel_monthly")
     state = VersionedTable(wh, INCREMENTAL_STATE, "fct_funnel_monthly")
 
-    current = {n: _raw_table(wh, n).latest_version() for n in FUNNEL_FEEDS}
+    raw = {n: MergedFeed(wh, n) for n in FUNNEL_FEEDS}
+    current = {n: table.latest_version() for n, table in raw.items()}
     if any(v is None for v in current.values()):
         return marts.fct_funnel_monthly(*[spark.createDataFrame([], staging_schema(n))
                                           for n in ("stg_users", "stg_signups", "stg_conversions")])
@@ -140,7 +191,7 @@ def incremental_funnel_refresh(
         if applied == current:
             return mart.read(row["mart_version"])
 
-    tables = {n: _raw_table(wh, n).read(current[n]) for n in FUNNEL_FEEDS}
+    tables = {n: table.read(current[n]) for n, table in raw.items()}
     stg_users = staging.stg_users(tables["raw_users"])
     stg_signups = staging.stg_signups(tables["raw_signups"])
     stg_conversions = staging.stg_conversions(tables["raw_conversions"])
@@ -148,12 +199,10 @@ def incremental_funnel_refresh(
     if applied is None:
         fresh = marts.fct_funnel_monthly(stg_users, stg_signups, stg_conversions)
     else:
-        affected = None
-        for n in FUNNEL_FEEDS:
-            old = _raw_table(wh, n).read(applied[n]) if applied[n] is not None else None
-            a = _affected_months(old, tables[n], n)
-            affected = a if affected is None else affected.unionByName(a)
-        affected = affected.distinct()
+        # A handful of months that every branch below reads.
+        affected = materialize(reduce(DataFrame.unionByName, (
+            _affected_months(raw[n].changed(applied[n], current[n]), n) for n in FUNNEL_FEEDS if applied[n] < current[n]
+        )).distinct())
         previous = mart.read(row["mart_version"])
         keep = previous.join(affected, previous["funnel_month"].eqNullSafe(affected["m"]),
                              "left_anti")

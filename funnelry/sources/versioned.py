@@ -45,6 +45,11 @@ class VersionedTable:
             return []
         return sorted({int(r.v) for r in c.select("v").collect()})
 
+    def tags(self) -> dict[int, int | None]:
+        """The tag of every committed version."""
+        c = self._commits()
+        return {} if c is None else {int(r["v"]): r["tag"] for r in c.select("v", "tag").collect()}
+
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None

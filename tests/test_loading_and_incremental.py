@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,27 @@ def test_incremental_merge_and_refresh_equal_full_rebuild(spark):
     assert _rows(mart) == _rows(want.select(*mart.columns))
 
 
+def test_a_merge_stores_what_its_delivery_brought(spark, monkeypatch):
+    # User records made up for the test: 200 at first, then 3 of them again and 1 new a day.
+    monkeypatch.setattr(incremental, "MOST_PARTS", 4)
+    table = incremental.MergedFeed(_fresh_warehouse(spark), "raw_users")
+    rows, states = [], []
+    for day in range(1, 8):
+        ids = range(200) if day == 1 else [day, day + 1, 7, 300 + day]
+        rows += [(f"U{i}", f"2025-01-0{day}", None, None, None, None, None, datetime(2025, 1, day, 0, 0, 0, i)) for i in ids]
+        table.merge(spark.createDataFrame(rows, feeds.USERS.schema))
+        states.append(_rows(feeds.load_latest(spark.createDataFrame(rows, feeds.USERS.schema), feeds.USERS)))
+        assert table.changes.read(day).count() == len(set(ids))
+    # Every version stays readable, also those before the changes were put together.
+    assert [_rows(table.read(day)) for day in range(1, 8)] == states
+    assert table.wholes.tags() == {1: 5} and len(table._parts(7)) == 3
+    assert {r["user_id"] for r in table.changed(5, 7).collect()} == {"U6", "U7", "U8", "U306", "U307"}
+    late = [(f"U{i}", str(n), None, None, None, None, None, datetime(2025, 2, 1)) for n, i in enumerate([1, 1])]
+    with pytest.raises(feeds.FeedError):
+        table.merge(spark.createDataFrame(late, feeds.USERS.schema))
+    assert table.latest_version() == 7
+
+
 def test_versioned_table_ignores_uncommitted_data(spark):
     wh = _fresh_warehouse(spark)
     t = incremental.VersionedTable(wh, "x", "t")
