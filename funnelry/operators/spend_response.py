@@ -58,7 +58,7 @@ def _fit(spend: np.ndarray, users: np.ndarray) -> tuple[float, ...]:
     around = np.pad(grid, 1, constant_values=np.inf)
     lowest = np.min([around[i : i + grid.shape[0], j : j + grid.shape[1]] for i in range(3) for j in range(3)], axis=0)
     valleys = sorted(zip(*np.nonzero(grid == lowest)), key=lambda at: grid[at])[:6]
-    best = (np.inf, 0.0, 0.0)
+    best = (level, 0.0, np.log(scale))  # without any effect
     for i, j in valleys:
         at, width = (grid[i, j], carry_overs[i], logs[j]), np.array([0.02, logs[j] - logs[j - 1] if j else 1.0])
         while width[0] > 1e-9:
@@ -71,7 +71,7 @@ def _fit(spend: np.ndarray, users: np.ndarray) -> tuple[float, ...]:
                 width = width / 2
             if found[a, b] < at[0]:
                 at = (found[a, b], near[a], halves[b])
-        best = min(best, at)
+        best = min(best, at, key=lambda found: found[0])
     carry_over, half = float(best[1]), float(np.exp(best[2]))
     carried = _carried(spend, carry_over)
     curve = carried / (carried + half)
