@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from conftest import data_dir
+from funnelry import queries
 from funnelry.plans import jobs
 from funnelry.sources import feeds
 from funnelry.sources.warehouse import MART, RAW, REPORT, STAGING, Warehouse, WarehouseConflict
@@ -41,6 +42,24 @@ def test_a_job_on_replaced_inputs_is_refused(spark, root):
     assert Warehouse(spark, root).read(MART, "a").count() == 5
 
 
+def test_a_dashboard_refresh_runs_again_on_replaced_inputs(spark, root, monkeypatch):
+    spark.conf.set("funnelry.warehouse.dir", root)
+    refresh, runs = jobs.segment_dashboard_refresh, []
+
+    def refresh_while_another_job_builds(wh):
+        runs.append(wh.read(STAGING, "stg_users"))
+        if len(runs) == 1:
+            queries.build_warehouse(spark, data_dir("sf0.001"))
+        return refresh(wh)
+
+    monkeypatch.setattr(jobs, "segment_dashboard_refresh", refresh_while_another_job_builds)
+    try:
+        headline = queries.segment_dashboard_refresh(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.unset("funnelry.warehouse.dir")
+    assert len(runs) == 2 and headline == queries.segment_headline_kpis(spark, data_dir("sf0.001")).collect()
+
+
 def test_a_failed_build_publishes_nothing(spark, root):
     wh = Warehouse(spark, root)
     wh.write(spark.range(1), RAW, "a")
