@@ -5,13 +5,13 @@ of the purchase day (UTC). First touch needs only each buyer's earliest
 session, so sessions are reduced per user before the join. Last touch is an
 as-of lookup (:func:`funnelry.operators.sequences.latest_before`). Linear
 touch is a range join over the 30 days before the purchase, done as an
-equi-join on (user, day) buckets followed by an exact time filter.
+equi-join on (user, block of 30 days) followed by an exact time filter.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelry.operators.purchases import not_refund
@@ -80,45 +80,46 @@ def attribution_last_touch(stg_conversions: DataFrame, stg_sessions: DataFrame)
     return _summarise(looked.select("user_id", "revenue", source.alias("traffic_source")))
 
 
+def _block(day: Column) -> Column:
+    """Number of the block of days, as long as the window of linear touch, that holds a day."""
+    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / LINEAR_WINDOW_DAYS)
+
+
+def window_blocks(probes: DataFrame) -> DataFrame:
+    """The probes, each once for the one or two blocks of days that its window reaches into."""
+    first, last = (_block(F.date_sub(F.to_date("_day_end"), days)) for days in (LINEAR_WINDOW_DAYS, 1))
+    return probes.withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
+
+
 def attribution_linear(stg_conversions: DataFrame, stg_sessions: DataFrame) -> DataFrame:
     """Each purchase split equally over the buyer's sessions in the prior 30 days.
 
     The touches of a purchase depend only on (buyer, purchase day), so
     purchases are first reduced to one probe per (user, day) carrying their
-    revenue and count; only probes take part in the range join.
+    revenue and count; only probes take part in the range join. They grow with
+    the purchases, so they are shuffled and never sent whole to every executor.
     """
     probes = materialize(
         attributable_purchases(stg_conversions)
         .groupBy("user_id", "_day_end")
         .agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_c"))
     )
-    buckets = probes.select(
-        "user_id", "_day_end",
-        F.explode(
-            F.sequence(F.date_sub(F.to_date("_day_end"), LINEAR_WINDOW_DAYS + 1),
-                       F.to_date("_day_end"))
-        ).alias("_d"),
-    )
-    s = touch_sessions(stg_sessions).select(
-        "user_id", "session_id", "session_start", "traffic_source",
-        F.to_date("session_start").alias("_d"),
-    )
+    s = touch_sessions(stg_sessions).withColumn("_block", _block(F.to_date("session_start")))
     lo = F.col("_day_end") - F.expr(f"INTERVAL {LINEAR_WINDOW_DAYS} DAYS")
     touches = materialize(
-        buckets.join(s, ["user_id", "_d"])
+        window_blocks(probes).hint("merge").join(s, ["user_id", "_block"])
         .where((F.col("session_start") >= lo) & (F.col("session_start") < F.col("_day_end")))
-        .select("user_id", "_day_end", "session_id", "traffic_source")
+        .select("user_id", "_day_end", "_rev", "_c", "session_id", "traffic_source")
         .dropDuplicates(["user_id", "_day_end", "session_id"])
     )
     n = touches.groupBy("user_id", "_day_end").agg(F.count(F.lit(1)).alias("_n"))
     keys = ["user_id", "_day_end"]
     shared = (
-        touches.join(n, keys)
-        .join(probes, keys)
+        touches.join(n.hint("merge"), keys)
         .select("traffic_source", (F.col("_rev").cast("double") / F.col("_n")).alias("share"),
                 F.col("_c").alias("t"))
     )
-    untouched = probes.join(n, keys, "left_anti").select(
+    untouched = probes.join(n.hint("merge"), keys, "left_anti").select(
         F.lit(NO_TOUCH).alias("traffic_source"), F.col("_rev").cast("double").alias("share"),
         F.lit(0).alias("t"),  # no session, so no pair of session and purchase
     )

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from funnelry.functions.dates import parse_date, parse_timestamp
-from funnelry.operators import kpis, quality, reports, segments
+from funnelry.operators import attribution, kpis, quality, reports, segments
 from funnelry.plans.layers import Layers
 from funnelry.sources.feeds import FEEDS
 
@@ -239,3 +239,10 @@ def test_export_formats(spark):
         "£1,234.50", "3.10%", "")
     assert (rows[1].total_revenue, rows[1].signup_rate_pct, rows[1].conversion_rate_pct) == (
         "£-12.00", "", "0.00%")
+
+
+def test_linear_touch_compares_a_purchase_day_in_two_blocks_at_most(spark):
+    days = spark.range(400).select(
+        F.lit("u").alias("user_id"), F.date_add(F.lit("1969-12-01").cast("date"), F.col("id").cast("int")).cast("timestamp").alias("_day_end"))
+    blocks = attribution.window_blocks(days).groupBy("_day_end").count()
+    assert blocks.count() == 400 and blocks.agg(F.max("count")).first()[0] == 2
