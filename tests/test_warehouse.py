@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 from funnelry import queries
 from funnelry.plans import jobs
 from funnelry.sources import feeds
@@ -122,3 +123,18 @@ def test_erased_users_leave_every_table(spark, root):
         for table in os.listdir(os.path.join(root, layer)):
             assert len(os.listdir(os.path.join(root, layer, table))) == 1
     assert all(r["rows_before"] == r["rows_after"] for r in jobs.erase_user_data(wh, ids).collect())
+
+
+def test_erasing_spreads_the_rows_of_one_key(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, 'other', 'busy') AS user_id")
+    gone = spark.createDataFrame([("other",), ("nobody",)], "gone string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = jobs.without(rows, F.col("user_id"), gone)
+        tasks = left.groupBy(F.spark_partition_id()).count().collect()
+        assert left.where("user_id = 'busy'").count() == left.count() == 18_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(r["count"] for r in tasks) < 9_000
