@@ -151,3 +151,19 @@ def test_versioned_table_ignores_uncommitted_data(spark):
     v2 = t.write_new(spark.range(5), tag=7, note="n")
     assert v2 == v1 + 1 and t.read(t.latest_version()).count() == 5
     assert t.latest_commit() == (v2, 7, "n")
+
+
+def test_a_feed_is_loaded_and_checked_in_one_shuffle(spark):
+    # Made-up users: one delivered twice, one corrected later.
+    rows = [("u1", "2024-01-01", "1"), ("u1", "2024-01-01", "1"), ("u2", "2024-01-02", "1"), ("u2", "2024-01-03", "2")]
+    texts = spark.createDataFrame(rows, "user_id string, first_seen_date string, day string")
+    users = texts.select(
+        "user_id", "first_seen_date", *(F.lit("x").alias(c) for c in feeds.USERS.columns[2:-1]),
+        F.concat(F.lit("2024-02-0"), "day").cast("timestamp_ntz").alias("received_at"),
+    )
+    loaded = feeds.load_checked(users, feeds.USERS)
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, feeds.load_latest(users, feeds.USERS).collect()))
+    assert loaded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+    clashing = users.unionByName(users.where("user_id = 'u1'").withColumn("country", F.lit("y")))
+    with pytest.raises(Exception, match="two different rows share user_id=u1"):
+        feeds.load_checked(clashing, feeds.USERS).collect()
