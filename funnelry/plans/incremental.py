@@ -88,12 +88,15 @@ class MergedFeed:
         if newest:
             delivered = delivered.where(F.col("received_at") > F.lit(newest).cast("timestamp_ntz"))
         if delivered.limit(1).collect():
-            # What is stored already is older than all of these rows, so only they can clash.
-            clash = feedmod.key_clashes(delivered, self.feed).limit(1).collect()
-            if clash:
-                raise feedmod.FeedError(f"{self.feed.name}: key clash for {self.feed.key}={clash[0][0]!r}")
             until = delivered.agg(F.max("received_at").cast("string")).first()[0]
-            self.changes.write_new(feedmod.load_latest(delivered, self.feed), note=until or newest)
+            # What is stored already is older than all of these rows, so only they can clash.
+            try:
+                self.changes.write_new(feedmod.load_checked(delivered, self.feed), note=until or newest)
+            except Exception as exc:
+                clash = feedmod.key_clashes(delivered, self.feed).limit(1).collect()
+                if clash:
+                    raise feedmod.FeedError(f"{self.feed.name}: key clash for {self.feed.key}={clash[0][0]!r}") from exc
+                raise
         self._put_together()
 
     def _put_together(self) -> None:
