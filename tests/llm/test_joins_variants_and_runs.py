@@ -76,6 +76,16 @@ def test_similar_texts_of_odd_tables(spark):
     assert found == {(None, 6, 7): 1, (7, 6, 7): 2, (9, 7, 7): 1, (None, 1, None): 1, (7, 0, 7): 1}
 
 
+def test_sets_with_common_keys_are_joined_before_the_shuffle(spark):
+    # 300 sets with the same 50 keys, in two neighbouring bands, and one set in a band further up.
+    rows = [(key, mark, 7 + mark % 2) for mark in range(300) for key in range(1000, 1050)] + [(1000, 300, 10)]
+    combined = set_join._combined(spark.createDataFrame(rows, "key long, mark long, band long").coalesce(1)).cache()
+    assert combined.where("near IS NULL").count() == 50 * 2 + 1
+    assert combined.where("near IS NOT NULL").count() == 298
+    found = set_join.connected_components(set_join._chains(combined)).collect()
+    assert {r["node"]: r["component"] for r in found} == dict.fromkeys(range(300), 0)
+
+
 def one_edit_apart(a, b):
     if len(a) > len(b):
         a, b = b, a
