@@ -352,15 +352,15 @@ def daily_active_users(stg_events: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(stg_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily active users estimated with HyperLogLog++ (1% relative standard deviation)."""
-    return (
-        stg_events.where(F.col("event_time").isNotNull())
-        .groupBy(F.to_date("event_time").alias("activity_date"))
-        .agg(
-            F.approx_count_distinct("user_id", rsd).cast("long").alias("active_users_approx"),
-            F.count_distinct("event_id").cast("long").alias("events"),
-        )
-    )
+    """Daily active users estimated with HyperLogLog++ (1% relative standard deviation).
+
+    Users and events are counted apart: in one aggregation with exact distinct
+    counts, Spark would keep a sketch of 13 kB for every single event.
+    """
+    timed = stg_events.where(F.col("event_time").isNotNull()).withColumn("activity_date", F.to_date("event_time"))
+    users = timed.groupBy("activity_date").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("active_users_approx"))
+    counted = timed.groupBy("activity_date").agg(F.count_distinct("event_id").cast("long").alias("events"))
+    return users.join(counted, "activity_date")
 
 
 def event_name_daily_pivot(stg_events: DataFrame) -> DataFrame:
