@@ -8,7 +8,8 @@ that holds a third of the rows is one row by the time it is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -213,6 +214,26 @@ def stage_source_agreement(
     ).agg(F.count("*").alias("users"))
 
 
+def _total(count: Column) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+
+def _per_column(tables: Mapping[str, DataFrame], counts: Callable[[bool], list[Column]]) -> DataFrame:
+    """``table_name``, ``column_name`` and some ``counts`` of every column of some tables.
+
+    Every column is read and reduced to its distinct values on its own, so a task
+    holds values of one column at a time. The counts are aggregates over each
+    ``value`` and the number ``n`` of its rows; they are told whether it is text.
+    """
+    parts = []
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            values = df.groupBy(F.col(f.name).alias("value")).agg(F.count("*").alias("n"))
+            found = values.agg(*counts(isinstance(f.dataType, T.StringType)))
+            parts.append(found.select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, filled values, distinct values and text length of every column of some tables.
 
@@ -250,50 +271,12 @@ def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_null_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blanks and exact distinct values of every feed column.
-
-    Each feed is unpivoted to (column, value) and reduced per distinct value
-    first, so distinct counting never needs one expansion per column.
-    """
-    out = None
-    for feed, df in delivered.items():
-        fields = df.schema.fields
-        cells = F.array(*[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col(f.name) + F.lit(0.0)).cast("string").alias("v")
-                if isinstance(f.dataType, T.DoubleType)
-                else F.col(f.name).cast("string").alias("v"),
-                (is_blank(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(False))
-                .alias("blank"),
-            )
-            for f in fields
-        ])
-        per_value = (
-            df.select(F.explode(cells).alias("c"))
-            .select("c.column_name", "c.v", "c.blank")
-            .groupBy("column_name", "v", "blank")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        prof = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-            F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).alias("blank_count"),
-            F.count("v").alias("distinct_count"),
-        )
-        names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-        part = (
-            names.join(prof, "column_name", "left")
-            .select(
-                F.lit(feed).alias("table_name"), "column_name",
-                F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-                F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
-                F.coalesce(F.col("blank_count"), F.lit(0)).cast("long").alias("blank_count"),
-                F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
-            )
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows, NULLs, blanks and exact distinct values of every feed column."""
+    value, n = F.col("value"), F.col("n")
+    return _per_column(delivered, lambda text: [
+        _total(n).alias("rows"), _total(F.when(value.isNull(), n)).alias("null_count"),
+        _total(F.when(is_blank(value) if text else F.lit(False), n)).alias("blank_count"), F.count(value).alias("distinct_count"),
+    ])
 
 
 #: The business time column of each feed.

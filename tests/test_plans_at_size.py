@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from funnelry.operators import events
+from funnelry.operators import events, quality
 
 
 def plan(df, capsys):
@@ -18,3 +18,10 @@ def test_no_sketch_of_users_per_event(spark, capsys):
     grouped = re.findall(r"keys=\[([^\]]*)\], functions=\[[^\]]*approx_count_distinct", plan(daily, capsys))
     assert grouped and not any("event_id" in keys for keys in grouped)
     assert [tuple(r)[1:] for r in daily.collect()] == [(1, 3)]
+
+
+def test_profiles_read_one_column_at_a_time(spark, capsys):
+    tables = {"t": spark.sql("SELECT * FROM VALUES ('a', 0.0D), (' ', -0.0D), (NULL, NULL) AS t(name, amount)")}
+    profile = quality.column_null_profile(tables)
+    assert "Generate" not in plan(profile, capsys)
+    assert sorted(map(tuple, profile.collect())) == [("t", "amount", 3, 1, 0, 1), ("t", "name", 3, 1, 1, 2)]
