@@ -237,37 +237,14 @@ def _per_column(tables: Mapping[str, DataFrame], counts: Callable[[bool], list[C
 def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, filled values, distinct values and text length of every column of some tables.
 
-    Equal values are combined before the shuffle. ``text_length`` counts code points
-    and is NULL for columns that hold no text.
+    ``text_length`` counts code points and is NULL for columns that hold no text.
     """
-    parts = None
-    for name, df in tables.items():
-        texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-        # Adding 0.0 makes the two floating-point zeros one value.
-        cells = F.array(*(
-            F.struct(F.lit(f.name).alias("column_name"), (
-                F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-            ).cast("string").alias("value"), F.lit(1).alias("n"))
-            for f in df.schema.fields
-        ))
-        # One row without weight per column keeps the columns of an empty table.
-        none = F.array(*(
-            F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
-            for c in df.columns
-        ))
-        rows = df.select(F.inline(cells)).unionByName(df.sparkSession.range(1).select(F.inline(none)))
-        values = rows.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-        part = values.groupBy("column_name").agg(
-            F.sum("n").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("filled_values"),
-            F.count("value").alias("distinct_values"),
-            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).cast("long").alias("length"),
-        ).select(
-            F.lit(name).alias("table_name"), "column_name", "row_count", "filled_values", "distinct_values",
-            F.when(F.col("column_name").isin(*texts), F.col("length")).alias("text_length"),
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    value, n = F.col("value"), F.col("n")
+    return _per_column(tables, lambda text: [
+        _total(n).alias("row_count"), _total(F.when(value.isNotNull(), n)).alias("filled_values"),
+        F.count(value).alias("distinct_values"),
+        (_total(F.length(value) * n) if text else F.max(F.lit(None).cast("long"))).alias("text_length"),
+    ])
 
 
 def column_null_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:

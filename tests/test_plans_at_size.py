@@ -22,6 +22,7 @@ def test_no_sketch_of_users_per_event(spark, capsys):
 
 def test_profiles_read_one_column_at_a_time(spark, capsys):
     tables = {"t": spark.sql("SELECT * FROM VALUES ('a', 0.0D), (' ', -0.0D), (NULL, NULL) AS t(name, amount)")}
-    profile = quality.column_null_profile(tables)
-    assert "Generate" not in plan(profile, capsys)
+    profile, contents = quality.column_null_profile(tables), quality.column_contents(tables)
+    assert "Generate" not in plan(profile, capsys) + plan(contents, capsys)
     assert sorted(map(tuple, profile.collect())) == [("t", "amount", 3, 1, 0, 1), ("t", "name", 3, 1, 1, 2)]
+    assert sorted(map(tuple, contents.collect())) == [("t", "amount", 3, 2, 1, None), ("t", "name", 3, 2, 2, 2)]
