@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from funnelry.operators import events, quality
+from funnelry.sources import feeds
 
 
 def plan(df, capsys):
@@ -26,3 +29,11 @@ def test_profiles_read_one_column_at_a_time(spark, capsys):
     assert "Generate" not in plan(profile, capsys) + plan(contents, capsys)
     assert sorted(map(tuple, profile.collect())) == [("t", "amount", 3, 1, 0, 1), ("t", "name", 3, 1, 1, 2)]
     assert sorted(map(tuple, contents.collect())) == [("t", "amount", 3, 2, 1, None), ("t", "name", 3, 2, 2, 2)]
+
+
+def test_loading_holds_each_row_once(spark):
+    rows = spark.sql("SELECT 'u' AS user_id, a AS country, b AS device_type, timestamp_ntz '2024-05-01 10:00:00' AS received_at FROM VALUES ('x', NULL), (NULL, 'x') AS t(a, b)")
+    users = rows.select(*[c if c in rows.columns else F.lit(None).cast("string").alias(c) for c in feeds.USERS.columns])
+    assert feeds._latest_rows(users, feeds.USERS).schema.simpleString().count("country") == 1
+    assert feeds.key_clashes(users, feeds.USERS).count() == 1
+    assert feeds.load_checked(users.where("country = 'x'").union(users.where("country = 'x'")), feeds.USERS).count() == 1
