@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelry.functions.numbers import pct
 from funnelry.operators.events import sessionize_events
+from funnelry.session import store
 
 #: Events in one session, and clock hours with events in one day, that no person reaches.
 SESSION_EVENTS, DAY_HOURS = 100, 20
@@ -16,7 +17,9 @@ def automated_accounts(stg_events: DataFrame, session_events: int = SESSION_EVEN
     """Accounts with a session or a day that is too busy for a person, and what they did.
 
     Events are counted per account and hour first, so an account with a third of
-    all events is combined before the shuffle.
+    all events is combined before the shuffle. A session has no more events than
+    its account, so most accounts are ruled out by these counts, and sessions are
+    rebuilt for the others only.
     """
     timed = stg_events.where("event_time IS NOT NULL")
     hours = timed.groupBy("user_id", F.date_trunc("hour", "event_time").alias("hour")).agg(F.count("*").alias("n"))
@@ -24,8 +27,9 @@ def automated_accounts(stg_events: DataFrame, session_events: int = SESSION_EVEN
     accounts = days.where("user_id != ''").groupBy("user_id").agg(
         F.sum("n").alias("events"), F.max("hours").cast("int").alias("busiest_day_hours"), F.count("*").alias("active_days")
     )
-    sessions = sessionize_events(stg_events).groupBy("user_id").agg(F.max("event_count").alias("largest_session"))
-    found = accounts.join(sessions, "user_id").where((F.col("largest_session") >= session_events) | (F.col("busiest_day_hours") >= day_hours))
+    busy = store(accounts.where((F.col("events") >= session_events) | (F.col("busiest_day_hours") >= day_hours)))
+    sessions = sessionize_events(timed.join(busy, "user_id", "left_semi")).groupBy("user_id").agg(F.max("event_count").alias("largest_session"))
+    found = busy.join(sessions, "user_id").where((F.col("largest_session") >= session_events) | (F.col("busiest_day_hours") >= day_hours))
     return found.crossJoin(F.broadcast(timed.agg(F.count("*").alias("total")))).select(
         "user_id", "events", "largest_session", "busiest_day_hours", "active_days", pct(F.col("events"), F.col("total")).alias("events_pct")
     )

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from funnelry.operators import events, quality
+from funnelry.operators import automation, events, quality
 from funnelry.sources import feeds
 
 
@@ -37,3 +37,11 @@ def test_loading_holds_each_row_once(spark):
     assert feeds._latest_rows(users, feeds.USERS).schema.simpleString().count("country") == 1
     assert feeds.key_clashes(users, feeds.USERS).count() == 1
     assert feeds.load_checked(users.where("country = 'x'").union(users.where("country = 'x'")), feeds.USERS).count() == 1
+
+
+def test_sessions_of_quiet_accounts_are_not_rebuilt(spark, monkeypatch):
+    rows = spark.sql("SELECT string(id) AS event_id, if(id < 100, 'busy', 'u' || id % 50) AS user_id, timestamp_seconds(id) AS event_time, 'page_view' AS event_name FROM range(1000)")
+    read, rebuild = [], automation.sessionize_events
+    monkeypatch.setattr(automation, "sessionize_events", lambda events: read.append(events.count()) or rebuild(events))
+    assert [tuple(r) for r in automation.automated_accounts(rows).collect()] == [("busy", 100, 100, 1, 1, 10.0)]
+    assert read == [100]
